@@ -8,14 +8,15 @@ session's shared checkpoint folder, seeded with the source tables they
 update (registered in place, not copied), and return what they wrote, read
 back from storage.
 
-Reference SQL for a report sits beside its module as ``<report>.sql`` (DuckDB
-dialect, over views named like the tables); :func:`reference_sql` loads it.
+Reference SQL for a report sits beside its module, in ``<domain>_sql.py``, as a
+constant named ``<REPORT>_SQL`` (DuckDB dialect, over views named like the
+tables); :func:`reference_sql` looks it up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from importlib import resources
+import importlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,20 +44,31 @@ def open_store(spark: SparkSession, job: str, tables_dir: str | None,
     return store
 
 
+_SQL_MODULES = ("tallyhall.plans.address_sql", "tallyhall.plans.benefits_sql",
+                "tallyhall.plans.ledger_sql", "tallyhall.streaming.reference_sql")
+
+
+def _sql_constants() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for mod_name in _SQL_MODULES:
+        try:
+            mod = importlib.import_module(mod_name)
+        except ModuleNotFoundError:
+            continue
+        for attr, value in vars(mod).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                out[attr[:-4].lower()] = value
+    return out
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL text of report ``name`` shipped with this package."""
-    for pkg in ("tallyhall.plans", "tallyhall.streaming"):
-        f = resources.files(pkg) / "sql" / f"{name}.sql"
-        if f.is_file():
-            return f.read_text(encoding="utf-8")
-    raise KeyError(f"no reference SQL for {name!r}")
+    """The reference SQL text of report ``name`` (DuckDB dialect)."""
+    try:
+        return _sql_constants()[name]
+    except KeyError:
+        raise KeyError(f"no reference SQL for {name!r}") from None
 
 
 def available_reference_sql() -> list[str]:
     """Names of all reports that ship reference SQL."""
-    out = []
-    for pkg in ("tallyhall.plans", "tallyhall.streaming"):
-        folder = resources.files(pkg) / "sql"
-        if folder.is_dir():
-            out += [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(out)
+    return sorted(_sql_constants())
