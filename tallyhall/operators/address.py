@@ -152,15 +152,17 @@ def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key") -> Data
             .drop("__entry_key", "__hit"))
 
 
-def resolve_rows(rows: DataFrame, gazetteer: DataFrame,
-                 names: Mapping[str, str] | None = None) -> DataFrame:
+def resolve_rows(rows: DataFrame, gazetteer: DataFrame | None,
+                 names: Mapping[str, str] | None = None,
+                 first: DataFrame | None = None) -> DataFrame:
     """Resolve rows carrying a raw ``address`` against the registry.
 
     Adds ``key``, the three result fields and ``matched``; keeps all input
-    columns.
+    columns.  ``first`` may pass a precomputed :func:`first_candidates`
+    table (e.g. one materialised once for all micro-batches of a stream).
     """
     keyed = rows.withColumn("key", address_key("address", names))
-    return match_gazetteer(keyed, first_candidates(gazetteer))
+    return match_gazetteer(keyed, first if first is not None else first_candidates(gazetteer))
 
 
 # ---------------------------------------------------------------- stored answers

@@ -45,16 +45,13 @@ def open_store(spark: SparkSession, job: str, tables_dir: str | None,
 
 
 _SQL_MODULES = ("tallyhall.plans.address_sql", "tallyhall.plans.benefits_sql",
-                "tallyhall.plans.ledger_sql", "tallyhall.streaming.reference_sql")
+                "tallyhall.plans.ledger_sql")
 
 
 def _sql_constants() -> dict[str, str]:
     out: dict[str, str] = {}
     for mod_name in _SQL_MODULES:
-        try:
-            mod = importlib.import_module(mod_name)
-        except ModuleNotFoundError:
-            continue
+        mod = importlib.import_module(mod_name)
         for attr, value in vars(mod).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 out[attr[:-4].lower()] = value

@@ -216,6 +216,18 @@ def sync_benefit_usage(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) ->
             .where(F.col("use_date") >= F.lit(start.date())))
 
 
+def replace_recent_job(store: SnapshotStore, table: str, fresh: DataFrame, column: str, start,
+                       job: str = "replace_recent") -> str:
+    """Replace rows of ``table`` at or after ``start`` with ``fresh``, as one new version.
+
+    Older rows and rows with a null ``column`` stay; periods at or after the
+    start vanish even when ``fresh`` has no rows for them.
+    """
+    new = replace_range(store.read(table), fresh, column, start)
+    return store.replace({table: new}, job=job,
+                         observe={table: {"rows": F.count(F.lit(1))}})["folders"][table]
+
+
 def backfill_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[DataFrame],
                          job: str = "backfill_benefit_usage") -> dict:
     """Rebuild both tables over the whole history and publish them together."""

@@ -50,6 +50,11 @@ _DDL = {
         "discount: decimal(18,0)>>>>, "
         "claims array<struct<claim_id: bigint, claimed_at: timestamp_ntz, "
         "lines: array<struct<line_id: bigint, paid: decimal(18,0)>>>>",
+    # Order lines of the shared sample schema (the columns the stock snapshot uses).
+    "lineitem":
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
+        "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
+        "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz",
     # Written tables.
     "usage_monthly":
         "employee_id string, use_month string, channel string, amount decimal(38,0)",

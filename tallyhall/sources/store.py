@@ -141,11 +141,14 @@ class SnapshotStore:
 
     def append(self, name: str, df: DataFrame, job: str | None = None,
                observe: Mapping[str, Column] | None = None,
-               metrics: Mapping | None = None) -> tuple[str, dict]:
+               metrics: Mapping | None = None,
+               progress: tuple[str, int] | None = None) -> tuple[str, dict]:
         """Add the rows of ``df`` to ``name``; earlier folders stay as they are.
 
         ``observe`` names aggregate columns computed while the rows are written
         (no second pass); their values are stored with the commit and returned.
+        ``progress`` = (stream name, batch id) is recorded in the same commit,
+        so a stream can tell a replayed micro-batch from a new one.
         """
         state = self.latest()
         entry = state["tables"].get(name)
@@ -155,10 +158,19 @@ class SnapshotStore:
         values = {**(metrics or {}), **_values(observed)}
         tables = dict(state["tables"])
         paths = list(entry["paths"]) if entry else []
-        tables[name] = {"paths": paths + [folder], "schema": schema.json()}
+        tables[name] = {**(entry or {}), "paths": paths + [folder], "schema": schema.json()}
+        if progress is not None:
+            streams = dict(tables[name].get("streams", {}))
+            streams[progress[0]] = progress[1]
+            tables[name]["streams"] = streams
         self._commit(tables, job, values, state["seq"])
         return folder, values
 
+    def progress(self, name: str, stream: str) -> int:
+        """Last micro-batch of ``stream`` committed to ``name`` (-1 if none)."""
+        entry = self.latest()["tables"].get(name, {})
+        return int(entry.get("streams", {}).get(stream, -1))
+
     def write_version(self, name: str, df: DataFrame,
                       observe: Mapping[str, Column] | None = None) -> tuple[str, dict]:
         """Write a candidate new version of ``name`` without publishing it.
@@ -175,7 +187,8 @@ class SnapshotStore:
 
     def publish(self, folders: Mapping[str, str], job: str | None = None,
                 metrics: Mapping | None = None,
-                schemas: Mapping[str, StructType] | None = None) -> int:
+                schemas: Mapping[str, StructType] | None = None,
+                progress: tuple[str, int] | None = None) -> int:
         """Make written folders the new versions of their tables, in one commit."""
         state = self.latest()
         tables = dict(state["tables"])
@@ -183,7 +196,11 @@ class SnapshotStore:
             entry = state["tables"].get(name)
             schema = (schemas or {}).get(name)
             schema_json = schema.json() if schema is not None else entry["schema"]
-            tables[name] = {"paths": [folder], "schema": schema_json}
+            tables[name] = {**(entry or {}), "paths": [folder], "schema": schema_json}
+            if progress is not None:
+                streams = dict(tables[name].get("streams", {}))
+                streams[progress[0]] = progress[1]
+                tables[name]["streams"] = streams
         return self._commit(tables, job, metrics, state["seq"])
 
     def replace(self, frames: Mapping[str, DataFrame], job: str | None = None,
