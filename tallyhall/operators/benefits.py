@@ -219,15 +219,16 @@ def missed_by_window(usage: DataFrame, run_day: int = 15) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), sum_amount(usage_amount()).alias("amount")))
 
 
-def monthly_active_employees(usage: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct employees per month (HyperLogLog++), exact row counts.
+def monthly_active_employees(usage: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct employees per month (HyperLogLog sketch), exact row counts.
 
-    The sketch merges map-side, so no employee list is ever shuffled; with
-    ``rsd`` 0.005 the estimate stays within a few tenths of a percent.
+    Partial sketches merge map-side, so no employee list is ever shuffled;
+    ``lg_k`` 14 keeps the relative standard error under 1%, and the sketch
+    counts small months almost exactly.
     """
     return (usage.where(F.col("used_at").isNotNull())
             .groupBy(month_label("used_at").alias("use_month"))
-            .agg(F.approx_count_distinct("employee_id", rsd).alias("employees"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).alias("employees"),
                  F.count(F.lit(1)).alias("rows")))
 
 

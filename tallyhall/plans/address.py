@@ -118,11 +118,13 @@ def address_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_lookup_keys(spark: SparkSession, tables_dir: str,
-                                rsd: float = 0.005) -> DataFrame:
+                                lg_k: int = 14) -> DataFrame:
     """Estimated distinct search keys of the address book, deliveries and both.
 
-    One HyperLogLog++ sketch per source merges map-side; the 'all' estimate
-    counts the union of keys, not the sum of the two estimates.
+    One HyperLogLog sketch per source is built in a single pass (partial
+    sketches merge map-side); the 'all' row unions the two sketches, so it
+    estimates the union of keys, not the sum of two estimates.  ``lg_k`` 14
+    gives a relative standard error under 1%.
     """
     book, delivery = load(spark, tables_dir, "address_book", "delivery")
     book_keys = (book.where((F.col("active") == "Y") & is_eligible("address"))
@@ -131,11 +133,12 @@ def approx_distinct_lookup_keys(spark: SparkSession, tables_dir: str,
     texts = home.select(F.explode(F.array("address", "street_address")).alias("t"))
     delivery_keys = (texts.where(is_eligible("t"))
                      .select(F.lit("delivery").alias("source"), address_key("t").alias("k")))
-    keys = book_keys.unionByName(delivery_keys)
-    per_source = keys.groupBy("source").agg(F.approx_count_distinct("k", rsd).alias("distinct_keys"))
-    overall = keys.agg(F.approx_count_distinct("k", rsd).alias("distinct_keys")) \
-        .select(F.lit("all").alias("source"), "distinct_keys")
-    return per_source.unionByName(overall)
+    sketches = (book_keys.unionByName(delivery_keys).groupBy("source")
+                .agg(F.hll_sketch_agg("k", lg_k).alias("sketch")))
+    overall = sketches.agg(F.hll_union_agg("sketch").alias("sketch")) \
+        .select(F.lit("all").alias("source"), "sketch")
+    return sketches.unionByName(overall).select(
+        "source", F.hll_sketch_estimate("sketch").alias("distinct_keys"))
 
 
 # =============================================================== stored answers
