@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.address import address_key, is_eligible
@@ -430,39 +430,53 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
     """Resolve the address book in pages of ``size`` against stored answers.
 
     N pending rows give N // size + 1 pages.  Each page takes the ``size``
-    lowest pending ids (pending recomputed after every page), appends its
-    matched and unmatched rows and leaves error rows pending, so they come
-    back in later pages and take up slots.  The answers do not change during
-    the run, so the classification of every initially pending row is computed
-    once and checkpointed; each page is then a top-k over the rows not yet
-    written.  Returns every appended row with the page that wrote it.
+    lowest pending ids (pending as it stands after the previous page),
+    appends its matched and unmatched rows and leaves error rows pending, so
+    they come back in later pages and take up slots.
+
+    The answers do not change during the run, so every initially pending row
+    is classified once and written sorted by id, errors apart.  The rows
+    still pending before a page are then exactly the errors at or below the
+    last id taken plus every row above it, so a page is a range filter
+    (pruned by Parquet statistics) and a top-k, not a scan of the backlog.
+    Returns every appended row with the page that wrote it.
     """
     store = open_store(spark, "paged_address_resolution", tables_dir, ["address_resolved"])
     book, resp = load(spark, tables_dir, "address_book", "lookup_response")
     pending = ops.pending_book_rows(book, store.read("address_resolved"))
     total = pending.count()
-    classified = _checkpointed(store, "page_outcomes", ops.resolve_with_responses(pending, resp))
+    classified = ops.resolve_with_responses(pending, resp)
+    ordered = _checkpointed(store, "page_outcomes",
+                            classified.repartitionByRange("address_id")
+                            .sortWithinPartitions("address_id"))
+    errors = _checkpointed(store, "page_errors", ordered.where(F.col("status") == "error"))
     pages = total // size + 1
-    written: list[str] = []
-    appended: list[DataFrame] = []
+    last_id = None
+    written: list[tuple[int, str]] = []
     for page in range(1, pages + 1):
-        remaining = classified
-        if written:
-            done = spark.read.schema(store.schema("address_resolved")).parquet(*written)
-            remaining = classified.join(done.select("address_id"), "address_id", "left_anti")
-        batch = _checkpointed(store, f"page{page}",
-                              take_batch(remaining, ["address_id"], size)
-                              .withColumn("page", F.lit(page)))
-        kept = batch.where(F.col("status") != "error")
-        folder, _ = store.append("address_resolved", _stamped(kept, run_at),
-                                 job=f"paged:page{page}",
-                                 metrics={"page": page, "pages": pages, "pending": total})
-        written.append(folder)
-        appended.append(kept)
-    out = appended[0]
-    for part in appended[1:]:
-        out = out.unionByName(part)
-    return out.select(*BOOK_RESULT, "status", F.col("page").cast("int").alias("page"))
+        if last_id is None:
+            candidates = ordered
+        else:
+            candidates = (errors.where(F.col("address_id") <= F.lit(last_id))
+                          .unionByName(ordered.where(F.col("address_id") > F.lit(last_id))))
+        batch = take_batch(candidates, ["address_id"], size)
+        obs = Observation(f"page{page}")
+        batch = batch.observe(obs, F.max("address_id").alias("last_id"))
+        folder, _ = store.append(
+            "address_resolved", _stamped(batch.where(F.col("status") != "error"), run_at),
+            job=f"paged:page{page}", metrics={"page": page, "pages": pages, "pending": total})
+        written.append((page, folder))
+        taken = obs.get.get("last_id")
+        if taken is not None:
+            last_id = taken if last_id is None else max(last_id, taken)
+    schema = store.schema("address_resolved")
+    appended = None
+    for page, folder in written:
+        part = spark.read.schema(schema).parquet(folder).select(
+            "address_id", F.lit(page).alias("page"))
+        appended = part if appended is None else appended.unionByName(part)
+    return (appended.join(ordered, "address_id")
+            .select(*BOOK_RESULT, "status", F.col("page").cast("int").alias("page")))
 
 
 def address_resolution_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
