@@ -8,9 +8,9 @@ session's shared checkpoint folder, seeded with the source tables they
 update (registered in place, not copied), and return what they wrote, read
 back from storage.
 
-Reference SQL for a report sits beside its module, in ``<domain>_sql.py``, as a
+Expected-result SQL for a report sits beside its module, in ``<domain>_sql.py``, as a
 constant named ``<REPORT>_SQL`` (DuckDB dialect, over views named like the
-tables); :func:`reference_sql` looks it up.
+tables); :func:`expected_sql` looks it up.
 """
 
 from __future__ import annotations
@@ -58,14 +58,14 @@ def _sql_constants() -> dict[str, str]:
     return out
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text of report ``name`` (DuckDB dialect)."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL text of report ``name`` (DuckDB dialect)."""
     try:
         return _sql_constants()[name]
     except KeyError:
-        raise KeyError(f"no reference SQL for {name!r}") from None
+        raise KeyError(f"no expected-result SQL for {name!r}") from None
 
 
-def available_reference_sql() -> list[str]:
-    """Names of all reports that ship reference SQL."""
+def available_expected_sql() -> list[str]:
+    """Names of all reports that ship expected-result SQL."""
     return sorted(_sql_constants())

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the address reports and jobs.
+"""Expected-result SQL (DuckDB) of the address reports and jobs.
 
 Each constant restates what the report of the same name returns; for jobs
 that append, it states the rows appended by one run against the tables as

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the benefit roll-up reports and jobs.
+"""Expected-result SQL (DuckDB) of the benefit roll-up reports and jobs.
 
 Parameters are those of the default run (run date 2024-11-15: window from
 2024-10-01 00:00, label '2024-10').

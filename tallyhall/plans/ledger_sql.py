@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the purchase ledger reports and jobs."""
+"""Expected-result SQL (DuckDB) of the purchase ledger reports and jobs."""
 
 EMPLOYEE_ORDERS_SQL = """
 SELECT order_id, order_no, employee_id FROM shop_order

@@ -1,6 +1,6 @@
-"""SQL fragments (DuckDB dialect) shared by the reference SQL of the reports.
+"""SQL fragments (DuckDB dialect) shared by the expected-result SQL of the reports.
 
-The reference SQL restates what each report returns in plain SQL over views
+The expected-result SQL restates what each report returns in plain SQL over views
 named like the tables; tests run it in DuckDB and compare the rows with the
 Spark job's.  These helpers spell out the address rules once.
 """

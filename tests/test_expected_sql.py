@@ -1,9 +1,9 @@
-"""Every report with reference SQL returns the same rows as DuckDB on the shared tables."""
+"""Every report with expected-result SQL returns the same rows as DuckDB on the shared tables."""
 
 import pytest
 
 from tallyhall.operators.ledger import DuplicateMemberError
-from tallyhall.plans import address, available_reference_sql, benefits, ledger, reference_sql
+from tallyhall.plans import address, available_expected_sql, benefits, ledger, expected_sql
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -18,8 +18,8 @@ def report(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", available_reference_sql())
-def test_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", available_expected_sql())
+def test_matches_expected_sql(spark, name, folder):
     tables = data_dir(folder)
     fn = report(name)
     try:
@@ -30,6 +30,6 @@ def test_matches_reference_sql(spark, name, folder):
         # jobs must refuse to stamp segments then.
         assert folder == "odd"
         return
-    cols, want = rows_of_duck(duck(tables), reference_sql(name))
+    cols, want = rows_of_duck(duck(tables), expected_sql(name))
     assert list(df.columns) == cols
     assert not diff(got, want), diff(got, want)
