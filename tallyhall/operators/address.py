@@ -61,6 +61,12 @@ def pending_book_rows(book: DataFrame, resolved: DataFrame) -> DataFrame:
     return pending_rows(active_book_rows(book).select("address_id", "address"), resolved, BOOK_KEY)
 
 
+def pending_rows_with_created(book: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Pending address-book rows with their creation time (for backlog ageing)."""
+    return pending_rows(active_book_rows(book).select("address_id", "address", "created_at"),
+                        resolved, BOOK_KEY)
+
+
 def home_delivery_rows(delivery: DataFrame) -> DataFrame:
     return delivery.where(F.col("address_type") == HOME_DELIVERY)
 

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.address import address_key, is_eligible
+from tallyhall.functions.address import address_key, expand_province, first_token, is_eligible
+from tallyhall.functions.lookup import parse_body
 from tallyhall.operators import address as ops
 from tallyhall.operators.tables import count_rows, purge_unresolved, take_batch
 from tallyhall.plans import load, open_store
@@ -79,7 +80,6 @@ def match_addresses_to_gazetteer(spark: SparkSession, tables_dir: str) -> DataFr
 
 def address_match_rate_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched share of active eligible address-book rows per expanded province."""
-    from tallyhall.functions.address import expand_province, first_token
     book, gaz = load(spark, tables_dir, "address_book", "gazetteer")
     rows = ops.active_book_rows(book).select(
         "address_id", "address", expand_province(first_token("address")).alias("province"))
@@ -493,3 +493,48 @@ def address_resolution_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("outcome"), F.col(k).cast("bigint").alias("rows"))
         for k in ("matched", "missed", "pending")])))
+
+
+# =============================================================== monitoring
+def delivery_match_rate_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched share of pending home-delivery keys per expanded province.
+
+    Keys and texts as the one-pass delivery job chooses them (general address
+    when eligible, else the street address); the province is the expanded
+    first token of the chosen text.
+    """
+    delivery, done, gaz = load(spark, tables_dir, "delivery", "delivery_resolved", "gazetteer")
+    rows = ops.pending_delivery_fallback(delivery, done).withColumn(
+        "province", expand_province(first_token("address")))
+    matched = ops.resolve_rows(rows, gaz)
+    return (matched.groupBy("province")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("matched").alias("matched"))
+            .withColumn("rate", F.col("matched").cast("double") / F.col("rows")))
+
+
+def lookup_answer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stored answers cover of the pending address-book keys.
+
+    One row per state of a pending key's latest stored answer: 'ok', 'empty',
+    'error', or 'missing' when no answer is stored (the keys a fetcher must
+    still send).  keys counts distinct keys, rows the pending rows behind them.
+    """
+    book, done, resp = load(spark, tables_dir, "address_book", "address_resolved",
+                            "lookup_response")
+    keyed = ops.pending_book_rows(book, done).select(address_key("address").alias("keyword"))
+    per_key = keyed.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    latest = ops.latest_responses(resp).select(
+        "keyword", F.col("body"), F.lit(True).alias("answered"))
+    joined = per_key.join(latest, "keyword", "left")
+    state = F.when(F.col("answered").isNull(), F.lit("missing")).otherwise(
+        parse_body("body")["status"])
+    return (joined.groupBy(state.alias("state"))
+            .agg(F.count(F.lit(1)).alias("keys"), F.sum("n").cast("bigint").alias("rows")))
+
+
+def backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending address-book rows per month the address was created, oldest first in age."""
+    book, done = load(spark, tables_dir, "address_book", "address_resolved")
+    pending = ops.pending_rows_with_created(book, done)
+    return (pending.groupBy(F.date_format("created_at", "yyyy-MM").alias("created_month"))
+            .agg(F.count(F.lit(1)).alias("pending")))

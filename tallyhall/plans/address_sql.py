@@ -190,3 +190,35 @@ SELECT address_id, address,
        CASE WHEN status = 'matched' THEN bdMgtSn END AS building_code,
        CASE WHEN status = 'matched' THEN zipNo END AS zip_code, status
 FROM outcome"""
+
+DELIVERY_MATCH_RATE_BY_PROVINCE_SQL = f"""
+WITH {FIRST_CANDIDATES},
+pending AS (
+  SELECT DISTINCT customer_id, seq,
+         CASE WHEN {eligible('address')} THEN address
+              WHEN {eligible('street_address')} THEN street_address END AS address
+  FROM delivery d WHERE address_type = '0001'
+    AND ({eligible('address')} OR {eligible('street_address')})
+    AND NOT EXISTS (SELECT 1 FROM delivery_resolved r
+                    WHERE r.customer_id = d.customer_id AND r.seq = d.seq)),
+rows AS (SELECT {province(token('address'))} AS province, {key('address')} AS key FROM pending)
+SELECT r.province, count(*) AS rows, count(f.entry_key) AS matched,
+       count(f.entry_key)::DOUBLE / count(*) AS rate
+FROM rows r LEFT JOIN first_candidates f ON f.entry_key = r.key GROUP BY r.province"""
+
+LOOKUP_ANSWER_COVERAGE_SQL = f"""
+WITH {PARSED}, {PENDING_BOOK},
+per_key AS (SELECT {key('address')} AS keyword, count(*) AS n FROM pending GROUP BY 1),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY keyword
+                                              ORDER BY fetched_at DESC, body ASC NULLS LAST) AS rn
+                 FROM statused) WHERE rn = 1)
+SELECT coalesce(l.status, 'missing') AS state, count(*) AS keys, CAST(sum(p.n) AS BIGINT) AS rows
+FROM per_key p LEFT JOIN latest l ON l.keyword = p.keyword GROUP BY 1"""
+
+BACKLOG_BY_MONTH_SQL = f"""
+WITH pending AS (
+  SELECT created_at FROM address_book b
+  WHERE active = 'Y' AND {eligible('address')}
+    AND NOT EXISTS (SELECT 1 FROM address_resolved r WHERE r.address_id = b.address_id))
+SELECT strftime(created_at, '%Y-%m') AS created_month, count(*) AS pending FROM pending GROUP BY 1"""

@@ -177,3 +177,12 @@ def sync_purchase_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                   "employee")
     folder, _ = sync_ledger_job(store, orders, cmap, dgroup, bgroup, employee)
     return store.read_folder("purchase_ledger", folder)
+
+
+def ledger_channel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows, goods and totals per legacy channel and month, for settlement by channel."""
+    ledger = stamped_ledger(spark, tables_dir)
+    return (ledger.groupBy("chnn_no", month_label("use_dt").alias("use_month"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("goods_cnt").cast("bigint").alias("goods"),
+                 F.sum("total_price").cast("decimal(38,0)").alias("total")))

@@ -180,3 +180,9 @@ SELECT order_id, line_id,
             WHEN NOT has_disc THEN 'no_employee_discount' WHEN NOT has_channel THEN 'no_channel'
             ELSE 'no_rate_chain' END AS reason
 FROM flags WHERE NOT (dated AND has_net AND has_row)"""
+
+LEDGER_CHANNEL_TOTALS_SQL = f"""
+WITH {_LEDGER}
+SELECT chnn_no, strftime(use_dt, '%Y-%m') AS use_month, count(*) AS rows,
+       CAST(sum(goods_cnt) AS BIGINT) AS goods, CAST(sum(total_price) AS DECIMAL(38,0)) AS total
+FROM stamped_ids GROUP BY ALL"""
