@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 BOOK_RESULT = ["address_id", "address", "road_address", "building_code", "zip_code"]
 DELIVERY_RESULT = ["customer_id", "seq", "address", "road_address", "building_code", "zip_code"]
 PAGE_SIZE = 1000
+STATUSES = ("matched", "unmatched", "error")
 
 
 def _stamped(df: DataFrame, run_at=None) -> DataFrame:
@@ -369,24 +370,31 @@ def classify_book_job(store: SnapshotStore, book: DataFrame, responses: DataFram
     """
     pending = ops.pending_book_rows(book, store.read("address_resolved"))
     classified = ops.resolve_with_responses(pending, responses)
-    staged = _checkpointed(store, "book_outcomes", classified)
+    staged, counts = _checkpointed(store, "book_outcomes", classified, count_status=True)
     folder, metrics = store.append(
         "address_resolved", _stamped(staged.where(F.col("status") != "error"), run_at), job=job,
-        metrics=_status_counts(staged))
+        metrics=counts)
     log.info("%s: %s", job, metrics)
     return staged
 
 
-def _checkpointed(store: SnapshotStore, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the store and read it back (cuts lineage)."""
+def _checkpointed(store: SnapshotStore, name: str, df: DataFrame,
+                  count_status: bool = False) -> DataFrame | tuple[DataFrame, dict]:
+    """Write ``df`` once under the store and read it back (cuts lineage).
+
+    With ``count_status`` the rows per status are observed during the write
+    and returned as well, without a second pass.
+    """
     folder = f"{store.root}/_work/{name}-{uuid.uuid4().hex[:8]}"
+    obs = None
+    if count_status:
+        obs = Observation(f"{name}-status")
+        df = df.observe(obs, *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
     df.write.mode("errorifexists").parquet(folder)
-    return store.spark.read.parquet(folder)
-
-
-def _status_counts(df: DataFrame) -> dict:
-    rows = df.groupBy("status").count().collect()
-    return {r["status"]: int(r["count"]) for r in rows}
+    back = store.spark.read.parquet(folder)
+    if obs is None:
+        return back
+    return back, {k: int(v) for k, v in obs.get.items()}
 
 
 def resolve_book_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,10 +418,11 @@ def resolve_delivery_from_responses(spark: SparkSession, tables_dir: str,
     for number, column in ((1, "address"), (2, "street_address")):
         pending = ops.pending_delivery_rows(delivery, store.read("delivery_resolved"), column)
         classified = ops.resolve_with_responses(pending, resp).withColumn("pass", F.lit(number))
-        staged = _checkpointed(store, f"delivery_pass{number}", classified)
+        staged, counts = _checkpointed(store, f"delivery_pass{number}", classified,
+                                       count_status=True)
         store.append("delivery_resolved",
                      _stamped(staged.where(F.col("status") != "error"), run_at),
-                     job=f"delivery_from_responses:pass{number}", metrics=_status_counts(staged))
+                     job=f"delivery_from_responses:pass{number}", metrics=counts)
         passes.append(staged)
     first, second = passes
     cols = [*DELIVERY_RESULT, "status", "pass"]

@@ -14,22 +14,38 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  AQE re-plans joins from runtime sizes, so a
 # dimension that turns out small is broadcast and a skewed key (a pooled
 # employee account, a popular building) is split across tasks.
+#
+# On a large cluster start with many shuffle partitions and let AQE coalesce
+# them to the advisory size: partitions then fit executor memory whatever the
+# data volume of a run, and small runs do not pay for thousands of tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
 
+# Shuffle partitions for a cluster run; AQE coalesces them at runtime.
+CLUSTER_SHUFFLE_PARTITIONS = "4000"
+
 
 def build_session(app_name: str = "tallyhall", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings applied."""
+    """Return a session with the recommended settings applied.
+
+    Without a local ``master`` the session is assumed to run on a cluster and
+    starts with :data:`CLUSTER_SHUFFLE_PARTITIONS` shuffle partitions.
+    """
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(RECOMMENDED_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    if not master or not master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = CLUSTER_SHUFFLE_PARTITIONS
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

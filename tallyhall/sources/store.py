@@ -203,6 +203,18 @@ class SnapshotStore:
                 tables[name]["streams"] = streams
         return self._commit(tables, job, metrics, state["seq"])
 
+    def compact(self, name: str, files: int | None = None, job: str = "compact") -> str:
+        """Rewrite the folders of ``name`` as one folder, as a new version.
+
+        Appending jobs add one folder per run (streams one per micro-batch);
+        compacting keeps the file listing of later reads short.  ``files``
+        sets the number of output files (default: Spark's choice).
+        """
+        df = self.read(name)
+        if files:
+            df = df.repartition(files)
+        return self.replace({name: df}, job=job)["folders"][name]
+
     def replace(self, frames: Mapping[str, DataFrame], job: str | None = None,
                 observe: Mapping[str, Mapping[str, Column]] | None = None,
                 metrics: Mapping | None = None) -> dict:

@@ -26,7 +26,7 @@ def norm(v):
     if isinstance(v, bool) or v is None or isinstance(v, (str, int)):
         return v
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (dt.datetime, dt.date)):

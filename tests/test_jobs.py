@@ -149,3 +149,13 @@ def test_run_at_is_recorded(spark):
     folder, _ = resolve_book_job(store, book, gaz, run_at=when)
     stamps = {r.resolved_at for r in store.read_folder("address_resolved", folder).collect()}
     assert stamps == {when}
+
+
+def test_compact_keeps_rows(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    for i in range(3):
+        store.append("t", spark.createDataFrame([(i,)], "id int"))
+    assert len(store.folders("t")) == 3
+    store.compact("t", files=1)
+    assert len(store.folders("t")) == 1
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
