@@ -542,7 +542,7 @@ def lookup_answer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending address-book rows per month the address was created, oldest first in age."""
+    """Pending address-book rows per month in which the address was created."""
     book, done = load(spark, tables_dir, "address_book", "address_resolved")
     pending = ops.pending_rows_with_created(book, done)
     return (pending.groupBy(F.date_format("created_at", "yyyy-MM").alias("created_month"))
