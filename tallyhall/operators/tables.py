@@ -39,6 +39,30 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str]) -> Dat
     return source.join(done.select(*keys), list(keys), "left_anti")
 
 
+# Largest number of distinct keys a micro-batch may broadcast into a scan of
+# the results table (about 16 bytes a key, so a few tens of MB at most).
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def done_keys_among(batch: DataFrame, done: DataFrame, keys: Sequence[str],
+                    limit_rows: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Keys of ``done`` that also occur in ``batch`` (a micro-batch of new arrivals).
+
+    A stream checks every small batch against a results table that only
+    grows.  When the batch holds at most ``limit_rows`` distinct keys
+    (counted first, so the broadcast has a proven size), its keys are
+    broadcast into a map-side semi join over the results table: the large
+    table is scanned (one or two key columns) but never shuffled, and the
+    result is bounded by the batch.  Larger batches get all keys of ``done``
+    and a shuffle join.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() > limit_rows:
+        return done.select(*keys)
+    return (done.select(*keys).join(F.broadcast(batch_keys), list(keys), "left_semi")
+            .distinct())
+
+
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -203,19 +203,41 @@ def stale_resolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # =============================================================== jobs against the registry
-def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame,
-                     run_at=None, job: str = "resolve_address_book") -> tuple[str, dict]:
+def _staged_backlog(store: SnapshotStore, name: str, pending: DataFrame) -> tuple[DataFrame, int]:
+    """Write the backlog once, counting it during the write, and read it back.
+
+    The count is taken before anything is resolved, and the resolve step
+    reads the written backlog instead of repeating the anti join over the
+    whole source and results tables.
+    """
+    obs = Observation(f"{name}-backlog")
+    folder = f"{store.root}/_work/{name}-backlog-{uuid.uuid4().hex[:8]}"
+    pending.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    return store.spark.read.parquet(folder), int(obs.get["rows"])
+
+
+def registry_entries(store: SnapshotStore, gazetteer: DataFrame) -> DataFrame:
+    """One registry entry per match key, written once for the jobs of a run."""
+    folder = f"{store.root}/_work/first_candidates-{uuid.uuid4().hex[:8]}"
+    ops.first_candidates(gazetteer).write.parquet(folder)
+    return store.spark.read.parquet(folder)
+
+
+def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame | None,
+                     run_at=None, job: str = "resolve_address_book",
+                     first: DataFrame | None = None) -> tuple[str, dict]:
     """Resolve every pending address-book row and append the results.
 
     Counts the backlog first, then appends one row per pending row (misses
     with null results) to ``address_resolved`` in ``store``; matched and
     missed counts are observed during the write and kept with the commit.
+    ``first`` may pass registry entries built once by :func:`registry_entries`.
     Returns (written folder, metrics).
     """
-    pending = ops.pending_book_rows(book, store.read("address_resolved"))
-    backlog = pending.count()
+    pending, backlog = _staged_backlog(
+        store, "book", ops.pending_book_rows(book, store.read("address_resolved")))
     log.info("%s: %d pending address-book rows", job, backlog)
-    resolved = _stamped(ops.resolve_rows(pending, gazetteer), run_at)
+    resolved = _stamped(ops.resolve_rows(pending, gazetteer, first=first), run_at)
     folder, metrics = store.append(
         "address_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
@@ -224,9 +246,9 @@ def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame
     return folder, metrics
 
 
-def resolve_delivery_job(store: SnapshotStore, delivery: DataFrame, gazetteer: DataFrame,
-                         column: str | None, run_at=None,
-                         job: str = "resolve_delivery") -> tuple[str, dict]:
+def resolve_delivery_job(store: SnapshotStore, delivery: DataFrame, gazetteer: DataFrame | None,
+                         column: str | None, run_at=None, job: str = "resolve_delivery",
+                         first: DataFrame | None = None) -> tuple[str, dict]:
     """Resolve pending home-delivery keys by ``column`` (None: general, else street).
 
     With ``column=None`` the general address is used when eligible and the
@@ -235,9 +257,9 @@ def resolve_delivery_job(store: SnapshotStore, delivery: DataFrame, gazetteer: D
     done = store.read("delivery_resolved")
     pending = (ops.pending_delivery_fallback(delivery, done) if column is None
                else ops.pending_delivery_rows(delivery, done, column))
-    backlog = pending.count()
+    pending, backlog = _staged_backlog(store, "delivery", pending)
     log.info("%s: %d pending delivery keys", job, backlog)
-    resolved = _stamped(ops.resolve_rows(pending, gazetteer), run_at)
+    resolved = _stamped(ops.resolve_rows(pending, gazetteer, first=first), run_at)
     return store.append(
         "delivery_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
@@ -285,14 +307,17 @@ def nightly_address_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = open_store(spark, "nightly_address_jobs", tables_dir,
                        ["address_resolved", "delivery_resolved"])
     book, delivery, gaz = load(spark, tables_dir, "address_book", "delivery", "gazetteer")
+    first = registry_entries(store, gaz)
     null_long = F.lit(None).cast("bigint")
     steps = [
-        ("book", lambda: resolve_book_job(store, book, gaz, job="nightly:book"),
+        ("book", lambda: resolve_book_job(store, book, None, job="nightly:book", first=first),
          "address_resolved"),
-        ("general", lambda: resolve_delivery_job(store, delivery, gaz, "address",
-                                                 job="nightly:general"), "delivery_resolved"),
-        ("street", lambda: resolve_delivery_job(store, delivery, gaz, "street_address",
-                                                job="nightly:street"), "delivery_resolved"),
+        ("general", lambda: resolve_delivery_job(store, delivery, None, "address",
+                                                 job="nightly:general", first=first),
+         "delivery_resolved"),
+        ("street", lambda: resolve_delivery_job(store, delivery, None, "street_address",
+                                                job="nightly:street", first=first),
+         "delivery_resolved"),
     ]
     parts, failures = [], []
     for name, run, table in steps:
@@ -452,8 +477,8 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
     """
     store = open_store(spark, "paged_address_resolution", tables_dir, ["address_resolved"])
     book, resp = load(spark, tables_dir, "address_book", "lookup_response")
-    pending = ops.pending_book_rows(book, store.read("address_resolved"))
-    total = pending.count()
+    pending, total = _staged_backlog(
+        store, "paged", ops.pending_book_rows(book, store.read("address_resolved")))
     classified = ops.resolve_with_responses(pending, resp)
     ordered = _checkpointed(store, "page_outcomes",
                             classified.repartitionByRange("address_id")

@@ -20,6 +20,7 @@ from tallyhall.functions.dates import window_bounds
 from tallyhall.operators import address as addr
 from tallyhall.operators import benefits as ben
 from tallyhall.operators import ledger as led
+from tallyhall.operators.tables import done_keys_among
 from tallyhall.sources.store import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -60,14 +61,17 @@ def resolve_address_stream(store: SnapshotStore, book_stream: DataFrame, gazette
     """Resolve address-book rows as they arrive; ``address_resolved`` is the progress marker.
 
     Every batch anti-joins against the results table as committed so far, so
-    an id is appended at most once even if it arrives again.
+    an id is appended at most once even if it arrives again; only the stored
+    keys that occur in the batch are gathered (see
+    :func:`~tallyhall.operators.tables.done_keys_among`).
     """
     first = _registry(store, gazetteer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "address_resolved", name, batch_id):
             return
-        pending = addr.pending_book_rows(batch, store.read("address_resolved"))
+        done = done_keys_among(batch, store.read("address_resolved"), addr.BOOK_KEY)
+        pending = addr.pending_book_rows(batch, done)
         store.append("address_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
                      job=f"{name}:{batch_id}", progress=(name, batch_id))
 
@@ -87,7 +91,8 @@ def resolve_delivery_stream(store: SnapshotStore, delivery_stream: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "delivery_resolved", name, batch_id):
             return
-        pending = addr.pending_delivery_fallback(batch, store.read("delivery_resolved"))
+        done = done_keys_among(batch, store.read("delivery_resolved"), addr.DELIVERY_KEY)
+        pending = addr.pending_delivery_fallback(batch, done)
         store.append("delivery_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
                      job=f"{name}:{batch_id}", progress=(name, batch_id))
 

@@ -188,3 +188,15 @@ def test_update_where_and_update_from(spark):
     src = spark.createDataFrame([(1, None)], "id int, v string")
     out = update_from(df, src, ["id"], ["id"], {"lot": "v"}).orderBy("id").collect()
     assert [r.lot for r in out] == [None, None]
+
+
+def test_done_keys_among_is_bounded_by_the_batch(spark):
+    from tallyhall.operators.tables import done_keys_among
+    done = spark.createDataFrame([(i,) for i in range(100)] + [(5,)], "address_id long")
+    batch = spark.createDataFrame([(5, "a"), (500, "b")], "address_id long, address string")
+    small = done_keys_among(batch, done, ["address_id"])
+    assert [r.address_id for r in small.collect()] == [5]
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    big = done_keys_among(batch, done, ["address_id"], limit_rows=1)
+    assert big.count() == 101
