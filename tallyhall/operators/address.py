@@ -50,6 +50,11 @@ def province_tokens(book: DataFrame, names: Mapping[str, str] | None = None) ->
                     expand_province(token, names).alias("province")))
 
 
+def filter_street_addresses(df: DataFrame, column: str = "address") -> DataFrame:
+    """Rows whose raw ``column`` text is an eligible road-name address."""
+    return df.where(is_eligible(column))
+
+
 # ---------------------------------------------------------------- backlog
 def active_book_rows(book: DataFrame) -> DataFrame:
     """Address-book rows in use ('Y' exactly) whose text is eligible."""

@@ -159,3 +159,12 @@ def test_compact_keeps_rows(spark, tmp_path):
     store.compact("t", files=1)
     assert len(store.folders("t")) == 1
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_outcomes_add_up_to_pending_rows(spark):
+    tables = data_dir("sf0.01")
+    out = address.resolve_book_from_responses(spark, tables)
+    pending = address.pending_address_rows(spark, tables)
+    counts = {r.status: r["count"] for r in out.groupBy("status").count().collect()}
+    assert sum(counts.values()) == pending.count() == out.select("address_id").distinct().count()
+    assert set(counts) <= {"matched", "unmatched", "error"}

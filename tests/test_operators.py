@@ -200,3 +200,21 @@ def test_done_keys_among_is_bounded_by_the_batch(spark):
     assert "BroadcastHashJoin" in plan
     big = done_keys_among(batch, done, ["address_id"], limit_rows=1)
     assert big.count() == 101
+
+
+def test_parameterized_query_binds_values(spark):
+    from tallyhall.sources.sql import parameterized_query
+    usage = table(spark, USAGE, [usage_row("E1", "A", dt.datetime(2024, 10, 5), 10, 1),
+                                 usage_row("E2", "A", dt.datetime(2024, 10, 5), 10, 1)])
+    named = parameterized_query(
+        spark, "SELECT count(*) AS n FROM usage WHERE employee_id = :emp", {"emp": "E1"},
+        views={"usage": usage})
+    assert named.first().n == 1
+    positional = parameterized_query(spark, "SELECT count(*) AS n FROM usage WHERE employee_id = ?",
+                                     ["E1' OR '1'='1"])
+    assert positional.first().n == 0
+
+
+def test_filter_street_addresses(spark):
+    df = spark.createDataFrame([("서울 중구 세종대로 110",), ("세종대로110",), (None,)], "address string")
+    assert addr.filter_street_addresses(df).count() == 1
