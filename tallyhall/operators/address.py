@@ -84,7 +84,9 @@ def pending_delivery_rows(delivery: DataFrame, resolved: DataFrame, column: str)
     """
     rows = (home_delivery_rows(delivery).where(is_eligible(column))
             .select(*DELIVERY_KEY, F.col(column).alias("address")))
-    return pending_rows(rows, resolved, DELIVERY_KEY).dropDuplicates(DELIVERY_KEY)
+    # Copies collapse first, with map-side partial aggregation, so a key
+    # repeated many times never reaches the anti join as a hot key.
+    return pending_rows(rows.dropDuplicates(DELIVERY_KEY), resolved, DELIVERY_KEY)
 
 
 def pending_delivery_fallback(delivery: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def pending_delivery_fallback(delivery: DataFrame, resolved: DataFrame) -> DataF
     rows = (home_delivery_rows(delivery)
             .select(*DELIVERY_KEY, text.alias("address"))
             .where(F.col("address").isNotNull()))
-    return pending_rows(rows, resolved, DELIVERY_KEY).dropDuplicates(DELIVERY_KEY)
+    return pending_rows(rows.dropDuplicates(DELIVERY_KEY), resolved, DELIVERY_KEY)
 
 
 def delivery_backlog(delivery: DataFrame, resolved: DataFrame) -> DataFrame:
