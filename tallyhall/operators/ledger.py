@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.benefits import TO_CHANNEL, channel_brands
-from tallyhall.operators.tables import filter_present
+from tallyhall.operators.tables import filter_present, update_from
 
 EMPLOYEE_DISCOUNT = "GOODS_DISCOUNT_TP.EMPLOYEE"
 LEDGER_COLUMNS = [
@@ -256,16 +256,10 @@ def stamp_segments(ledger: DataFrame, employee: DataFrame) -> DataFrame:
     first: with one member value per employee the join cannot fan out.
     """
     members = member_values(employee).select(
-        F.col("employee_id").alias("__emp"), F.col("member.segment1").alias("__s1"),
-        F.col("member.segment2").alias("__s2"), F.lit(True).alias("__m"))
-    joined = ledger.join(members, ledger["employee_number"] == members["__emp"], "left")
-    hit = F.coalesce(F.col("__m"), F.lit(False))
-    return joined.select(*[
-        (F.when(hit, F.col("__s1")).otherwise(ledger["segment1"]).alias("segment1")
-         if c == "segment1" else
-         F.when(hit, F.col("__s2")).otherwise(ledger["segment2"]).alias("segment2")
-         if c == "segment2" else ledger[c])
-        for c in ledger.columns])
+        "employee_id", F.col("member.segment1").alias("segment1"),
+        F.col("member.segment2").alias("segment2"))
+    return update_from(ledger, members, ["employee_number"], ["employee_id"],
+                       {"segment1": "segment1", "segment2": "segment2"})
 
 
 def excluded_lines(orders: DataFrame, channel_map: DataFrame, discount_group: DataFrame,
