@@ -104,11 +104,18 @@ def pending_delivery_fallback(delivery: DataFrame, resolved: DataFrame) -> DataF
 
 
 def delivery_backlog(delivery: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Pending home-delivery rows per address column (repeated rows each count)."""
-    base = pending_rows(home_delivery_rows(delivery), resolved, DELIVERY_KEY)
+    """Pending home-delivery rows per address column (repeated rows each count).
+
+    Rows are first counted per key, with map-side partial aggregation, so a
+    key repeated millions of times reaches the anti join as one row.
+    """
+    per_key = (home_delivery_rows(delivery).groupBy(*DELIVERY_KEY)
+               .agg(F.count_if(is_eligible("address")).alias("address"),
+                    F.count_if(is_eligible("street_address")).alias("street_address")))
+    base = pending_rows(per_key, resolved, DELIVERY_KEY)
     counts = base.agg(
-        F.count_if(is_eligible("address")).alias("address"),
-        F.count_if(is_eligible("street_address")).alias("street_address"))
+        F.coalesce(F.sum("address"), F.lit(0)).alias("address"),
+        F.coalesce(F.sum("street_address"), F.lit(0)).alias("street_address"))
     return counts.select(F.inline(F.array(
         F.struct(F.lit("address").alias("column"), F.col("address").alias("pending")),
         F.struct(F.lit("street_address").alias("column"),
