@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -185,18 +185,30 @@ class SnapshotStore:
         folder = self._write(name, df, schema)
         return folder, _values(observed)
 
-    def publish(self, folders: Mapping[str, str], job: str | None = None,
+    def entry(self, name: str) -> dict:
+        """The commit entry of ``name``: its folders, schema, stream progress and tags."""
+        return dict(self.latest()["tables"][name])
+
+    def publish(self, folders: Mapping[str, str | Sequence[str]], job: str | None = None,
                 metrics: Mapping | None = None,
                 schemas: Mapping[str, StructType] | None = None,
-                progress: tuple[str, int] | None = None) -> int:
-        """Make written folders the new versions of their tables, in one commit."""
+                progress: tuple[str, int] | None = None,
+                tags: Mapping[str, Mapping] | None = None) -> int:
+        """Make written folders the new versions of their tables, in one commit.
+
+        A table's new version is one folder or a list of folders (for example
+        untouched older folders plus one rewritten folder).  ``tags`` stores
+        extra fields in a table's entry, such as which folder holds what.
+        """
         state = self.latest()
         tables = dict(state["tables"])
         for name, folder in folders.items():
             entry = state["tables"].get(name)
             schema = (schemas or {}).get(name)
             schema_json = schema.json() if schema is not None else entry["schema"]
-            tables[name] = {**(entry or {}), "paths": [folder], "schema": schema_json}
+            paths = [folder] if isinstance(folder, str) else list(folder)
+            tables[name] = {**(entry or {}), "paths": paths, "schema": schema_json,
+                            **dict((tags or {}).get(name, {}))}
             if progress is not None:
                 streams = dict(tables[name].get("streams", {}))
                 streams[progress[0]] = progress[1]

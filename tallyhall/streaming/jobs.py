@@ -99,6 +99,26 @@ def resolve_delivery_stream(store: SnapshotStore, delivery_stream: DataFrame,
     return _start(delivery_stream, handle, checkpoint, name, available_now)
 
 
+def _window_split(store: SnapshotStore, table: str, label: str) -> tuple[list[str], DataFrame]:
+    """(folders of months before ``label``, current rows from ``label`` on).
+
+    The stream keeps the table as untouched older folders plus one folder
+    for the recompute window, tagged in the table's entry.  If the tag is
+    missing or names another window (the first batch, or a new run date), the
+    current version is split once: older months are written to their own
+    folder and never rewritten again.
+    """
+    entry = store.entry(table)
+    tag = entry.get("window") or {}
+    if tag.get("label") == label and tag.get("path") in entry["paths"]:
+        older = [p for p in entry["paths"] if p != tag["path"]]
+        return older, store.read_folder(table, tag["path"])
+    current = store.read(table)
+    in_window = F.col("use_month") >= F.lit(label)
+    older, _ = store.write_version(table, current.where(~F.coalesce(in_window, F.lit(False))))
+    return [older], current.where(in_window)
+
+
 def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
                          checkpoint: str, name: str = "usage_stream",
                          available_now: bool = True) -> StreamingQuery:
@@ -110,24 +130,32 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
     window's lower bound already limits the state to the recent months.  In
     update mode each batch emits the new totals of the keys it touched, and
     the handler upserts them, so a replayed batch rewrites the same totals.
+
+    Every emitted key lies in the window (its month is the start label or
+    later), so a batch rewrites only the window's folder; months before it
+    stay in folders written once, and a batch costs the size of the recent
+    months, not of the whole history.
     """
-    start, _ = window_bounds(as_of)
+    start, label = window_bounds(as_of)
     sums = ben.monthly_usage(usage_stream, start)
     key = ben.STAGING_KEY
+    table = "usage_monthly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _fresh(store, "usage_monthly", name, batch_id):
+        if not _fresh(store, table, name, batch_id):
             return
-        current = store.read("usage_monthly")
+        older, window = _window_split(store, table, label)
+        # Null-safe, since employee and channel may be null in the postings.
         cond = None
         for k in key:
-            term = current[k].eqNullSafe(batch[k])
+            term = window[k].eqNullSafe(batch[k])
             cond = term if cond is None else cond & term
-        kept = current.join(batch.select(*key), cond, "left_anti")
+        kept = window.join(batch.select(*key), cond, "left_anti")
         merged = kept.unionByName(batch.select(*key, "amount"))
-        folder, _ = store.write_version("usage_monthly", merged)
-        store.publish({"usage_monthly": folder}, job=f"{name}:{batch_id}",
-                      progress=(name, batch_id))
+        folder, _ = store.write_version(table, merged)
+        store.publish({table: older + [folder]}, job=f"{name}:{batch_id}",
+                      progress=(name, batch_id),
+                      tags={table: {"window": {"label": label, "path": folder}}})
 
     stream = sums.writeStream.outputMode("update")
     writer = (stream.foreachBatch(handle).queryName(name)

@@ -168,3 +168,51 @@ def test_outcomes_add_up_to_pending_rows(spark):
     counts = {r.status: r["count"] for r in out.groupBy("status").count().collect()}
     assert sum(counts.values()) == pending.count() == out.select("address_id").distinct().count()
     assert set(counts) <= {"matched", "unmatched", "error"}
+
+
+def test_usage_stream_rewrites_only_the_window(spark, tmp_path):
+    from decimal import Decimal
+
+    from tallyhall.sources.schemas import schema_of
+    from tallyhall.streaming import arrivals
+    from tallyhall.streaming.jobs import monthly_usage_stream
+
+    ts = dt.datetime
+    posting = schema_of("benefit_usage")
+    # Two arrival files; the second holds a late posting for October, a null
+    # employee and a row exactly at the window start (left out).
+    first = [("e1", "c1", ts(2024, 10, 3), Decimal(10), 2, ts(2024, 10, 3)),
+             ("e2", "c1", ts(2024, 9, 30), Decimal(5), 1, ts(2024, 10, 4))]
+    second = [("e1", "c1", ts(2024, 10, 20), Decimal(1), 3, ts(2024, 11, 2)),
+              (None, "c2", ts(2024, 11, 1), Decimal(4), 1, ts(2024, 11, 3)),
+              ("e3", "c1", ts(2024, 10, 1), Decimal(7), 1, ts(2024, 11, 4))]
+    landing = str(tmp_path / "landing")
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, posting).coalesce(1).write.parquet(f"{landing}/{i}")
+    staging = schema_of("usage_monthly")
+    seed = spark.createDataFrame(
+        [("e1", "2024-08", "c1", Decimal(99)), ("e9", None, "c1", Decimal(1)),
+         ("e1", "2024-10", "c1", Decimal(50)), ("e4", "2024-10", "c3", Decimal(8)),
+         (None, "2024-11", "c2", Decimal(30))], staging)
+    seed_dir = str(tmp_path / "seed")
+    seed.write.parquet(seed_dir)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.adopt({"usage_monthly": (seed_dir, staging)})
+
+    stream = (spark.readStream.schema(posting).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(landing))
+    query = monthly_usage_stream(store, stream, "2024-11-15", str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert query.exception() is None
+
+    got = {tuple(r) for r in store.read("usage_monthly").collect()}
+    assert got == {("e1", "2024-08", "c1", Decimal(99)), ("e9", None, "c1", Decimal(1)),
+                   ("e1", "2024-10", "c1", Decimal(23)), ("e4", "2024-10", "c3", Decimal(8)),
+                   (None, "2024-11", "c2", Decimal(4))}
+    commits = [c["tables"]["usage_monthly"] for c in store.history()
+               if (c["job"] or "").startswith("usage_stream")]
+    assert len(commits) == 2
+    assert commits[0]["paths"][:-1] == commits[1]["paths"][:-1]
+    assert commits[0]["paths"][-1] != commits[1]["paths"][-1]
+    older = spark.read.schema(staging).parquet(*commits[1]["paths"][:-1])
+    assert {r.use_month for r in older.collect()} == {"2024-08", None}
