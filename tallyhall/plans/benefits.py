@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import window_bounds
 from tallyhall.operators import benefits as ops
-from tallyhall.operators.tables import replace_range
 from tallyhall.plans import load, open_store
 from tallyhall.sources.store import SnapshotStore
 
@@ -183,26 +182,26 @@ def sync_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[Data
 
     1. fresh staging rows replace staging months >= the start label (written,
        not yet published);
-    2. the written staging version is read back and its recent months are
-       re-keyed to groups;
+    2. the written fresh staging rows are read back and re-keyed to groups;
     3. fresh group rows replace group rows dated on or after the start;
     4. both versions are published in one commit, with their row counts.
+
+    Folders holding only older months are carried over unread (see
+    :meth:`SnapshotStore.write_range_version`), so a nightly run writes the
+    recent months, not the whole history.
     """
     start, label = window_bounds(as_of)
-    staging_new = replace_range(store.read("usage_monthly"), staging_rows(usage, as_of),
-                                "use_month", label)
-    staging_folder, staging_metrics = store.write_version(
-        "usage_monthly", staging_new, observe={"rows": F.count(F.lit(1))})
-    staged = store.read_folder("usage_monthly", staging_folder)
-    fresh_groups = group_rows(staged, dims, as_of)
-    groups_new = replace_range(store.read("group_usage"), fresh_groups, "use_date", start.date())
-    group_folder, group_metrics = store.write_version(
-        "group_usage", groups_new, observe={"rows": F.count(F.lit(1))})
-    metrics = {"usage_monthly.rows": staging_metrics["rows"],
-               "group_usage.rows": group_metrics["rows"], "start": label}
-    store.publish({"usage_monthly": staging_folder, "group_usage": group_folder}, job, metrics)
+    staging_paths, staging_tags, staging_metrics = store.write_range_version(
+        "usage_monthly", staging_rows(usage, as_of), "use_month", label)
+    staged = store.read_folder("usage_monthly", staging_paths[-1])
+    group_paths, group_tags, group_metrics = store.write_range_version(
+        "group_usage", group_rows(staged, dims, as_of), "use_date", start.date())
+    metrics = {**{f"usage_monthly.{k}": v for k, v in staging_metrics.items()},
+               **{f"group_usage.{k}": v for k, v in group_metrics.items()}, "start": label}
+    store.publish({"usage_monthly": staging_paths, "group_usage": group_paths}, job, metrics,
+                  tags={"usage_monthly": staging_tags, "group_usage": group_tags})
     log.info("%s: %s", job, metrics)
-    return {"usage_monthly": staging_folder, "group_usage": group_folder, **metrics}
+    return {"usage_monthly": staging_paths, "group_usage": group_paths, **metrics}
 
 
 def sync_benefit_usage(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
@@ -210,22 +209,22 @@ def sync_benefit_usage(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) ->
     store = open_store(spark, "sync_benefit_usage", tables_dir,
                        empty=["usage_monthly", "group_usage"])
     (usage,) = load(spark, tables_dir, "benefit_usage")
-    out = sync_benefit_job(store, usage, _dims(spark, tables_dir), as_of)
+    sync_benefit_job(store, usage, _dims(spark, tables_dir), as_of)
     start, _ = window_bounds(as_of)
-    return (store.read_folder("group_usage", out["group_usage"])
-            .where(F.col("use_date") >= F.lit(start.date())))
+    return store.read("group_usage").where(F.col("use_date") >= F.lit(start.date()))
 
 
 def replace_recent_job(store: SnapshotStore, table: str, fresh: DataFrame, column: str, start,
-                       job: str = "replace_recent") -> str:
+                       job: str = "replace_recent") -> list[str]:
     """Replace rows of ``table`` at or after ``start`` with ``fresh``, as one new version.
 
     Older rows and rows with a null ``column`` stay; periods at or after the
-    start vanish even when ``fresh`` has no rows for them.
+    start vanish even when ``fresh`` has no rows for them.  Returns the
+    folders of the new version.
     """
-    new = replace_range(store.read(table), fresh, column, start)
-    return store.replace({table: new}, job=job,
-                         observe={table: {"rows": F.count(F.lit(1))}})["folders"][table]
+    paths, tags, metrics = store.write_range_version(table, fresh, column, start)
+    store.publish({table: paths}, job, metrics, tags={table: tags})
+    return paths
 
 
 def backfill_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[DataFrame],

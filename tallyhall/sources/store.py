@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -215,6 +216,62 @@ class SnapshotStore:
                 tables[name]["streams"] = streams
         return self._commit(tables, job, metrics, state["seq"])
 
+    def write_range_version(self, name: str, fresh: DataFrame, column: str, start,
+                            job: str | None = None) -> tuple[list[str], dict, dict]:
+        """Write a new version of ``name`` whose rows at or after ``start`` are ``fresh``.
+
+        Rows before ``start`` or with a null ``column`` stay; every period at or
+        after ``start`` is replaced, including periods ``fresh`` lacks.  The
+        version is not published: returns (folders, tags, metrics) for
+        :meth:`publish`, so that several tables can switch together.
+
+        Each folder written here records the minimum and maximum of
+        ``column`` and whether it holds nulls (observed during the write).
+        A folder whose values all lie before ``start`` is kept as it is, and
+        one whose values all lie at or after it is dropped unread; only
+        folders across the boundary (or written elsewhere) are filtered and
+        rewritten.  A run thus costs the recent periods, not the history.
+        ``column`` must be a date, timestamp or text label whose text form
+        sorts like its values (such as 'yyyy-MM').
+        """
+        entry = self.latest()["tables"][name]
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        bound = str(start)
+        known = entry.get("ranges", {}).get(column, {})
+        keep, split, dropped = [], [], []
+        for path in entry["paths"]:
+            r = known.get(path)
+            if r is None:
+                split.append(path)
+            elif r["max"] is None and not r["nulls"]:
+                dropped.append(path)
+            elif r["max"] is None or r["max"] < bound:
+                keep.append(path)
+            elif r["min"] >= bound and not r["nulls"]:
+                dropped.append(path)
+            else:
+                split.append(path)
+        c = F.col(column)
+        span = {"min": F.min(c).cast("string"), "max": F.max(c).cast("string"),
+                "nulls": F.count_if(c.isNull()), "rows": F.count(F.lit(1))}
+        ranges = {p: known[p] for p in keep}
+        parts = [("fresh", fresh.select(*[f.name for f in schema.fields]))]
+        if split:
+            older = self.spark.read.schema(schema).parquet(*split)
+            parts.insert(0, ("older", older.where((c < F.lit(start)) | c.isNull())))
+        written, metrics = [], {"kept_folders": len(keep), "rewritten_folders": len(split),
+                                "dropped_folders": len(dropped)}
+        for label, df in parts:
+            folder, seen = self.write_version(name, df, observe=span)
+            ranges[folder] = {"min": seen["min"], "max": seen["max"],
+                              "nulls": bool(seen["nulls"])}
+            metrics[f"{label}_rows"] = seen["rows"]
+            written.append(folder)
+        paths = keep + written
+        others = {col: {p: v for p, v in m.items() if p in paths}
+                  for col, m in entry.get("ranges", {}).items() if col != column}
+        return paths, {"ranges": {**others, column: ranges}}, metrics
+
     def compact(self, name: str, files: int | None = None, job: str = "compact") -> str:
         """Rewrite the folders of ``name`` as one folder, as a new version.
 

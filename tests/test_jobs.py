@@ -68,14 +68,65 @@ def test_sync_publishes_both_tables_together(spark):
     usage, *dims = load(spark, tables, "benefit_usage", *benefits.DIMENSIONS)
     out = benefits.sync_benefit_job(store, usage, dims)
     last = store.latest()
-    assert last["tables"]["usage_monthly"]["paths"] == [out["usage_monthly"]]
-    assert last["tables"]["group_usage"]["paths"] == [out["group_usage"]]
-    assert last["metrics"]["usage_monthly.rows"] == store.read("usage_monthly").count()
-    # A second run with the same date gives the same tables.
-    benefits.sync_benefit_job(store, usage, dims)
+    assert last["tables"]["usage_monthly"]["paths"] == out["usage_monthly"]
+    assert last["tables"]["group_usage"]["paths"] == out["group_usage"]
+    assert last["metrics"]["usage_monthly.fresh_rows"] == store.read("usage_monthly").count()
+    first = {tuple(r) for r in store.read("group_usage").collect()}
+    # A second run with the same date gives the same tables, and drops the
+    # first run's folders unread, since they hold only replaced months.
+    again_out = benefits.sync_benefit_job(store, usage, dims)
     again = {tuple(r) for r in store.read("group_usage").collect()}
-    first = {tuple(r) for r in store.read_folder("group_usage", out["group_usage"]).collect()}
     assert again == first
+    assert store.latest()["metrics"]["usage_monthly.dropped_folders"] == 1
+    assert not set(out["usage_monthly"]) & set(again_out["usage_monthly"])
+
+
+def test_range_version_keeps_older_folders_unread(spark, tmp_path):
+    from decimal import Decimal
+
+    from tallyhall.sources.schemas import schema_of
+
+    schema = schema_of("usage_monthly")
+
+    def rows(*items):
+        return spark.createDataFrame([(e, m, "c1", Decimal(a)) for e, m, a in items], schema)
+
+    seed = str(tmp_path / "seed")
+    rows(("e1", "2024-07", 1), ("e1", "2024-09", 2), ("e2", None, 3)).write.parquet(seed)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.adopt({"usage_monthly": (seed, schema)})
+
+    def run(fresh, start):
+        paths, tags, metrics = store.write_range_version("usage_monthly", fresh, "use_month",
+                                                         start)
+        store.publish({"usage_monthly": paths}, "run", metrics,
+                      tags={"usage_monthly": tags})
+        return paths, metrics
+
+    def table():
+        return sorted((r.employee_id, r.use_month or "", int(r.amount))
+                      for r in store.read("usage_monthly").collect())
+
+    # The seed folder carries no range, so it is split once.
+    p1, m1 = run(rows(("e1", "2024-09", 20), ("e3", "2024-10", 5)), "2024-09")
+    assert m1["rewritten_folders"] == 1 and m1["older_rows"] == 2
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
+                       ("e3", "2024-10", 5)]
+    # Next month: the older folder (2024-07 and a null) is kept as it is;
+    # the last fresh folder straddles the new start and is split.
+    p2, m2 = run(rows(("e3", "2024-11", 7)), "2024-10")
+    assert m2["kept_folders"] == 1 and m2["rewritten_folders"] == 1
+    assert p2[0] == p1[0]
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
+                       ("e3", "2024-11", 7)]
+    # Same start again: the last fresh folder lies wholly in the range and is dropped.
+    p3, m3 = run(rows(("e4", "2024-10", 9)), "2024-10")
+    assert m3["dropped_folders"] == 1 and m3["rewritten_folders"] == 0
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
+                       ("e4", "2024-10", 9)]
+    # An empty fresh set still removes every period from the start on.
+    run(rows(), "2024-09")
+    assert table() == [("e1", "2024-07", 1), ("e2", "", 3)]
 
 
 def test_store_append_replace_and_conflict(spark, tmp_path):
