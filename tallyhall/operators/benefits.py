@@ -148,6 +148,26 @@ def double_counted(entitled: DataFrame) -> DataFrame:
             .select("employee_id", "use_month", "channel", "group_id", "paths"))
 
 
+def channel_reach(channel_map: DataFrame, brand_group: DataFrame) -> DataFrame:
+    """Per crosswalk channel: the brand groups its brands belong to (maybe none)."""
+    return (channel_brands(channel_map)
+            .join(brand_members(brand_group).select("brand_id", "brand_group_id"), "brand_id",
+                  "left")
+            .groupBy("channel").agg(F.collect_set("brand_group_id").alias("channel_groups")))
+
+
+def employee_reach(employee: DataFrame, discount_group: DataFrame) -> DataFrame:
+    """Per employee: whether any discount group lists one of its entities, and the
+    brand groups those discount groups cover."""
+    groups = group_entities(discount_group).join(group_brand_groups(discount_group),
+                                                 "group_id", "left")
+    return (employee.select("employee_id", "entity_id")
+            .join(groups.select("entity_id", "group_id", "brand_group_id"), "entity_id", "left")
+            .groupBy("employee_id")
+            .agg(F.max(F.col("group_id").isNotNull()).alias("has_group"),
+                 F.collect_set("brand_group_id").alias("employee_groups")))
+
+
 def unmapped_usage(staging: DataFrame, channel_map: DataFrame, brand_group: DataFrame,
                    employee: DataFrame, discount_group: DataFrame) -> DataFrame:
     """Staging rows with no entitlement path and the first link that is missing.
@@ -156,29 +176,23 @@ def unmapped_usage(staging: DataFrame, channel_map: DataFrame, brand_group: Data
     brand group holds a mapped brand), 'employee' (no employee row), 'entity'
     (no discount group lists the employee's entity), 'group' (those groups
     cover none of the reached brand groups).
+
+    A path exists exactly when the brand groups reached from the channel and
+    those covered by the employee's discount groups overlap, which depends on
+    (employee, channel) alone.  Each staging row is therefore joined once to
+    a per-channel and a per-employee table built from the dimensions; usage
+    is aggregated once and never joined back to itself.
     """
-    crosswalk = channel_brands(channel_map)
-    mapped = crosswalk.select("channel").distinct().withColumn("__c", F.lit(True))
-    branded = (crosswalk.join(brand_members(brand_group), "brand_id")
-               .select("channel").distinct().withColumn("__b", F.lit(True)))
-    staffed = employee.select("employee_id").distinct().withColumn("__e", F.lit(True))
-    entitled_staff = (employee.select("employee_id", "entity_id")
-                      .join(group_entities(discount_group), "entity_id")
-                      .select("employee_id").distinct().withColumn("__g", F.lit(True)))
-    with_path = (entitled_usage(staging, channel_map, brand_group, employee, discount_group)
-                 .select(*STAGING_KEY).distinct().withColumn("__p", F.lit(True)))
-    flagged = (staging
-               .join(mapped, "channel", "left")
-               .join(branded, "channel", "left")
-               .join(staffed, "employee_id", "left")
-               .join(entitled_staff, "employee_id", "left")
-               .join(with_path, STAGING_KEY, "left"))
-    reason = (F.when(F.col("__c").isNull(), F.lit("channel"))
-              .when(F.col("__b").isNull(), F.lit("brand"))
-              .when(F.col("__e").isNull(), F.lit("employee"))
-              .when(F.col("__g").isNull(), F.lit("entity"))
+    channels = channel_reach(channel_map, brand_group)
+    staff = employee_reach(employee, discount_group)
+    flagged = staging.join(channels, "channel", "left").join(staff, "employee_id", "left")
+    has_path = F.coalesce(F.arrays_overlap("channel_groups", "employee_groups"), F.lit(False))
+    reason = (F.when(F.col("channel_groups").isNull(), F.lit("channel"))
+              .when(F.size("channel_groups") == 0, F.lit("brand"))
+              .when(F.col("has_group").isNull(), F.lit("employee"))
+              .when(~F.col("has_group"), F.lit("entity"))
               .otherwise(F.lit("group")))
-    return (flagged.where(F.col("__p").isNull())
+    return (flagged.where(~has_path)
             .select(*STAGING_KEY, "amount", reason.alias("reason")))
 
 
