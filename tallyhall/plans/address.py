@@ -122,8 +122,9 @@ def approx_distinct_lookup_keys(spark: SparkSession, tables_dir: str,
                                 lg_k: int = 14) -> DataFrame:
     """Estimated distinct search keys of the address book, deliveries and both.
 
-    One HyperLogLog sketch per source is built in a single pass (partial
-    sketches merge map-side); the 'all' row unions the two sketches, so it
+    One HyperLogLog sketch per source is built in a single pass over each
+    table (partial sketches merge map-side, and only sketches of a few KB
+    reach the final task); the 'all' row unions the two sketches, so it
     estimates the union of keys, not the sum of two estimates.  ``lg_k`` 14
     gives a relative standard error under 1%.
     """
@@ -134,11 +135,15 @@ def approx_distinct_lookup_keys(spark: SparkSession, tables_dir: str,
     texts = home.select(F.explode(F.array("address", "street_address")).alias("t"))
     delivery_keys = (texts.where(is_eligible("t"))
                      .select(F.lit("delivery").alias("source"), address_key("t").alias("k")))
-    sketches = (book_keys.unionByName(delivery_keys).groupBy("source")
-                .agg(F.hll_sketch_agg("k", lg_k).alias("sketch")))
-    overall = sketches.agg(F.hll_union_agg("sketch").alias("sketch")) \
-        .select(F.lit("all").alias("source"), "sketch")
-    return sketches.unionByName(overall).select(
+    keys = book_keys.unionByName(delivery_keys)
+    sketches = keys.agg(*[
+        F.hll_sketch_agg(F.when(F.col("source") == s, F.col("k")), lg_k).alias(s)
+        for s in ("book", "delivery")])
+    rows = F.array(*[F.struct(F.lit(s).alias("source"), F.col(s).alias("sketch"))
+                     for s in ("book", "delivery")],
+                   F.struct(F.lit("all").alias("source"),
+                            F.hll_union("book", "delivery").alias("sketch")))
+    return sketches.select(F.inline(rows)).select(
         "source", F.hll_sketch_estimate("sketch").alias("distinct_keys"))
 
 

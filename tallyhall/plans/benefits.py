@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.dates import window_bounds
+from tallyhall.functions.dates import month_label, window_bounds
 from tallyhall.operators import benefits as ops
 from tallyhall.plans import load, open_store
 from tallyhall.sources.store import SnapshotStore
@@ -155,24 +155,34 @@ def usage_missed_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benefit_sync_audit(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) -> DataFrame:
-    """Row counts a sync run reads and writes."""
+    """Row counts a sync run reads and writes.
+
+    Usage from the window start on, boundary rows included, is summed once
+    per staging key together with its row counts, so the read counts and the
+    staging count come from one pass; the group rows are derived from the
+    staging keys that have a row after the start.
+    """
     (usage,) = load(spark, tables_dir, "benefit_usage")
     start, _ = window_bounds(as_of)
     bound = ops.ts_literal(start)
-    read = usage.agg(F.count_if(F.col("used_at") > bound).alias("usage_rows"),
-                     F.count_if(F.col("used_at") == bound).alias("boundary_rows"))
-    staging = staging_rows(usage, as_of)
-    groups = group_rows(staging, _dims(spark, tables_dir), as_of)
-
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"),
-                                                               "value")
-
-    read_rows = read.select(F.inline(F.array(
-        F.struct(F.lit("usage_rows").alias("metric"), F.col("usage_rows").alias("value")),
-        F.struct(F.lit("boundary_rows").alias("metric"), F.col("boundary_rows").alias("value")))))
-    return (read_rows.unionByName(counted("staging_rows", staging))
-            .unionByName(counted("group_rows", groups)))
+    used = F.col("used_at")
+    after = used > bound
+    per_key = (usage.where(used >= bound)
+               .groupBy("employee_id", month_label("used_at").alias("use_month"), "channel")
+               .agg(F.count_if(after).alias("after"), F.count_if(used == bound).alias("boundary"),
+                    ops.sum_amount(F.when(after, ops.usage_amount())).alias("amount")))
+    staging = per_key.where(F.col("after") > 0).select(*ops.STAGING_KEY, "amount")
+    groups = group_rows(staging, _dims(spark, tables_dir))
+    counts = per_key.agg(F.sum("after").alias("usage_rows"),
+                         F.sum("boundary").alias("boundary_rows"),
+                         F.count_if(F.col("after") > 0).alias("staging_rows"))
+    metrics = ("usage_rows", "boundary_rows", "staging_rows")
+    read_rows = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint")
+                 .alias("value")) for m in metrics])))
+    group_count = groups.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("group_rows").alias("metric"), "value")
+    return read_rows.unionByName(group_count)
 
 
 # =============================================================== jobs
