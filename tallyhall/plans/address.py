@@ -508,12 +508,17 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
         taken = obs.get.get("last_id")
         if taken is not None:
             last_id = taken if last_id is None else max(last_id, taken)
-    schema = store.schema("address_resolved")
-    appended = None
-    for page, folder in written:
-        part = spark.read.schema(schema).parquet(folder).select(
-            "address_id", F.lit(page).alias("page"))
-        appended = part if appended is None else appended.unionByName(part)
+    # One read of every page's folder; the page comes from the folder a row's
+    # file lies in, through a table with one row per page.
+    folder_pages = spark.createDataFrame(
+        [(folder.rstrip("/").rsplit("/", 1)[-1], page) for page, folder in written],
+        "folder string, page int")
+    appended = (spark.read.schema(store.schema("address_resolved"))
+                .parquet(*[folder for _, folder in written])
+                .select("address_id",
+                        F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
+                        .alias("folder"))
+                .join(folder_pages, "folder"))
     return (appended.join(ordered, "address_id")
             .select(*BOOK_RESULT, "status", F.col("page").cast("int").alias("page")))
 

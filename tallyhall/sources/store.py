@@ -44,6 +44,7 @@ class SnapshotStore:
         commits = self._Path(f"{self.root}/_commits")
         self._fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._commits = commits
+        self._seq_hint: int | None = None
 
     # ------------------------------------------------------------------ commits
     def _list_seqs(self) -> list[int]:
@@ -65,12 +66,32 @@ class SnapshotStore:
             stream.close()
         return json.loads(text)
 
+    def _exists(self, seq: int) -> bool:
+        return bool(self._fs.exists(self._Path(f"{self.root}/_commits/{seq:08d}.json")))
+
+    def _latest_seq(self) -> int:
+        """Number of the latest commit (0 if none).
+
+        Commit numbers are contiguous, so after one listing the store only
+        probes the numbers after the last one it saw: a long-running stream
+        with many commits does not list them all on every micro-batch.
+        """
+        if self._seq_hint is None:
+            seqs = self._list_seqs()
+            seq = seqs[-1] if seqs else 0
+        else:
+            seq = self._seq_hint
+        while self._exists(seq + 1):
+            seq += 1
+        self._seq_hint = seq
+        return seq
+
     def latest(self) -> dict:
         """The latest commit record (empty state when nothing is committed)."""
-        seqs = self._list_seqs()
-        if not seqs:
+        seq = self._latest_seq()
+        if seq == 0:
             return {"seq": 0, "tables": {}, "job": None, "metrics": {}}
-        return self._read_commit(seqs[-1])
+        return self._read_commit(seq)
 
     def history(self) -> list[dict]:
         """All commit records, oldest first: the job and metrics of every run."""
@@ -92,6 +113,7 @@ class SnapshotStore:
         if not self._fs.rename(tmp, final):
             self._fs.delete(tmp, False)
             raise CommitConflict(f"version {seq} of {self.root} was committed by another writer")
+        self._seq_hint = seq
         return seq
 
     # ------------------------------------------------------------------ tables
