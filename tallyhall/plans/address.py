@@ -484,7 +484,10 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
     book, resp = load(spark, tables_dir, "address_book", "lookup_response")
     pending, total = _staged_backlog(
         store, "paged", ops.pending_book_rows(book, store.read("address_resolved")))
-    classified = ops.resolve_with_responses(pending, resp)
+    # Classified once and written; the range sort then samples the written
+    # rows instead of running the classification a second time.
+    classified = _checkpointed(store, "page_classified",
+                               ops.resolve_with_responses(pending, resp))
     ordered = _checkpointed(store, "page_outcomes",
                             classified.repartitionByRange("address_id")
                             .sortWithinPartitions("address_id"))
