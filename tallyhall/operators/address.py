@@ -7,8 +7,8 @@ The batch resolves a backlog of raw addresses in one set-based plan:
 
 instead of one search request and one insert per row.  The registry side is
 reduced to one entry per key before the join, so the join can never fan a row
-out; addresses sharing a popular key are a skewed join key, which AQE's skew
-handling splits across tasks.
+out.  Addresses sharing a very popular key would all land in one join task;
+such hot keys are found first and joined map-side (see :func:`match_gazetteer`).
 """
 
 from __future__ import annotations
@@ -159,17 +159,40 @@ def ambiguous_keys(gazetteer: DataFrame) -> DataFrame:
             .where(F.col("n_entries") >= 2))
 
 
-def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key") -> DataFrame:
+# Rows sharing one search key that make the key "hot".  Hot keys are joined
+# map-side: at most (rows / HOT_KEY_ROWS) keys can be hot, which bounds what
+# is broadcast (100 billion rows give at most 100,000 hot keys).
+HOT_KEY_ROWS = 1_000_000
+
+
+def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key",
+                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left join rows to the first registry entry of their key.
 
     Every input row gives exactly one output row; misses carry null
     road_address, building_code and zip_code and ``matched`` false.
+
+    A key shared by very many rows (an apartment complex, a default text)
+    would put all of them into one join task.  Keys with at least
+    ``hot_rows`` rows are found with a partially aggregated count; their
+    rows are joined map-side to a broadcast of their few registry entries,
+    and only the remaining rows take the shuffle join.
     """
     entries = first.select(F.col("entry_key").alias("__entry_key"), *RESULT_FIELDS,
                            F.lit(True).alias("__hit"))
-    joined = rows.join(entries, rows[key] == entries["__entry_key"], "left")
-    return (joined.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False)))
-            .drop("__entry_key", "__hit"))
+    hot = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") >= hot_rows).select(F.col(key).alias("__hot")))
+    hot_entries = F.broadcast(entries.join(hot, entries["__entry_key"] == hot["__hot"],
+                                           "left_semi"))
+
+    def joined(part: DataFrame, side: DataFrame) -> DataFrame:
+        out = part.join(side, part[key] == side["__entry_key"], "left")
+        return (out.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False)))
+                .drop("__entry_key", "__hit"))
+
+    hot_part = rows.join(hot, rows[key] == hot["__hot"], "left_semi")
+    cold_part = rows.join(hot, rows[key] == hot["__hot"], "left_anti")
+    return joined(cold_part, entries).unionByName(joined(hot_part, hot_entries))
 
 
 def resolve_rows(rows: DataFrame, gazetteer: DataFrame | None,

@@ -37,3 +37,41 @@ def test_window_bound_is_pushed_to_scan(spark):
 def test_ledger_does_not_shuffle_order_lines(spark):
     df = ledger.net_of_claims(spark, data_dir("sf0.001"))
     assert "Exchange" not in plan_text(df)
+
+
+def test_hot_address_key_is_joined_map_side_and_exact(spark):
+    """A third of the rows share one key: those rows meet a broadcast, rows stay whole."""
+    from pyspark.sql import functions as F
+
+    from tallyhall.functions.address import address_key
+    from tallyhall.operators import address as ops
+
+    hot = "서울특별시 세종대로 110"
+    n = 30_000
+    rows = spark.range(n).select(
+        F.col("id").alias("address_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(hot))
+        .otherwise(F.concat(F.lit("서울특별시 테스트로 "), F.col("id").cast("string")))
+        .alias("address"))
+    registry = spark.range(0, n, 7).select(
+        F.lit("서울특별시").alias("province"), F.lit("테스트로").alias("road"),
+        F.col("id").cast("string").alias("main_no"), F.lit("0").alias("sub_no"),
+        F.lit(1).alias("candidate_rank"), F.format_string("B%08d", "id").alias("building_code"),
+        F.lit("road").alias("road_address"), F.lit("00000").alias("zip_code"),
+        F.lit("d").alias("district"))
+    registry = registry.unionByName(spark.createDataFrame(
+        [("서울특별시", "세종대로", "110", "0", 1, "HOT", "road", "04524", "d")], registry.schema))
+    keyed = rows.withColumn("key", address_key("address"))
+    first = ops.first_candidates(registry)
+    hot_rows = len(range(0, n, 3))
+    matched = hot_rows + sum(1 for i in range(n) if i % 3 and i % 7 == 0)
+    for threshold in (1_000, ops.HOT_KEY_ROWS):
+        out = ops.match_gazetteer(keyed, first, hot_rows=threshold)
+        got = out.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("address_id").alias("ids"),
+                      F.count_if("matched").alias("matched"),
+                      F.count_if(F.col("building_code") == "HOT").alias("hot")).first()
+        assert (got.n, got.ids, got.matched, got.hot) == (n, n, matched, hot_rows)
+    plan = ops.match_gazetteer(keyed, first, hot_rows=1_000)
+    plan.write.format("noop").mode("overwrite").save()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text and "LeftOuter" in text
