@@ -165,34 +165,40 @@ def ambiguous_keys(gazetteer: DataFrame) -> DataFrame:
 HOT_KEY_ROWS = 1_000_000
 
 
+def left_join_hot_split(rows: DataFrame, key: str, side: DataFrame, side_key: str,
+                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``rows`` left-joined on ``rows[key] == side[side_key]``, hot keys map-side.
+
+    ``side`` must hold at most one row per key, as the registry entries and
+    the chosen answers do.  A key shared by very many rows (an apartment
+    complex, a default text) would put all of them into one join task, and
+    AQE cannot split it when ``side`` is an aggregate on the join key.  Keys
+    with at least ``hot_rows`` rows are therefore found with a partially
+    aggregated count; their rows are joined map-side to a broadcast of their
+    few ``side`` rows, and only the remaining rows take the shuffle join.
+    """
+    hot = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") >= hot_rows).select(F.col(key).alias("__hot")))
+    hot_side = F.broadcast(side.join(hot, side[side_key] == hot["__hot"], "left_semi"))
+    hot_part = rows.join(hot, rows[key] == hot["__hot"], "left_semi")
+    cold_part = rows.join(hot, rows[key] == hot["__hot"], "left_anti")
+    return (cold_part.join(side, cold_part[key] == side[side_key], "left")
+            .unionByName(hot_part.join(hot_side, hot_part[key] == hot_side[side_key], "left")))
+
+
 def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key",
                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left join rows to the first registry entry of their key.
 
     Every input row gives exactly one output row; misses carry null
-    road_address, building_code and zip_code and ``matched`` false.
-
-    A key shared by very many rows (an apartment complex, a default text)
-    would put all of them into one join task.  Keys with at least
-    ``hot_rows`` rows are found with a partially aggregated count; their
-    rows are joined map-side to a broadcast of their few registry entries,
-    and only the remaining rows take the shuffle join.
+    road_address, building_code and zip_code and ``matched`` false.  Hot
+    keys are joined map-side (see :func:`left_join_hot_split`).
     """
     entries = first.select(F.col("entry_key").alias("__entry_key"), *RESULT_FIELDS,
                            F.lit(True).alias("__hit"))
-    hot = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                      .where(F.col("__n") >= hot_rows).select(F.col(key).alias("__hot")))
-    hot_entries = F.broadcast(entries.join(hot, entries["__entry_key"] == hot["__hot"],
-                                           "left_semi"))
-
-    def joined(part: DataFrame, side: DataFrame) -> DataFrame:
-        out = part.join(side, part[key] == side["__entry_key"], "left")
-        return (out.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False)))
-                .drop("__entry_key", "__hit"))
-
-    hot_part = rows.join(hot, rows[key] == hot["__hot"], "left_semi")
-    cold_part = rows.join(hot, rows[key] == hot["__hot"], "left_anti")
-    return joined(cold_part, entries).unionByName(joined(hot_part, hot_entries))
+    joined = left_join_hot_split(rows, key, entries, "__entry_key", hot_rows)
+    return (joined.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False)))
+            .drop("__entry_key", "__hit"))
 
 
 def resolve_rows(rows: DataFrame, gazetteer: DataFrame | None,
@@ -256,7 +262,7 @@ def resolve_with_responses(rows: DataFrame, responses: DataFrame,
     answers = chosen.select(F.col("keyword").alias("__kw"),
                             parse_body("body").alias("__parsed"))
     keyed = rows.withColumn("key", address_key("address", names))
-    joined = keyed.join(answers, keyed["key"] == answers["__kw"], "left")
+    joined = left_join_hot_split(keyed, "key", answers, "__kw")
     outcome = resolve_status(F.col("__parsed"), F.col("key"))
     return (joined.withColumn("__o", outcome)
             .select(*keyed.columns, "__o.road_address", "__o.building_code", "__o.zip_code",

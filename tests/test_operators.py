@@ -218,3 +218,21 @@ def test_parameterized_query_binds_values(spark):
 def test_filter_street_addresses(spark):
     df = spark.createDataFrame([("서울 중구 세종대로 110",), ("세종대로110",), (None,)], "address string")
     assert addr.filter_street_addresses(df).count() == 1
+
+
+def test_hot_split_join_equals_plain_left_join(spark):
+    from tallyhall.operators.address import left_join_hot_split
+
+    # Key 'a' is hot (6 rows), 'b' is cold, 'z' has no side row, one key is null.
+    rows = spark.createDataFrame(
+        [(i, "a") for i in range(6)] + [(10, "b"), (11, "b"), (12, "z"), (13, None)],
+        "id int, k string")
+    side = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "sk string, v int")
+    for threshold in (3, 100):
+        got = sorted(tuple(r) for r in
+                     left_join_hot_split(rows, "k", side, "sk", threshold).select(
+                         "id", "k", "v").collect())
+        want = sorted(tuple(r) for r in rows.join(side, rows["k"] == side["sk"], "left")
+                      .select("id", "k", "v").collect())
+        assert got == want
+        assert len(got) == rows.count()
