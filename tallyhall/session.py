@@ -7,6 +7,7 @@ ABFS ...).  The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,9 +52,17 @@ def build_session(app_name: str = "tallyhall", master: str | None = None,
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A session running in local mode (one machine, nothing to share) without
+    the setting gets a fresh folder under the system temporary folder, set
+    as its checkpoint folder.  Any other session must name shared storage.
+    """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
