@@ -147,6 +147,26 @@ def test_store_append_replace_and_conflict(spark, tmp_path):
     assert store.read("t").count() == 1
 
 
+def test_two_store_objects_see_each_others_commits(spark, tmp_path):
+    root = str(tmp_path / "shared")
+    first, second = SnapshotStore(spark, root), SnapshotStore(spark, root)
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    first.append("t", df)
+    assert second.read("t").count() == 1
+    second.append("t", df)
+    second.append("t", df)
+    # The first object had seen commit 1 only; it must find 2 and 3.
+    assert first.latest()["seq"] == 3 and first.read("t").count() == 3
+    stale = SnapshotStore(spark, root)
+    stale._seq_hint = 1
+    try:
+        stale._commit(first.latest()["tables"], "late writer", {}, 1)
+        raise AssertionError("conflicting commit was accepted")
+    except CommitConflict:
+        pass
+    assert [c["seq"] for c in SnapshotStore(spark, root).history()] == [1, 2, 3]
+
+
 def test_failed_write_leaves_version(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     store.append("t", spark.createDataFrame([(1,)], "id int"))
