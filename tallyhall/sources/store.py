@@ -238,8 +238,8 @@ class SnapshotStore:
                 tables[name]["streams"] = streams
         return self._commit(tables, job, metrics, state["seq"])
 
-    def write_range_version(self, name: str, fresh: DataFrame, column: str, start,
-                            job: str | None = None) -> tuple[list[str], dict, dict]:
+    def write_range_version(self, name: str, fresh: DataFrame, column: str,
+                            start) -> tuple[list[str], dict, dict]:
         """Write a new version of ``name`` whose rows at or after ``start`` are ``fresh``.
 
         Rows before ``start`` or with a null ``column`` stay; every period at or
