@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.address import address_key, expand_province, first_token, is_eligible
 from tallyhall.functions.lookup import parse_body
 from tallyhall.operators import address as ops
-from tallyhall.operators.tables import count_rows, purge_unresolved, take_batch
+from tallyhall.operators.tables import count_rows, take_batch
 from tallyhall.plans import load, open_store
 from tallyhall.sources.store import SnapshotStore
 
@@ -246,7 +246,7 @@ def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame
     folder, metrics = store.append(
         "address_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
-        metrics={"pending": backlog})
+        metrics={"pending": backlog}, track_nulls=["road_address"])
     log.info("%s: %s", job, metrics)
     return folder, metrics
 
@@ -268,7 +268,7 @@ def resolve_delivery_job(store: SnapshotStore, delivery: DataFrame, gazetteer: D
     return store.append(
         "delivery_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
-        metrics={"pending": backlog})
+        metrics={"pending": backlog}, track_nulls=["road_address"])
 
 
 def resolve_address_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,27 +364,27 @@ def rebuild_address_resolution(spark: SparkSession, tables_dir: str, run_at=None
 
 
 # =============================================================== purge and retry
+# Purges publish the results without misses.  Folders appended by the jobs
+# above carry their miss count, so folders without misses are kept unread and
+# only the others are filtered and rewritten.
 def purge_unresolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the address results without earlier misses."""
     store = open_store(spark, "purge_unresolved_addresses", tables_dir, ["address_resolved"])
-    store.replace({"address_resolved": purge_unresolved(store.read("address_resolved"))},
-                  job="purge_unresolved_addresses")
+    store.drop_nulls("address_resolved", "road_address", job="purge_unresolved_addresses")
     return store.read("address_resolved")
 
 
 def purge_unresolved_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the delivery results without earlier misses."""
     store = open_store(spark, "purge_unresolved_deliveries", tables_dir, ["delivery_resolved"])
-    store.replace({"delivery_resolved": purge_unresolved(store.read("delivery_resolved"))},
-                  job="purge_unresolved_deliveries")
+    store.drop_nulls("delivery_resolved", "road_address", job="purge_unresolved_deliveries")
     return store.read("delivery_resolved")
 
 
 def retry_unresolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop earlier misses, resolve those rows again, return the whole results table."""
     store = open_store(spark, "retry_unresolved_addresses", tables_dir, ["address_resolved"])
-    store.replace({"address_resolved": purge_unresolved(store.read("address_resolved"))},
-                  job="retry:purge")
+    store.drop_nulls("address_resolved", "road_address", job="retry:purge")
     book, gaz = load(spark, tables_dir, "address_book", "gazetteer")
     resolve_book_job(store, book, gaz, job="retry:resolve")
     return store.read("address_resolved").select(*BOOK_RESULT)
@@ -403,7 +403,7 @@ def classify_book_job(store: SnapshotStore, book: DataFrame, responses: DataFram
     staged, counts = _checkpointed(store, "book_outcomes", classified, count_status=True)
     folder, metrics = store.append(
         "address_resolved", _stamped(staged.where(F.col("status") != "error"), run_at), job=job,
-        metrics=counts)
+        metrics=counts, track_nulls=["road_address"])
     log.info("%s: %s", job, metrics)
     return staged
 

@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Prefix of the observed null counts that ``append`` keeps as folder tags.
+_NULLS = "__nulls:"
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same version number first."""
 
@@ -165,23 +169,33 @@ class SnapshotStore:
     def append(self, name: str, df: DataFrame, job: str | None = None,
                observe: Mapping[str, Column] | None = None,
                metrics: Mapping | None = None,
-               progress: tuple[str, int] | None = None) -> tuple[str, dict]:
+               progress: tuple[str, int] | None = None,
+               track_nulls: Sequence[str] = ()) -> tuple[str, dict]:
         """Add the rows of ``df`` to ``name``; earlier folders stay as they are.
 
         ``observe`` names aggregate columns computed while the rows are written
         (no second pass); their values are stored with the commit and returned.
         ``progress`` = (stream name, batch id) is recorded in the same commit,
         so a stream can tell a replayed micro-batch from a new one.
+        ``track_nulls`` records the new folder's null count of those columns,
+        which lets :meth:`drop_nulls` leave folders without nulls unread.
         """
         state = self.latest()
         entry = state["tables"].get(name)
         schema = StructType.fromJson(json.loads(entry["schema"])) if entry else df.schema
-        observed, df = _observed(df, observe)
+        counted = {f"{_NULLS}{c}": F.count_if(F.col(c).isNull()) for c in track_nulls}
+        observed, df = _observed(df, {**(observe or {}), **counted})
         folder = self._write(name, df, schema)
-        values = {**(metrics or {}), **_values(observed)}
+        seen = _values(observed)
+        values = {**(metrics or {}), **{k: v for k, v in seen.items() if k not in counted}}
         tables = dict(state["tables"])
         paths = list(entry["paths"]) if entry else []
         tables[name] = {**(entry or {}), "paths": paths + [folder], "schema": schema.json()}
+        if track_nulls:
+            nulls = {c: dict(m) for c, m in tables[name].get("nulls", {}).items()}
+            for c in track_nulls:
+                nulls.setdefault(c, {})[folder] = seen[f"{_NULLS}{c}"]
+            tables[name]["nulls"] = nulls
         if progress is not None:
             streams = dict(tables[name].get("streams", {}))
             streams[progress[0]] = progress[1]
@@ -294,6 +308,31 @@ class SnapshotStore:
                   for col, m in entry.get("ranges", {}).items() if col != column}
         return paths, {"ranges": {**others, column: ranges}}, metrics
 
+    def drop_nulls(self, name: str, column: str, job: str | None = None) -> int:
+        """Publish ``name`` without its rows whose ``column`` is null.
+
+        Folders whose null count of ``column`` was recorded as 0 (see
+        ``track_nulls`` of :meth:`append`) are kept unread; the others are
+        filtered into one new folder.  Returns the number of folders kept.
+        """
+        entry = self.latest()["tables"][name]
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        known = entry.get("nulls", {}).get(column, {})
+        clean = [p for p in entry["paths"] if known.get(p) == 0]
+        dirty = [p for p in entry["paths"] if known.get(p) != 0]
+        folders = list(clean)
+        if dirty:
+            rest = self.spark.read.schema(schema).parquet(*dirty)
+            folder, _ = self.write_version(name, rest.where(F.col(column).isNotNull()))
+            folders.append(folder)
+        nulls = {c: {p: n for p, n in m.items() if p in clean}
+                 for c, m in entry.get("nulls", {}).items()}
+        nulls.setdefault(column, {}).update({p: 0 for p in folders})
+        self.publish({name: folders}, job, {"kept_folders": len(clean),
+                                            "rewritten_folders": len(dirty)},
+                     tags={name: {"nulls": nulls}})
+        return len(clean)
+
     def compact(self, name: str, files: int | None = None, job: str = "compact") -> str:
         """Rewrite the folders of ``name`` as one folder, as a new version.
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhall.functions.address import address_key
 from tallyhall.operators import address as addr
@@ -167,6 +168,27 @@ def test_two_store_objects_see_each_others_commits(spark, tmp_path):
     assert [c["seq"] for c in SnapshotStore(spark, root).history()] == [1, 2, 3]
 
 
+def test_drop_nulls_keeps_folders_without_nulls_unread(spark, tmp_path):
+    schema = "id int, road_address string"
+    seed = str(tmp_path / "seed")
+    spark.createDataFrame([(1, None), (2, "r2")], schema).write.parquet(seed)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.adopt({"t": (seed, StructType.fromDDL(schema))})
+    clean, _ = store.append("t", spark.createDataFrame([(3, "r3")], schema),
+                            track_nulls=["road_address"])
+    dirty, _ = store.append("t", spark.createDataFrame([(4, None), (5, "r5")], schema),
+                            track_nulls=["road_address"])
+    assert store.latest()["tables"]["t"]["nulls"]["road_address"] == {clean: 0, dirty: 1}
+    # The seed (no count) and the folder with a null are rewritten; the clean one is kept.
+    assert store.drop_nulls("t", "road_address") == 1
+    paths = store.folders("t")
+    assert paths[0] == clean and len(paths) == 2
+    assert sorted(r.id for r in store.read("t").collect()) == [2, 3, 5]
+    # A second purge has nothing left to read.
+    assert store.drop_nulls("t", "road_address") == 2
+    assert store.folders("t") == paths
+
+
 def test_failed_write_leaves_version(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     store.append("t", spark.createDataFrame([(1,)], "id int"))
