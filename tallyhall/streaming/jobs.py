@@ -73,7 +73,8 @@ def resolve_address_stream(store: SnapshotStore, book_stream: DataFrame, gazette
         done = done_keys_among(batch, store.read("address_resolved"), addr.BOOK_KEY)
         pending = addr.pending_book_rows(batch, done)
         store.append("address_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
-                     job=f"{name}:{batch_id}", progress=(name, batch_id))
+                     job=f"{name}:{batch_id}", progress=(name, batch_id),
+                     track_nulls=["road_address"])
 
     return _start(book_stream, handle, checkpoint, name, available_now)
 
@@ -94,7 +95,8 @@ def resolve_delivery_stream(store: SnapshotStore, delivery_stream: DataFrame,
         done = done_keys_among(batch, store.read("delivery_resolved"), addr.DELIVERY_KEY)
         pending = addr.pending_delivery_fallback(batch, done)
         store.append("delivery_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
-                     job=f"{name}:{batch_id}", progress=(name, batch_id))
+                     job=f"{name}:{batch_id}", progress=(name, batch_id),
+                     track_nulls=["road_address"])
 
     return _start(delivery_stream, handle, checkpoint, name, available_now)
 
