@@ -112,9 +112,11 @@ def _window_split(store: SnapshotStore, table: str, label: str) -> tuple[list[st
     """
     entry = store.entry(table)
     tag = entry.get("window") or {}
-    if tag.get("label") == label and tag.get("path") in entry["paths"]:
-        older = [p for p in entry["paths"] if p != tag["path"]]
-        return older, store.read_folder(table, tag["path"])
+    # The split holds only while the table is exactly what the stream left:
+    # any other write (an append, a compaction) forces a new split.
+    if (tag.get("label") == label
+            and entry["paths"] == list(tag.get("older", [])) + [tag.get("path")]):
+        return list(tag["older"]), store.read_folder(table, tag["path"])
     current = store.read(table)
     in_window = F.col("use_month") >= F.lit(label)
     older, _ = store.write_version(table, current.where(~F.coalesce(in_window, F.lit(False))))
@@ -157,7 +159,8 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
         folder, _ = store.write_version(table, merged)
         store.publish({table: older + [folder]}, job=f"{name}:{batch_id}",
                       progress=(name, batch_id),
-                      tags={table: {"window": {"label": label, "path": folder}}})
+                      tags={table: {"window": {"label": label, "path": folder,
+                                               "older": older}}})
 
     stream = sums.writeStream.outputMode("update")
     writer = (stream.foreachBatch(handle).queryName(name)

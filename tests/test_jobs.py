@@ -309,3 +309,31 @@ def test_usage_stream_rewrites_only_the_window(spark, tmp_path):
     assert commits[0]["paths"][-1] != commits[1]["paths"][-1]
     older = spark.read.schema(staging).parquet(*commits[1]["paths"][:-1])
     assert {r.use_month for r in older.collect()} == {"2024-08", None}
+
+
+def test_window_split_is_redone_after_another_write(spark, tmp_path):
+    from decimal import Decimal
+
+    from tallyhall.sources.schemas import schema_of
+    from tallyhall.streaming.jobs import _window_split
+
+    schema = schema_of("usage_monthly")
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    seed = str(tmp_path / "seed")
+    spark.createDataFrame([("e1", "2024-09", "c", Decimal(1)), ("e1", "2024-10", "c", Decimal(2))],
+                          schema).write.parquet(seed)
+    store.adopt({"usage_monthly": (seed, schema)})
+    older, window = _window_split(store, "usage_monthly", "2024-10")
+    folder, _ = store.write_version("usage_monthly", window)
+    store.publish({"usage_monthly": older + [folder]},
+                  tags={"usage_monthly": {"window": {"label": "2024-10", "path": folder,
+                                                     "older": older}}})
+    again, window_again = _window_split(store, "usage_monthly", "2024-10")
+    assert again == older and [r.amount for r in window_again.collect()] == [Decimal(2)]
+    # Another writer appends a window month: the stream must see it in the window.
+    store.append("usage_monthly",
+                 spark.createDataFrame([("e2", "2024-11", "c", Decimal(5))], schema))
+    split, window_now = _window_split(store, "usage_monthly", "2024-10")
+    assert split != older
+    assert sorted(r.employee_id for r in window_now.collect()) == ["e1", "e2"]
+    assert [r.use_month for r in spark.read.schema(schema).parquet(*split).collect()] == ["2024-09"]
