@@ -23,7 +23,7 @@ from tallyhall.llm.suffix_array import common_prefixes, suffix_array
 from tallyhall.llm.texts import blocks, documents, id_and_text, staged
 
 LENGTH = 100
-GRAM = 32  # bytes hashed together; a power of two
+GRAM = 16  # bytes hashed together; a power of two
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 6 << 20
 
@@ -149,8 +149,7 @@ def _stretches(length: int, shards: int):
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
             ids, keys = block["id"].to_numpy(), block["key"].to_numpy()
-            marks = np.unique(np.concatenate([np.empty(0, np.int64), *(m.values.to_numpy() for m in block["marks"]
-                                                                       if m.values is not None)]))
+            marks = np.unique(block["marks"].flatten().to_numpy())
             for found in Stretches.of([t.as_py() for t in block["text"]], length):
                 at = np.flatnonzero(np.isin(found.mark, marks))
                 begin = found.first[at] + found.offset[at]

@@ -28,6 +28,7 @@ DEPTH = 2
 LEAST_SHARE = 1e-6
 LEAST_COUNT = 4
 SMOOTHING = 5.0
+HELD_WORDS = 400_000  # distinct words, or as many sequences times ten, that a task counts before it hands them on
 FOLDS = 7
 HELD_OUT = 2
 
@@ -107,15 +108,22 @@ class SuffixTree:
     word_rest: np.ndarray | None = None
 
 
+def _counted(count: Counter[bytes]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(count.keys(), pa.binary()), pa.array(count.values(), pa.int64())], ["word", "n"])
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` in all texts, with one end token for each."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            count = Counter({END: len(block)})
-            for text in block["text"]:
+        count: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
                 count.update(text.as_py().lower().split())
-            yield pa.record_batch([pa.array(count.keys(), pa.binary()), pa.array(count.values(), pa.int64())],
-                                  ["word", "n"])
+                count[END] += 1
+                if len(count) >= HELD_WORDS:
+                    yield _counted(count)
+                    count = Counter()
+        yield _counted(count)
 
     return texts.select("text").mapInArrow(of_batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -127,6 +135,7 @@ def _sequence_counts(texts: DataFrame, tree: SuffixTree, least: float) -> tuple[
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
+        held: list[np.ndarray] = []
         for block in blocks(batches):
             tokens = tree.tokens((t.as_py() for t in block["text"]), {})
             state = tree.states(tokens, depth)[-1]
@@ -135,8 +144,12 @@ def _sequence_counts(texts: DataFrame, tree: SuffixTree, least: float) -> tuple[
                 before[np.append(True, tokens[:-1] == tree.words[END])] = -1
             # A sequence can be frequent only if it is so without its first word too.
             both = (before >= 0) & (tokens >= 0) & (state >= 0)
-            key, n = np.unique(before[both] * len(tree.words) + tokens[both], return_counts=True)
-            yield pa.record_batch([key, n], ["key", "n"])
+            held.append(before[both] * len(tree.words) + tokens[both])
+            if sum(map(len, held)) >= 10 * HELD_WORDS:
+                yield pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
+                held = []
+        if held:
+            yield pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
 
     found = (texts.select("text").mapInArrow(of_batches, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= least).orderBy("key").toPandas())
@@ -199,7 +212,7 @@ def _scored(shared):
     """For each text the sums over words in the tree, and its other words."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        for block in blocks(batches, block_bytes=8 << 20):
+        for block in blocks(batches, block_bytes=4 << 20):
             other: dict[bytes, int] = {}
             tokens = tree.tokens((t.as_py() for t in block["text"]), other)
             ends = np.flatnonzero(tokens == tree.words[END])
@@ -211,7 +224,7 @@ def _scored(shared):
             names = pa.array(other.keys(), pa.binary())
             rare = names.take(pa.array(-1 - tokens[~known]))
             cuts = np.append(0, np.cumsum(np.add.reduceat((~known).astype(np.int32), begins)))
-            yield pa.record_batch([block["doc_id"].combine_chunks(), *map(pa.array, sums),
+            yield pa.record_batch([block["doc_id"], *map(pa.array, sums),
                                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), rare)],
                                   ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
 

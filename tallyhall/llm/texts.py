@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +48,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
-           block_bytes: int = 16 << 20) -> Iterator[pa.Table]:
-    """Join Arrow batches into tables of about ``block_bytes`` of ``column``.
+           block_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into ones of about ``block_bytes`` of ``column``.
 
-    A single long text is never cut, so a block may be as large as its longest row.
+    A text is never cut, so a block may be as large as its longest row.
     """
-    held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.column(column).nbytes
-        if size >= block_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        block = np.cumsum(sizes) // block_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        for at, end in zip(cuts, cuts[1:]):
+            if end > at:
+                yield batch.slice(at, end - at)
