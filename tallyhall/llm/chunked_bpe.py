@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,12 @@ class ChunkEncoder:
         return self.encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The encoder of this Python process: what one task has met, the next one knows."""
+    return ChunkEncoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, the ``ids`` of each whole text and the text ``decoded`` from them.
 
@@ -96,7 +103,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     Special tokens written out in a text get their special ids, as the tokenizer file has it.
     """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
+        encoder = chunk_encoder(tokenizer)
         for batch in batches:
             ids = [encoder.encode(t.as_py()) for t in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary()),

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from tallyhall.llm.texts import documents, id_and_text, lower_ascii, staged
 from tallyhall.session import new_run_folder
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Executors keep state on disk, and only while a task works on it: the shared folder has it after that.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -31,8 +36,9 @@ def update_seen(spark: SparkSession, arrivals: str, schema, state: str) -> DataF
     largest ``doc_id`` and its ``locator``.  A later call with the same folders reads only files that
     arrived since.
     """
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen = (spark.readStream.schema(schema).parquet(arrivals).groupBy("digest")
                 .agg(F.count("*").alias("group_size"),
@@ -40,7 +46,11 @@ def update_seen(spark: SparkSession, arrivals: str, schema, state: str) -> DataF
         (seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     held = spark.read.format("statestore").load(state)
     size, last = (F.col("value")[f.name] for f in held.schema["value"].dataType.fields)
     return held.select(F.col("key")["digest"].alias("digest"), size.alias("group_size"), last.alias("last"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from tallyhall.llm.tokenizer_files import in_folder, plain_tokenizer, word_patte
 CAPACITY = 2048
 END = np.array([0], "<u4").tobytes()
 GROUP_PIECES = 20_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -62,6 +63,12 @@ class WordEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process: what one task has met, the next one knows."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, with an end id 0 added, into pieces of at most ``capacity``.
 
@@ -69,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     ``ids`` as little-endian unsigned 32-bit integers.  A null text is empty: its piece is the end id.
     """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
