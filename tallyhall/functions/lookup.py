@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.address import registry_key
 
-# The candidate list is first read as raw JSON text so that a list can be told
-# apart from a string, an object or null before it is decoded.
+# The candidate list is first read as raw JSON text, to be decoded entry by entry.
 ENVELOPE_SCHEMA = "results struct<common: struct<totalCount: string>, juso: string>"
 CANDIDATE_FIELDS = ("siNm", "rn", "buldMnnm", "buldSlno", "bdMgtSn", "roadAddr", "zipNo")
-CANDIDATES_SCHEMA = "array<struct<" + ", ".join(f"{f}: string" for f in CANDIDATE_FIELDS) + ">>"
+CANDIDATE_SCHEMA = ", ".join(f"{f} string" for f in CANDIDATE_FIELDS)
 # The search is asked for its first page of 100 candidates.
 MAX_CANDIDATES = 100
 # Fields a candidate needs to build its match key.
@@ -42,11 +41,18 @@ def parse_body(body: str | Column) -> Column:
     decodable candidate list; 'empty' when the count is 0; else 'ok'.
     candidates holds at most the first 100 entries (null unless 'ok').
     """
-    env = F.from_json(_col(body), ENVELOPE_SCHEMA)
+    # As the one entry of a list, a body with text after its document is not JSON.
+    strict = {"allowSingleQuotes": "false"}
+    document = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), "array<string>", strict)
+    whole = F.when(F.size(document) == 1, _col(body))
+    env = F.from_json(whole, ENVELOPE_SCHEMA, strict)
     total = env["results"]["common"]["totalCount"].try_cast("bigint")
     raw_list = env["results"]["juso"]
-    is_list = F.coalesce(F.ltrim(raw_list).startswith("["), F.lit(False))
-    decoded = F.from_json(raw_list, CANDIDATES_SCHEMA)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(whole), "$.results.juso", "variant"))
+    is_list = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
+    # Entries are decoded one by one: one that is no object is a candidate without fields.
+    decoded = F.transform(F.from_json(raw_list, "array<string>", strict),
+                          lambda entry: F.from_json(entry, CANDIDATE_SCHEMA, strict))
     status = (F.when(total.isNull(), F.lit("error"))
               .when(total == 0, F.lit("empty"))
               .when(~is_list | decoded.isNull(), F.lit("error"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -304,49 +306,56 @@ def resolve_delivery_fallback(spark: SparkSession, tables_dir: str) -> DataFrame
 def nightly_address_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly address batch: book, then deliveries by general, then by street.
 
-    Each job starts even if an earlier one failed; a failure is logged with
-    the commit history and the union of what the successful jobs appended is
-    returned.  The street pass runs against the delivery results as they
-    stand after the general pass.
+    Returns the union of what the successful jobs appended.  Each job starts even if
+    an earlier one failed; see :func:`run_nightly_jobs`.
     """
     store = open_store(spark, "nightly_address_jobs", tables_dir,
                        ["address_resolved", "delivery_resolved"])
-    book, delivery, gaz = load(spark, tables_dir, "address_book", "delivery", "gazetteer")
-    first = registry_entries(store, gaz)
+    return run_nightly_jobs(store, lambda table: load(spark, tables_dir, table)[0])
+
+
+def run_nightly_jobs(store: SnapshotStore, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Run the three nightly jobs in order, each with the tables it needs.
+
+    ``table`` loads a source table by name.  A job that fails, for want of a table too,
+    does not stop the next.  Its error is recorded in the store's history, as ``failed``
+    in the metrics of the job ``nightly:<name>``.  Raises only if every job failed.  The street
+    pass runs against the delivery results as they stand after the general pass.
+    """
+    first: list[DataFrame] = []
+
+    def registry() -> DataFrame:
+        if not first:
+            first.append(registry_entries(store, table("gazetteer")))
+        return first[0]
+
+    def book() -> tuple[str, dict]:
+        return resolve_book_job(store, table("address_book"), None, job="nightly:book", first=registry())
+
+    def delivery(name: str, column: str) -> tuple[str, dict]:
+        return resolve_delivery_job(store, table("delivery"), None, column, job=f"nightly:{name}", first=registry())
+
     null_long = F.lit(None).cast("bigint")
-    steps = [
-        ("book", lambda: resolve_book_job(store, book, None, job="nightly:book", first=first),
-         "address_resolved"),
-        ("general", lambda: resolve_delivery_job(store, delivery, None, "address",
-                                                 job="nightly:general", first=first),
-         "delivery_resolved"),
-        ("street", lambda: resolve_delivery_job(store, delivery, None, "street_address",
-                                                job="nightly:street", first=first),
-         "delivery_resolved"),
-    ]
     parts, failures = [], []
-    for name, run, table in steps:
+    for name, run in (("book", book), ("general", lambda: delivery("general", "address")),
+                      ("street", lambda: delivery("street", "street_address"))):
         try:
             folder, _ = run()
         except Exception as exc:  # one failed job must not stop the next
             log.exception("nightly address job %s failed", name)
             failures.append((name, repr(exc)))
+            store.record(f"nightly:{name}", {"failed": repr(exc)})
             continue
-        rows = store.read_folder(table, folder)
-        if table == "address_resolved":
-            rows = rows.select(F.lit(name).alias("job"), "address_id",
-                               null_long.alias("customer_id"), null_long.alias("seq"),
-                               *BOOK_RESULT[1:])
+        if name == "book":
+            parts.append(store.read_folder("address_resolved", folder).select(
+                F.lit(name).alias("job"), "address_id", null_long.alias("customer_id"),
+                null_long.alias("seq"), *BOOK_RESULT[1:]))
         else:
-            rows = rows.select(F.lit(name).alias("job"), null_long.alias("address_id"),
-                               *DELIVERY_RESULT)
-        parts.append(rows)
+            parts.append(store.read_folder("delivery_resolved", folder).select(
+                F.lit(name).alias("job"), null_long.alias("address_id"), *DELIVERY_RESULT))
     if not parts:
         raise RuntimeError(f"every nightly address job failed: {failures}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rebuild_address_resolution(spark: SparkSession, tables_dir: str, run_at=None) -> DataFrame:

@@ -15,8 +15,9 @@ def set_stock_lot_job(store: SnapshotStore, sku: str, ymd: str, value: str,
     Every other row is unchanged.  The updated table is published as one new
     version and the number of rows changed is observed during the write.
     """
+    folders = store.folders("stock")
     hit = (F.col("sku") == sku) & (F.col("ymd") == ymd)
     updated = update_where(store.read("stock"), hit, {"lot": value}, flag="changed")
-    result = store.replace({"stock": updated}, job=job,
+    result = store.replace({"stock": updated}, job=job, based_on={"stock": folders},
                            observe={"stock": {"changed": F.count_if("changed")}})
     return result["folders"]["stock"], result["metrics"]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +101,24 @@ class SnapshotStore:
         """All commit records, oldest first: the job and metrics of every run."""
         return [self._read_commit(s) for s in self._list_seqs()]
 
+    def _change(self, change: Callable[[dict], dict], job: str | None, metrics: Mapping | None) -> int:
+        """Commit ``change`` of the newest tables; after another writer's commit, apply it to that one.
+
+        ``change`` returns all tables' entries, or raises :class:`CommitConflict` if it no longer holds.
+        """
+        while True:
+            state = self.latest()
+            tables = change(dict(state["tables"]))
+            try:
+                return self._commit(tables, job, metrics, state["seq"])
+            except CommitConflict:
+                if self.latest()["seq"] == state["seq"]:
+                    raise
+
+    def record(self, job: str, metrics: Mapping) -> int:
+        """Add a run to the history that changed no table, such as a failed one."""
+        return self._change(lambda tables: tables, job, metrics)
+
     def _commit(self, tables: dict, job: str | None, metrics: Mapping | None,
                 base_seq: int) -> int:
         seq = base_seq + 1
@@ -188,19 +206,19 @@ class SnapshotStore:
         folder = self._write(name, df, schema)
         seen = _values(observed)
         values = {**(metrics or {}), **{k: v for k, v in seen.items() if k not in counted}}
-        tables = dict(state["tables"])
-        paths = list(entry["paths"]) if entry else []
-        tables[name] = {**(entry or {}), "paths": paths + [folder], "schema": schema.json()}
-        if track_nulls:
-            nulls = {c: dict(m) for c, m in tables[name].get("nulls", {}).items()}
-            for c in track_nulls:
-                nulls.setdefault(c, {})[folder] = seen[f"{_NULLS}{c}"]
-            tables[name]["nulls"] = nulls
-        if progress is not None:
-            streams = dict(tables[name].get("streams", {}))
-            streams[progress[0]] = progress[1]
-            tables[name]["streams"] = streams
-        self._commit(tables, job, values, state["seq"])
+        def add(tables: dict) -> dict:
+            now = tables.get(name) or {}
+            tables[name] = {**now, "paths": [*now.get("paths", []), folder], "schema": schema.json()}
+            if track_nulls:
+                nulls = {c: dict(m) for c, m in now.get("nulls", {}).items()}
+                for c in track_nulls:
+                    nulls.setdefault(c, {})[folder] = seen[f"{_NULLS}{c}"]
+                tables[name]["nulls"] = nulls
+            if progress is not None:
+                tables[name]["streams"] = {**now.get("streams", {}), progress[0]: progress[1]}
+            return tables
+
+        self._change(add, job, values)
         return folder, values
 
     def progress(self, name: str, stream: str) -> int:
@@ -235,22 +253,27 @@ class SnapshotStore:
 
         A table's new version is one folder or a list of folders (for example
         untouched older folders plus one rewritten folder).  ``tags`` stores
-        extra fields in a table's entry, such as which folder holds what.
+        extra fields in a table's entry, such as which folder holds what.  A
+        table's tag ``based_on`` lists the folders that its new version was made
+        from.  If another writer changed the table since, nothing is published
+        and :class:`CommitConflict` is raised, so that no rows are lost.
         """
-        state = self.latest()
-        tables = dict(state["tables"])
-        for name, folder in folders.items():
-            entry = state["tables"].get(name)
-            schema = (schemas or {}).get(name)
-            schema_json = schema.json() if schema is not None else entry["schema"]
-            paths = [folder] if isinstance(folder, str) else list(folder)
-            tables[name] = {**(entry or {}), "paths": paths, "schema": schema_json,
-                            **dict((tags or {}).get(name, {}))}
-            if progress is not None:
-                streams = dict(tables[name].get("streams", {}))
-                streams[progress[0]] = progress[1]
-                tables[name]["streams"] = streams
-        return self._commit(tables, job, metrics, state["seq"])
+        def switch(tables: dict) -> dict:
+            for name, folder in folders.items():
+                entry = tables.get(name) or {}
+                extra = dict((tags or {}).get(name, {}))
+                based_on = extra.pop("based_on", None)
+                if based_on is not None and list(based_on) != entry.get("paths", []):
+                    raise CommitConflict(f"table {name} of {self.root} changed while its new version was made")
+                schema = (schemas or {}).get(name)
+                paths = [folder] if isinstance(folder, str) else list(folder)
+                tables[name] = {**entry, "paths": paths,
+                                "schema": schema.json() if schema is not None else entry["schema"], **extra}
+                if progress is not None:
+                    tables[name]["streams"] = {**entry.get("streams", {}), progress[0]: progress[1]}
+            return tables
+
+        return self._change(switch, job, metrics)
 
     def write_range_version(self, name: str, fresh: DataFrame, column: str,
                             start) -> tuple[list[str], dict, dict]:
@@ -306,7 +329,7 @@ class SnapshotStore:
         paths = keep + written
         others = {col: {p: v for p, v in m.items() if p in paths}
                   for col, m in entry.get("ranges", {}).items() if col != column}
-        return paths, {"ranges": {**others, column: ranges}}, metrics
+        return paths, {"ranges": {**others, column: ranges}, "based_on": entry["paths"]}, metrics
 
     def drop_nulls(self, name: str, column: str, job: str | None = None) -> int:
         """Publish ``name`` without its rows whose ``column`` is null.
@@ -330,7 +353,7 @@ class SnapshotStore:
         nulls.setdefault(column, {}).update({p: 0 for p in folders})
         self.publish({name: folders}, job, {"kept_folders": len(clean),
                                             "rewritten_folders": len(dirty)},
-                     tags={name: {"nulls": nulls}})
+                     tags={name: {"nulls": nulls, "based_on": entry["paths"]}})
         return len(clean)
 
     def compact(self, name: str, files: int | None = None, job: str = "compact") -> str:
@@ -340,16 +363,20 @@ class SnapshotStore:
         compacting keeps the file listing of later reads short.  ``files``
         sets the number of output files (default: Spark's choice).
         """
-        df = self.read(name)
+        folders = self.folders(name)
+        df = self.spark.read.schema(self.schema(name)).parquet(*folders) if folders else self.read(name)
         if files:
             df = df.repartition(files)
-        return self.replace({name: df}, job=job)["folders"][name]
+        return self.replace({name: df}, job=job, based_on={name: folders})["folders"][name]
 
     def replace(self, frames: Mapping[str, DataFrame], job: str | None = None,
                 observe: Mapping[str, Mapping[str, Column]] | None = None,
-                metrics: Mapping | None = None) -> dict:
+                metrics: Mapping | None = None,
+                based_on: Mapping[str, Sequence[str]] | None = None) -> dict:
         """Publish new versions of all tables in ``frames`` in one commit.
 
+        ``based_on`` gives the folders that a table's frame was read from, see :meth:`publish`.
+
         Every table is written to a new folder first; the single commit then
         switches them together, so readers see all old or all new versions.
         """
@@ -361,7 +388,8 @@ class SnapshotStore:
                              else df.schema)
             written[name], observed = self.write_version(name, df, (observe or {}).get(name))
             values.update({f"{name}.{k}": v for k, v in observed.items()})
-        self.publish(written, job, values, schemas)
+        self.publish(written, job, values, schemas,
+                     tags={name: {"based_on": paths} for name, paths in (based_on or {}).items()})
         return {"folders": written, "metrics": values}
 
 

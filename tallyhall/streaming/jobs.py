@@ -71,7 +71,8 @@ def resolve_address_stream(store: SnapshotStore, book_stream: DataFrame, gazette
         if not _fresh(store, "address_resolved", name, batch_id):
             return
         done = done_keys_among(batch, store.read("address_resolved"), addr.BOOK_KEY)
-        pending = addr.pending_book_rows(batch, done)
+        # An id that arrives twice in one batch is resolved once.
+        pending = addr.pending_book_rows(batch, done).dropDuplicates(addr.BOOK_KEY)
         store.append("address_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
                      job=f"{name}:{batch_id}", progress=(name, batch_id),
                      track_nulls=["road_address"])
@@ -148,6 +149,7 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, table, name, batch_id):
             return
+        current = store.folders(table)
         older, window = _window_split(store, table, label)
         # Null-safe, since employee and channel may be null in the postings.
         cond = None
@@ -160,7 +162,8 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
         store.publish({table: older + [folder]}, job=f"{name}:{batch_id}",
                       progress=(name, batch_id),
                       tags={table: {"window": {"label": label, "path": folder,
-                                               "older": older}}})
+                                               "older": older},
+                                    "based_on": current}})
 
     stream = sums.writeStream.outputMode("update")
     writer = (stream.foreachBatch(handle).queryName(name)

@@ -33,6 +33,18 @@ def test_statuses(spark):
     assert outcome(spark, body(1, [cand()])) == ("matched", "B1")  # count as a JSON number
 
 
+def test_malformed_answers_are_errors(spark):
+    good = body("1", [cand()])
+    assert outcome(spark, good + " \n") == ("matched", "B1")
+    assert outcome(spark, good + "</html>")[0] == "error"             # text after the document
+    assert outcome(spark, good + "," + good)[0] == "error"
+    assert outcome(spark, good.replace('"', "'"))[0] == "error"       # single quotes
+    assert outcome(spark, body("1", json.dumps([cand()])))[0] == "error"  # a list written as text
+    # A second entry that is no object does not spoil the first.
+    assert outcome(spark, body("2", [cand(), "x"])) == ("matched", "B1")
+    assert outcome(spark, body("2", ["x", cand()]))[0] == "error"
+
+
 def test_first_exact_candidate_wins(spark):
     juso = [cand(main="999", code="X"), cand(code="B7"), cand(code="B8")]
     assert outcome(spark, body("3", juso)) == ("matched", "B7")
