@@ -170,7 +170,7 @@ def _judged(context: np.ndarray, n: np.ndarray, in_all: np.ndarray, log_lower: n
     expected = np.minimum(np.bincount(context, lower, size), 1 - 1e-12)
     rest = np.maximum(contexts - known, 0)
     gain = np.bincount(context, n * np.log(n / (contexts[context] * lower)), size)
-    gain += rest * np.log(np.maximum(rest, 1e-300) / np.maximum(contexts * (1 - expected), 1e-300))
+    gain = gain + rest * np.log(np.maximum(rest, 1e-300) / np.maximum(contexts * (1 - expected), 1e-300))
     words = np.bincount(context, minlength=size)
     stays = (words > 0) & (gain > 3 + 0.5 * words * np.log(np.maximum(contexts, 2)))
     # What unlisted words had, and the smoothing, goes to the suffix: the shares add up to one.
