@@ -10,23 +10,12 @@ import re
 
 import pytest
 
-from tallyhall.functions.address import PROVINCE_NAMES
 from tallyhall.plans import address, load
 from tests.conftest import data_dir
 
-ROAD = re.compile(r"([가-힣0-9]+[로|길] [\d-]+)")
 ELIGIBLE = re.compile(r"(길|로) [0-9]")
 
 
-def py_key(text):
-    t = text.replace(" -", "-").replace("- ", "-")
-    m = ROAD.search(t)
-    if not m:
-        return t
-    token = t.split(" ")[0].strip()
-    return PROVINCE_NAMES.get(token, token) + " " + m.group(1)
-
-
 def py_eligible(text):
     return text is not None and ELIGIBLE.search(text) is not None
 
@@ -66,16 +55,13 @@ def py_classify(key, body):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_keys_and_eligibility(spark, folder):
+def test_eligibility(spark, folder):
     tables = data_dir(folder)
     (book,) = load(spark, tables, "address_book")
     rows = book.select("address_id", "address").collect()
-    keys = {r.address_id: r.key for r in address.normalize_addresses(spark, tables).collect()}
     flags = {r.address_id: r.eligible for r in address.street_address_eligibility(spark, tables).collect()}
     for r in rows:
         assert flags[r.address_id] == py_eligible(r.address), r.address
-        if r.address is not None:
-            assert keys[r.address_id] == py_key(r.address), r.address
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -96,11 +82,13 @@ def test_book_outcomes_from_answers(spark, folder):
         cand = (r.fetched_at, r.body)
         if r.keyword not in latest or better(cand, latest[r.keyword]):
             latest[r.keyword] = cand
+    # The keys themselves are tested against worked examples in test_address_functions.
+    keys = {r.address_id: r.key for r in address.normalize_addresses(spark, tables).collect()}
     want = {}
     for r in book.collect():
         if r.active != "Y" or not py_eligible(r.address) or r.address_id in done_ids:
             continue
-        k = py_key(r.address)
+        k = keys[r.address_id]
         want[r.address_id] = (py_classify(k, latest[k][1]) if k in latest
                               else ("error", None, None, None))
     got = {r.address_id: (r.status, r.road_address, r.building_code, r.zip_code)
