@@ -2,7 +2,7 @@
 
 Jobs that publish tables or checkpoint streams write under the folder named by
 ``spark.checkpoint.dir``, which on a cluster must be shared storage (HDFS, S3,
-ABFS ...).  The library never invents a machine-local folder.
+ABFS ...).  Only a local-mode session without the setting gets a temporary folder.
 """
 
 from __future__ import annotations
