@@ -7,6 +7,8 @@ raises the sum of squared fills, until sequences run empty.
 
 from __future__ import annotations
 
+import re
+import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -18,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.texts import documents, id_and_text, staged
-from tallyhall.llm.tokenizer_files import in_folder, plain_tokenizer, word_pattern
+from tallyhall.llm.tokenizer_files import in_folder, plain_tokenizer, word_encoding, word_pattern
 
 CAPACITY = 2048
 END = np.array([0], "<u4").tobytes()
 GROUP_PIECES = 20_000
 KEPT_WORDS = 1_000_000
 
+# Latin, Greek, Cyrillic, Chinese, Japanese and Korean, where every Unicode version tells the same letters.
+SETTLED = re.compile("[\0-\u052f\u2010-\u2027\u3000-\u9fff\uac00-\ud7a3]*")
+
 
 class WordEncoder:
     """Encodes texts word by word and keeps the ids of the words it has met.
@@ -34,23 +39,21 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.pattern = plain_tokenizer(path), word_pattern(path)
-        self.words, self.stems = {}, {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.tokenizer, self.pattern, self.encoding = plain_tokenizer(path), word_pattern(path), word_encoding(path)
+        self.words = {}
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if "<|" in text:
-            return self._ids(text)
-        out = []
-        for stem in self.pattern.findall(self.tokenizer.normalizer.normalize_str(text)):
-            ids = self.stems.get(stem)
-            if ids is None:
-                ids = self.stems[stem] = self._ids(stem)
-            out.append(ids)
-        return b"".join(out)
+        if "<|" in text:  # may be a special token
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            plain = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+            if SETTLED.fullmatch(plain):
+                parts = self.pattern.findall(plain)
+            else:  # Python may know newer letters than the tokenizer does
+                parts = [plain[at:end] for _, (at, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+            ids = self.encoding.encode_ordinary("".join(f"{part} " for part in parts))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         known = self.words
@@ -59,7 +62,7 @@ class WordEncoder:
             known[word] = self._word(word)
         ids = b"".join(map(known.__getitem__, said))
         if len(known) > KEPT_WORDS:
-            self.words, self.stems = {}, {}
+            self.words = {}
         return ids
 
 

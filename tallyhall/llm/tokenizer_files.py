@@ -35,18 +35,41 @@ def word_pattern(path: str) -> regex.Pattern:
     return regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file, as an encoding over bytes.
+def _byte_of_character() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
 
-    The file writes each byte as a printable character: printable ones as themselves,
-    the others, in order, as the characters from 256 on.
+    Printable bytes are written as themselves, the others, in order, as the characters from 256 on.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = sorted(set(range(256)).difference(printable))
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer file, as an encoding over bytes."""
     with open(path, encoding="utf-8") as f:
         parts = json.load(f)
     special = {t["content"]: t["id"] for t in parts["added_tokens"] if t["special"]}
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(printable)]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+    byte = _byte_of_character()
     ranks = {bytes(byte[c] for c in token): n for token, n in parts["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def word_encoding(path: str) -> tiktoken.Encoding:
+    """The BPE with word ends of a tokenizer file, as an encoding of words that each end in a space.
+
+    The file marks a word's last token with a suffix.  No word has a space in it, so a space can
+    stand for that suffix, and the merges stay the same.
+    """
+    with open(path, encoding="utf-8") as f:
+        parts = json.load(f)
+    special = {t["content"] for t in parts["added_tokens"]}
+    byte, end = _byte_of_character(), parts["model"]["end_of_word_suffix"]
+    ranks = {}
+    for token, n in parts["model"]["vocab"].items():
+        if token not in special:
+            word = token.removesuffix(end)
+            ranks[bytes(byte[c] for c in word) + (b"" if word == token else b" ")] = n
+    return tiktoken.Encoding("word-ends", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})

@@ -116,7 +116,7 @@ def test_shards_grow_by_moving_rows_to_the_new_one_only(spark):
 def test_tokens_equal_those_of_the_library(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(path)
-    texts = [t or "" for _, t in ODD] + ["a  b \n\n c   ", "İΣΑΣ don't we'll 'S ", "end <|endoftext|>  x"]
+    texts = [t or "" for _, t in ODD] + ["a\x1cb \x00 c\x85d", "x\ua7cey1 \U0001df90z _\u0301", "a  b \n\n c   ", "İΣΑΣ don't we'll 'S ", "end <|endoftext|>  x"]
     for text in texts:
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if name.startswith("byte"):
