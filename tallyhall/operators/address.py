@@ -6,9 +6,8 @@ The batch resolves a backlog of raw addresses in one set-based plan:
          -> normalised key -> left join to one registry entry per key
 
 instead of one search request and one insert per row.  The registry side is
-reduced to one entry per key before the join, so the join can never fan a row
-out.  Addresses sharing a very popular key would all land in one join task;
-such hot keys are found first and joined map-side (see :func:`match_gazetteer`).
+reduced to one entry per key and written before the join, so the join can never
+fan a row out, and Spark can split a popular key over several tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyhall.functions.address import (address_key, expand_province, first_token,
+from tallyhall.functions.address import (address_key, empty_to_null, expand_province, first_token,
                                          is_eligible, registry_key)
 from tallyhall.functions.lookup import parse_body, resolve_status
 from tallyhall.operators.tables import pending_rows
+from tallyhall.sources.tables import written
 
 BOOK_KEY = ["address_id"]
 DELIVERY_KEY = ["customer_id", "seq"]
@@ -159,44 +159,22 @@ def ambiguous_keys(gazetteer: DataFrame) -> DataFrame:
             .where(F.col("n_entries") >= 2))
 
 
-# Rows sharing one search key that make the key "hot".  Hot keys are joined
-# map-side: at most (rows / HOT_KEY_ROWS) keys can be hot, which bounds what
-# is broadcast (100 billion rows give at most 100,000 hot keys).
-HOT_KEY_ROWS = 1_000_000
+def registry_entries(gazetteer: DataFrame) -> DataFrame:
+    """One registry entry per match key, written once for all joins of a run."""
+    return written(first_candidates(gazetteer), "registry_entries")
 
 
-def left_join_hot_split(rows: DataFrame, key: str, side: DataFrame, side_key: str,
-                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``rows`` left-joined on ``rows[key] == side[side_key]``, hot keys map-side.
-
-    ``side`` must hold at most one row per key, as the registry entries and
-    the chosen answers do.  A key shared by very many rows (an apartment
-    complex, a default text) would put all of them into one join task, and
-    AQE cannot split it when ``side`` is an aggregate on the join key.  Keys
-    with at least ``hot_rows`` rows are therefore found with a partially
-    aggregated count; their rows are joined map-side to a broadcast of their
-    few ``side`` rows, and only the remaining rows take the shuffle join.
-    """
-    hot = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                      .where(F.col("__n") >= hot_rows).select(F.col(key).alias("__hot")))
-    hot_side = F.broadcast(side.join(hot, side[side_key] == hot["__hot"], "left_semi"))
-    hot_part = rows.join(hot, rows[key] == hot["__hot"], "left_semi")
-    cold_part = rows.join(hot, rows[key] == hot["__hot"], "left_anti")
-    return (cold_part.join(side, cold_part[key] == side[side_key], "left")
-            .unionByName(hot_part.join(hot_side, hot_part[key] == hot_side[side_key], "left")))
-
-
-def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key",
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def match_gazetteer(rows: DataFrame, first: DataFrame, key: str = "key") -> DataFrame:
     """Left join rows to the first registry entry of their key.
 
     Every input row gives exactly one output row; misses carry null
-    road_address, building_code and zip_code and ``matched`` false.  Hot
-    keys are joined map-side (see :func:`left_join_hot_split`).
+    road_address, building_code and zip_code and ``matched`` false.  With
+    written entries (:func:`registry_entries`) both sides have a shuffle of
+    their own, so that Spark can split a key which very many rows share.
     """
     entries = first.select(F.col("entry_key").alias("__entry_key"), *RESULT_FIELDS,
                            F.lit(True).alias("__hit"))
-    joined = left_join_hot_split(rows, key, entries, "__entry_key", hot_rows)
+    joined = rows.join(entries, rows[key] == entries["__entry_key"], "left")
     return (joined.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False)))
             .drop("__entry_key", "__hit"))
 
@@ -207,11 +185,41 @@ def resolve_rows(rows: DataFrame, gazetteer: DataFrame | None,
     """Resolve rows carrying a raw ``address`` against the registry.
 
     Adds ``key``, the three result fields and ``matched``; keeps all input
-    columns.  ``first`` may pass a precomputed :func:`first_candidates`
-    table (e.g. one materialised once for all micro-batches of a stream).
+    columns.  ``first`` may pass :func:`registry_entries` made earlier, such
+    as once for all micro-batches of a stream.
     """
     keyed = rows.withColumn("key", address_key("address", names))
-    return match_gazetteer(keyed, first if first is not None else first_candidates(gazetteer))
+    return match_gazetteer(keyed, first if first is not None else registry_entries(gazetteer))
+
+
+# ---------------------------------------------------------------- results
+def _latest_match(resolved: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the latest row with a road address; ties by the smallest building code, road address, zip code.
+
+    Empty text counts as null.
+    """
+    filled = resolved.withColumns({c: empty_to_null(c) for c in RESULT_FIELDS}).where(F.col("road_address").isNotNull())
+    order = [F.col("resolved_at").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in ("building_code", "road_address", "zip_code")]]
+    return (filled.withColumn("__n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("__n") == 1).drop("__n"))
+
+
+def valid_results(resolved: DataFrame, book: DataFrame) -> DataFrame:
+    """One match per address whose text is still the one in the address book."""
+    current = book.select("address_id", "address").distinct()
+    return _latest_match(resolved.join(current, ["address_id", "address"], "left_semi"), BOOK_KEY).select(
+        *resolved.columns)
+
+
+def latest_deliveries(delivery: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each customer's latest home delivery (ties: highest seq) and what its address resolved to, if it did."""
+    latest = (home_delivery_rows(delivery).groupBy("customer_id")
+              .agg(F.max(F.struct("registered_at", "seq", "address", "street_address")).alias("d"))
+              .select("customer_id", "d.seq", "d.registered_at", "d.address", "d.street_address"))
+    matches = _latest_match(resolved, DELIVERY_KEY).select(*DELIVERY_KEY, *RESULT_FIELDS)
+    return latest.join(matches, DELIVERY_KEY, "left").select(
+        "customer_id", "seq", "registered_at", "address", "street_address", *RESULT_FIELDS)
 
 
 # ---------------------------------------------------------------- stored answers
@@ -250,19 +258,25 @@ def latest_responses(responses: DataFrame) -> DataFrame:
             .where(F.col("rn") == 1).drop("rn"))
 
 
-def resolve_with_responses(rows: DataFrame, responses: DataFrame,
-                           names: Mapping[str, str] | None = None) -> DataFrame:
+def stored_answers(responses: DataFrame) -> DataFrame:
+    """The latest answer of each keyword, decoded and written once."""
+    return written(latest_responses(responses).select("keyword", parse_body("body").alias("parsed")), "stored_answers")
+
+
+def resolve_with_responses(rows: DataFrame, responses: DataFrame | None,
+                           names: Mapping[str, str] | None = None,
+                           answers: DataFrame | None = None) -> DataFrame:
     """Classify rows carrying a raw ``address`` with the stored answers.
 
     Adds ``key``, the three result fields and ``status``: 'matched',
     'unmatched' or 'error'.  A key with no stored answer is an error, so the
-    row stays pending until an answer is fetched.
+    row stays pending until an answer is fetched.  ``answers`` may pass
+    :func:`stored_answers` made earlier.
     """
-    chosen = latest_responses(responses)
-    answers = chosen.select(F.col("keyword").alias("__kw"),
-                            parse_body("body").alias("__parsed"))
+    known = answers if answers is not None else stored_answers(responses)
+    known = known.select(F.col("keyword").alias("__kw"), F.col("parsed").alias("__parsed"))
     keyed = rows.withColumn("key", address_key("address", names))
-    joined = left_join_hot_split(keyed, "key", answers, "__kw")
+    joined = keyed.join(known, keyed["key"] == known["__kw"], "left")
     outcome = resolve_status(F.col("__parsed"), F.col("key"))
     return (joined.withColumn("__o", outcome)
             .select(*keyed.columns, "__o.road_address", "__o.building_code", "__o.zip_code",

@@ -251,3 +251,23 @@ def usage_counts(usage: DataFrame, employee_id: str) -> DataFrame:
     return (usage.where(F.col("employee_id") == employee_id)
             .groupBy(month_label("used_at").alias("use_month"), "channel")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def double_postings(usage: DataFrame) -> DataFrame:
+    """Monthly sums that rows posted twice inflate, with the sum that counts every posting once."""
+    posting = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("n"))
+    amount = usage_amount().cast("decimal(38,0)")
+    return (posting.groupBy("employee_id", month_label("used_at").alias("use_month"), "channel")
+            .agg(F.sum(F.col("n") - 1).alias("extra_rows"),
+                 F.sum((amount * F.col("n")).cast("decimal(38,0)")).cast("decimal(38,0)").alias("posted"),
+                 F.sum(amount).cast("decimal(38,0)").alias("corrected"))
+            .where(F.col("extra_rows") > 0))
+
+
+def over_limit(group_usage: DataFrame, discount_group: DataFrame, discount_plan: DataFrame) -> DataFrame:
+    """Group usage rows above the monthly limit of the group's plan."""
+    plans = discount_group.select("group_id", "plan_id").distinct().join(
+        discount_plan.select(F.col("plan_id").cast("int").alias("plan_id"), "monthly_limit"), "plan_id")
+    return (group_usage.join(plans, "group_id").where(F.col("amount") > F.col("monthly_limit"))
+            .select("employee_id", "group_id", "use_date", "plan_id", "amount", "monthly_limit",
+                    (F.col("amount") - F.col("monthly_limit")).cast("decimal(38,0)").alias("excess")))

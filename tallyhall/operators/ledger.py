@@ -10,11 +10,16 @@ the employee register for the segment stamp.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.benefits import TO_CHANNEL, channel_brands
-from tallyhall.operators.tables import filter_present, update_from
+from tallyhall.operators.tables import filter_present, update_from, update_where
+from tallyhall.sources.tables import written
 
 EMPLOYEE_DISCOUNT = "GOODS_DISCOUNT_TP.EMPLOYEE"
 LEDGER_COLUMNS = [
@@ -23,6 +28,8 @@ LEDGER_COLUMNS = [
     "segment2", "settle_fg", "settle_date", "ord_no",
 ]
 DEC38 = "decimal(38,0)"
+# What tells a ledger row from others while later claims may still change its total.
+SETTLEMENT_KEY = ["mst_ord_no", "employee_number", "use_dt", "pod_seq", "goods_no", "chnn_no"]
 
 
 class DuplicateMemberError(ValueError):
@@ -160,12 +167,21 @@ def rate_chains(discount_group: DataFrame, brand_group: DataFrame) -> DataFrame:
                     F.col("brand_id").cast("bigint").alias("brand_id"), "discount_ratio"))
 
 
+def rate_table(discount_group: DataFrame, brand_group: DataFrame) -> DataFrame:
+    """The rate chains, written once.
+
+    Spark takes the size of two joined tables for their product, and would shuffle all order
+    lines to meet a small table.  It broadcasts the written one by its real size.
+    """
+    return written(rate_chains(discount_group, brand_group), "rate_table")
+
+
 def attach_discount_rate(orders: DataFrame, discount_group: DataFrame,
                          brand_group: DataFrame,
                          discount_type: str = EMPLOYEE_DISCOUNT) -> DataFrame:
     """Employee line discounts with the ratio of every rate chain they reach."""
     disc = line_discounts(orders, discount_type)
-    return (disc.join(rate_chains(discount_group, brand_group), ["group_id", "brand_id"])
+    return (disc.join(rate_table(discount_group, brand_group), ["group_id", "brand_id"])
             .select("order_id", "line_id", "brand_id", "group_id", "brand_group_id",
                     "discount_ratio"))
 
@@ -176,8 +192,10 @@ def _legacy_channels(channel_map: DataFrame) -> DataFrame:
         F.col("brand_id").cast("bigint").alias("brand_id"), F.col("channel").alias("chnn_no"))
 
 
-def ledger_lines(orders: DataFrame) -> DataFrame:
-    """Dated employee-order lines with net > 0, claims applied, one row per employee discount.
+def ledger_lines(orders: DataFrame, discount_types: Sequence[str] | None = (EMPLOYEE_DISCOUNT,)) -> DataFrame:
+    """Dated employee-order lines with net > 0, claims applied, one row per discount of the given types.
+
+    None stands for every type that is not null.
 
     Internal columns kept for diagnostics: order_id, line_id, has_claim.
     """
@@ -186,22 +204,26 @@ def ledger_lines(orders: DataFrame) -> DataFrame:
              .withColumn("net", net_quantity())
              .where(F.col("net") > 0))
     return (lines.select("*", F.inline("discounts"))
-            .where(F.col("discount_type") == EMPLOYEE_DISCOUNT))
+            .where(F.col("discount_type").isNotNull() if discount_types is None
+                   else F.col("discount_type").isin(*discount_types)))
 
 
 def build_ledger_rows(orders: DataFrame, channel_map: DataFrame, discount_group: DataFrame,
                       brand_group: DataFrame, keep_ids: bool = False,
-                      discount_type: str = EMPLOYEE_DISCOUNT) -> DataFrame:
+                      discount_types: Sequence[str] | None = (EMPLOYEE_DISCOUNT,),
+                      rates: DataFrame | None = None) -> DataFrame:
     """Ledger rows before the member segments are stamped.
 
-    One row per employee discount x legacy channel of its brand x rate chain
+    One row per discount of the given types (None: of every type) x legacy channel of its brand x rate chain
     of its group and brand, so a line can repeat; nothing is de-duplicated.
+    ``rates`` may pass a :func:`rate_table` made earlier.  ``keep_ids`` adds the discount type,
+    the order's and the line's id, and whether the line has claims.
     """
-    lines = ledger_lines(orders)
-    if discount_type != EMPLOYEE_DISCOUNT:
-        raise ValueError("only the employee discount type builds the ledger")
+    lines = ledger_lines(orders, discount_types)
+    if rates is None:
+        rates = rate_table(discount_group, brand_group)
     rows = (lines.join(_legacy_channels(channel_map), "brand_id")
-            .join(rate_chains(discount_group, brand_group), ["group_id", "brand_id"]))
+            .join(rates, ["group_id", "brand_id"]))
     cols = [
         F.col("order_no").alias("mst_ord_no"),
         F.col("employee_id").alias("employee_number"),
@@ -222,7 +244,7 @@ def build_ledger_rows(orders: DataFrame, channel_map: DataFrame, discount_group:
         F.col("order_no").alias("ord_no"),
     ]
     if keep_ids:
-        cols += [F.col("order_id"), F.col("line_id"), F.col("has_claim")]
+        cols += [F.col("discount_type"), F.col("order_id"), F.col("line_id"), F.col("has_claim")]
     return rows.select(*cols)
 
 
@@ -262,6 +284,27 @@ def stamp_segments(ledger: DataFrame, employee: DataFrame) -> DataFrame:
                        {"segment1": "segment1", "segment2": "segment2"})
 
 
+def settle_month(ledger: DataFrame, month: dt.date, settle_date: dt.datetime) -> DataFrame:
+    """Mark the rows used in the month of ``month`` as settled on ``settle_date``; settled ones keep their date."""
+    first = month.replace(day=1)
+    following = (first + dt.timedelta(days=31)).replace(day=1)
+    due = ((F.col("use_dt") >= F.lit(first)) & (F.col("use_dt") < F.lit(following))
+           & ~F.col("settle_fg").eqNullSafe("Y"))
+    return update_where(ledger, due, {"settle_fg": "Y", "settle_date": F.lit(settle_date).cast("timestamp_ntz")})
+
+
+def keep_settlements(ledger: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Copy the settlements of an ``earlier`` ledger onto a rebuilt one."""
+    settled = (earlier.where(F.col("settle_fg") == "Y").groupBy(*SETTLEMENT_KEY)
+               .agg(F.max("settle_date").alias("__date"))
+               .withColumnsRenamed({k: f"__{k}" for k in SETTLEMENT_KEY}).withColumn("__settled", F.lit(True)))
+    same = reduce(Column.__and__, [ledger[k].eqNullSafe(settled[f"__{k}"]) for k in SETTLEMENT_KEY])
+    new = {"settle_fg": F.lit("Y"), "settle_date": F.col("__date")}
+    return ledger.join(settled, same, "left").select(*[
+        F.when(F.col("__settled"), new[c]).otherwise(ledger[c]).alias(c) if c in new else ledger[c]
+        for c in ledger.columns])
+
+
 def excluded_lines(orders: DataFrame, channel_map: DataFrame, discount_group: DataFrame,
                    brand_group: DataFrame) -> DataFrame:
     """Lines of employee orders that give no ledger row, with the first failing check."""
@@ -272,8 +315,8 @@ def excluded_lines(orders: DataFrame, channel_map: DataFrame, discount_group: Da
                         .alias("d"))
     channels = _legacy_channels(channel_map).select("brand_id").distinct() \
         .withColumn("__ch", F.lit(True))
-    chains = (rate_chains(discount_group, brand_group).select("group_id", "brand_id").distinct()
-              .withColumn("__rc", F.lit(True)))
+    chains = written(rate_chains(discount_group, brand_group).select("group_id", "brand_id").distinct(),
+                     "rate_keys").withColumn("__rc", F.lit(True))
     flagged = (disc.withColumn("brand_id", F.col("d.brand_id"))
                .withColumn("group_id", F.col("d.group_id"))
                .join(channels, "brand_id", "left")

@@ -1,4 +1,4 @@
-"""Generic table steps: backlog anti-joins, range replacement, keyed updates.
+"""Generic table steps: backlog anti-joins and keyed updates.
 
 Each step is a pure DataFrame transform; the jobs in ``tallyhall.plans`` decide
 where the results are published.
@@ -12,14 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_codes(df: DataFrame, **equals) -> DataFrame:
-    """Keep rows whose columns equal the given codes exactly (a conjunction)."""
-    cond = F.lit(True)
-    for name, value in equals.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
 def filter_present(df: DataFrame, column: str) -> DataFrame:
     """Keep rows whose code is neither null nor empty after trailing spaces.
 
@@ -39,30 +31,6 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str]) -> Dat
     return source.join(done.select(*keys), list(keys), "left_anti")
 
 
-# Largest number of distinct keys a micro-batch may broadcast into a scan of
-# the results table (about 16 bytes a key, so a few tens of MB at most).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def done_keys_among(batch: DataFrame, done: DataFrame, keys: Sequence[str],
-                    limit_rows: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Keys of ``done`` that also occur in ``batch`` (a micro-batch of new arrivals).
-
-    A stream checks every small batch against a results table that only
-    grows.  When the batch holds at most ``limit_rows`` distinct keys
-    (counted first, so the broadcast has a proven size), its keys are
-    broadcast into a map-side semi join over the results table: the large
-    table is scanned (one or two key columns) but never shuffled, and the
-    result is bounded by the batch.  Larger batches get all keys of ``done``
-    and a shuffle join.
-    """
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.count() > limit_rows:
-        return done.select(*keys)
-    return (done.select(*keys).join(F.broadcast(batch_keys), list(keys), "left_semi")
-            .distinct())
-
-
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -73,23 +41,6 @@ def take_batch(df: DataFrame, keys: Sequence[str], n: int = 1000) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
-def replace_range(target: DataFrame, fresh: DataFrame, column: str, start) -> DataFrame:
-    """Target rows before ``start`` (or with a null ``column``), then all of ``fresh``.
-
-    Every target row at or after ``start`` goes, including periods for which
-    ``fresh`` has no rows.  Publish the result as a new version; never
-    overwrite the folder the target is read from.
-    """
-    c = F.col(column)
-    kept = target.where((c < F.lit(start)) | c.isNull())
-    return kept.unionByName(fresh.select(*target.columns))
-
-
-def purge_unresolved(resolved: DataFrame, column: str = "road_address") -> DataFrame:
-    """Drop rows without a resolved value, so that the next run retries them."""
-    return resolved.where(F.col(column).isNotNull())
-
-
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column | object],
                  flag: str | None = None) -> DataFrame:
     """Set columns on rows matching ``predicate``; other rows are unchanged.
@@ -104,20 +55,13 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
     return out.withColumn(flag, hit) if flag else out
 
 
-def unique_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys of ``source`` that occur in more than one distinct row."""
-    return (source.dropDuplicates().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
-            .where(F.col("n_values") > 1))
-
-
 def update_from(target: DataFrame, source: DataFrame, target_keys: Sequence[str],
                 source_keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Copy columns from the matching source row; unmatched rows are unchanged.
 
     A matched row takes the source values even when they are null (a match
     flag decides, not ``coalesce``).  ``source`` must hold one distinct row
-    per key; check with :func:`unique_source_keys` first.  ``columns`` maps
-    target column -> source column.
+    per key.  ``columns`` maps target column -> source column.
     """
     src = source.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(source_keys)],
                         *[F.col(s).alias(f"__v_{t}") for t, s in columns.items()],

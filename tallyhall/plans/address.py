@@ -191,10 +191,10 @@ def resolved_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     book, book_done, delivery, deliv_done = load(
         spark, tables_dir, "address_book", "address_resolved", "delivery", "delivery_resolved")
     null_long = F.lit(None).cast("bigint")
-    b = (book_done.join(book.select("address_id"), "address_id", "left_anti")
+    b = (book_done.join(book.select("address_id").distinct(), "address_id", "left_anti")
          .select(F.lit("book").alias("source"), "address_id", null_long.alias("customer_id"),
                  null_long.alias("seq"), "address"))
-    d = (deliv_done.join(delivery.select("customer_id", "seq"), ["customer_id", "seq"], "left_anti")
+    d = (deliv_done.join(delivery.select("customer_id", "seq").distinct(), ["customer_id", "seq"], "left_anti")
          .select(F.lit("delivery").alias("source"), null_long.alias("address_id"),
                  "customer_id", "seq", "address"))
     return b.unionByName(d)
@@ -223,13 +223,6 @@ def _staged_backlog(store: SnapshotStore, name: str, pending: DataFrame) -> tupl
     return store.spark.read.parquet(folder), int(obs.get["rows"])
 
 
-def registry_entries(store: SnapshotStore, gazetteer: DataFrame) -> DataFrame:
-    """One registry entry per match key, written once for the jobs of a run."""
-    folder = f"{store.root}/_work/first_candidates-{uuid.uuid4().hex[:8]}"
-    ops.first_candidates(gazetteer).write.parquet(folder)
-    return store.spark.read.parquet(folder)
-
-
 def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame | None,
                      run_at=None, job: str = "resolve_address_book",
                      first: DataFrame | None = None) -> tuple[str, dict]:
@@ -238,7 +231,7 @@ def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame
     Counts the backlog first, then appends one row per pending row (misses
     with null results) to ``address_resolved`` in ``store``; matched and
     missed counts are observed during the write and kept with the commit.
-    ``first`` may pass registry entries built once by :func:`registry_entries`.
+    ``first`` may pass registry entries built once by ``operators.address.registry_entries``.
     Returns (written folder, metrics).
     """
     pending, backlog = _staged_backlog(
@@ -326,7 +319,7 @@ def run_nightly_jobs(store: SnapshotStore, table: Callable[[str], DataFrame]) ->
 
     def registry() -> DataFrame:
         if not first:
-            first.append(registry_entries(store, table("gazetteer")))
+            first.append(ops.registry_entries(table("gazetteer")))
         return first[0]
 
     def book() -> tuple[str, dict]:
@@ -372,6 +365,23 @@ def rebuild_address_resolution(spark: SparkSession, tables_dir: str, run_at=None
         .select(*BOOK_RESULT)
 
 
+# =============================================================== repair and dispatch
+def repair_resolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the address results with one valid match per address, so that the next run resolves the others."""
+    store = open_store(spark, "repair_resolved_addresses", tables_dir, ["address_resolved"])
+    (book,) = load(spark, tables_dir, "address_book")
+    before = store.folders("address_resolved")
+    store.replace({"address_resolved": ops.valid_results(store.read("address_resolved"), book)},
+                  job="repair_resolved_addresses", based_on={"address_resolved": before})
+    return store.read("address_resolved")
+
+
+def customer_delivery_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's latest home-delivery address with its resolved road address, for dispatch."""
+    delivery, done = load(spark, tables_dir, "delivery", "delivery_resolved")
+    return ops.latest_deliveries(delivery, done)
+
+
 # =============================================================== purge and retry
 # Purges publish the results without misses.  Folders appended by the jobs
 # above carry their miss count, so folders without misses are kept unread and
@@ -453,10 +463,11 @@ def resolve_delivery_from_responses(spark: SparkSession, tables_dir: str,
     store = open_store(spark, "resolve_delivery_from_responses", tables_dir,
                        ["delivery_resolved"])
     delivery, resp = load(spark, tables_dir, "delivery", "lookup_response")
+    answers = ops.stored_answers(resp)
     passes = []
     for number, column in ((1, "address"), (2, "street_address")):
         pending = ops.pending_delivery_rows(delivery, store.read("delivery_resolved"), column)
-        classified = ops.resolve_with_responses(pending, resp).withColumn("pass", F.lit(number))
+        classified = ops.resolve_with_responses(pending, None, answers=answers).withColumn("pass", F.lit(number))
         staged, counts = _checkpointed(store, f"delivery_pass{number}", classified,
                                        count_status=True)
         store.append("delivery_resolved",

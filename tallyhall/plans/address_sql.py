@@ -222,3 +222,25 @@ WITH pending AS (
   WHERE active = 'Y' AND {eligible('address')}
     AND NOT EXISTS (SELECT 1 FROM address_resolved r WHERE r.address_id = b.address_id))
 SELECT strftime(created_at, '%Y-%m') AS created_month, count(*) AS pending FROM pending GROUP BY 1"""
+
+CUSTOMER_DELIVERY_ADDRESSES_SQL = """
+WITH latest AS (
+  SELECT * FROM delivery WHERE address_type = '0001'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY registered_at DESC NULLS LAST, seq DESC) = 1),
+matches AS (
+  SELECT customer_id, seq, resolved_at, road_address, nullif(building_code, '') AS building_code,
+         nullif(zip_code, '') AS zip_code
+  FROM delivery_resolved WHERE road_address <> ''
+  QUALIFY row_number() OVER (PARTITION BY customer_id, seq ORDER BY resolved_at DESC NULLS LAST,
+    nullif(building_code, '') NULLS LAST, road_address, nullif(zip_code, '') NULLS LAST) = 1)
+SELECT customer_id, seq, registered_at, address, street_address, road_address, building_code, zip_code
+FROM latest LEFT JOIN matches USING (customer_id, seq)"""
+
+REPAIR_RESOLVED_ADDRESSES_SQL = """
+SELECT address_id, address, road_address, nullif(building_code, '') AS building_code,
+       nullif(zip_code, '') AS zip_code, resolved_at
+FROM address_resolved r
+WHERE road_address <> '' AND EXISTS (
+  SELECT 1 FROM address_book b WHERE b.address_id = r.address_id AND b.address = r.address)
+QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY resolved_at DESC NULLS LAST,
+  nullif(building_code, '') NULLS LAST, road_address, nullif(zip_code, '') NULLS LAST) = 1"""

@@ -185,6 +185,19 @@ def benefit_sync_audit(spark: SparkSession, tables_dir: str, as_of=RUN_DATE) ->
     return read_rows.unionByName(group_count)
 
 
+def double_posting_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sums inflated by usage rows posted twice, with the corrected sum to pay back from."""
+    (usage,) = load(spark, tables_dir, "benefit_usage")
+    return ops.double_postings(usage)
+
+
+def group_usage_against_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly group usage above the limit of the group's discount plan, over the whole history."""
+    usage, groups, plans = load(spark, tables_dir, "benefit_usage", "discount_group", "discount_plan")
+    staging = ops.monthly_sums(usage.where(F.col("used_at").isNotNull()))
+    return ops.over_limit(group_rows(staging, _dims(spark, tables_dir)), groups, plans)
+
+
 # =============================================================== jobs
 def sync_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[DataFrame],
                      as_of=RUN_DATE, job: str = "sync_benefit_usage") -> dict:

@@ -136,3 +136,16 @@ SELECT 'usage_rows' AS metric, count(*) AS value FROM benefit_usage WHERE used_a
 UNION ALL SELECT 'boundary_rows', count(*) FROM benefit_usage WHERE used_at = {START}
 UNION ALL SELECT 'staging_rows', count(*) FROM staging
 UNION ALL SELECT 'group_rows', count(*) FROM groups"""
+
+DOUBLE_POSTING_CORRECTIONS_SQL = """
+WITH postings AS (SELECT *, count(*) AS n FROM benefit_usage GROUP BY ALL)
+SELECT employee_id, strftime(used_at, '%Y-%m') AS use_month, channel, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+       CAST(sum(member_price * quantity * n) AS DECIMAL(38,0)) AS posted,
+       CAST(sum(member_price * quantity) AS DECIMAL(38,0)) AS corrected
+FROM postings GROUP BY ALL HAVING sum(n - 1) > 0"""
+
+GROUP_USAGE_AGAINST_LIMITS_SQL = f"""
+SELECT u.employee_id, u.group_id, u.use_date, CAST(g.plan_id AS INT) AS plan_id, u.amount, p.monthly_limit,
+       CAST(u.amount - p.monthly_limit AS DECIMAL(38,0)) AS excess
+FROM ({BACKFILL_BENEFIT_USAGE_SQL}) u JOIN (SELECT DISTINCT group_id, plan_id FROM discount_group) g USING (group_id)
+JOIN discount_plan p ON p.plan_id = g.plan_id WHERE u.amount > p.monthly_limit"""

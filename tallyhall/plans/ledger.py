@@ -4,18 +4,21 @@ The ledger is rebuilt in full on every run from the employee-shop orders: one
 row per order line, employee discount, legacy channel and rate chain, net of
 cancellations and claims, stamped with the employee's member segments.  The
 segment stamp happens before the single write, so the rebuilt ledger is
-published in one step and a reload resets segments and settlement fields.
+published in one step.  Rows settled earlier stay settled.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_label
 from tallyhall.operators import ledger as ops
+from tallyhall.operators.benefits import usage_amount
 from tallyhall.plans import load, open_store
 from tallyhall.sources.store import SnapshotStore
 
@@ -24,16 +27,18 @@ log = logging.getLogger(__name__)
 LEDGER_SOURCES = ("shop_order", "channel_map", "discount_group", "brand_group")
 
 
-def _ledger_rows(spark: SparkSession, tables_dir: str, keep_ids: bool = False) -> DataFrame:
+def _ledger_rows(spark: SparkSession, tables_dir: str, keep_ids: bool = False,
+                 discount_types: Sequence[str] | None = (ops.EMPLOYEE_DISCOUNT,)) -> DataFrame:
     orders, cmap, dgroup, bgroup = load(spark, tables_dir, *LEDGER_SOURCES)
-    return ops.build_ledger_rows(orders, cmap, dgroup, bgroup, keep_ids=keep_ids)
+    return ops.build_ledger_rows(orders, cmap, dgroup, bgroup, keep_ids, discount_types)
 
 
-def stamped_ledger(spark: SparkSession, tables_dir: str, keep_ids: bool = False) -> DataFrame:
+def stamped_ledger(spark: SparkSession, tables_dir: str, keep_ids: bool = False,
+                   discount_types: Sequence[str] | None = (ops.EMPLOYEE_DISCOUNT,)) -> DataFrame:
     """The rebuilt ledger with segments; fails if member values are ambiguous."""
     (employee,) = load(spark, tables_dir, "employee")
     ops.check_unique_members(employee)
-    return ops.stamp_segments(_ledger_rows(spark, tables_dir, keep_ids), employee)
+    return ops.stamp_segments(_ledger_rows(spark, tables_dir, keep_ids, discount_types), employee)
 
 
 # =============================================================== order views
@@ -152,6 +157,23 @@ def ledger_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.unionByName(rest)
 
 
+def combined_benefit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount usage per employee, month and channel, from the usage history and the ledger together."""
+    (usage,) = load(spark, tables_dir, "benefit_usage")
+    money = "decimal(38,4)"
+    history = usage.select("employee_id", month_label("used_at").alias("use_month"), "channel",
+                           usage_amount().cast("decimal(38,0)").alias("history"), F.lit(None).cast(money).alias("ledger"))
+    bought = _ledger_rows(spark, tables_dir).select(
+        F.col("employee_number").alias("employee_id"), month_label("use_dt").alias("use_month"),
+        F.col("chnn_no").alias("channel"), F.lit(None).cast("decimal(38,0)").alias("history"),
+        (F.col("member_price") * F.col("goods_cnt")).cast(money).alias("ledger"))
+    sums = history.unionByName(bought).groupBy("employee_id", "use_month", "channel").agg(
+        F.sum("history").cast("decimal(38,0)").alias("history_amount"), F.sum("ledger").cast(money).alias("ledger_amount"))
+    both = F.coalesce("history_amount", F.lit(0)).cast(money) + F.coalesce("ledger_amount", F.lit(0)).cast(money)
+    found = F.col("history_amount").isNotNull() | F.col("ledger_amount").isNotNull()
+    return sums.withColumn("total", F.when(found, both).cast(money))
+
+
 # =============================================================== job
 def sync_ledger_job(store: SnapshotStore, orders: DataFrame, channel_map: DataFrame,
                     discount_group: DataFrame, brand_group: DataFrame, employee: DataFrame,
@@ -159,17 +181,50 @@ def sync_ledger_job(store: SnapshotStore, orders: DataFrame, channel_map: DataFr
     """Rebuild the whole ledger and publish it as one new version.
 
     Fails before writing anything if an employee has two different member
-    values.  The row count is observed during the write.
+    values.  The row count is observed during the write.  Rows that are settled
+    in the present ledger stay settled.
     """
     ops.check_unique_members(employee)
-    ledger = ops.stamp_segments(
-        ops.build_ledger_rows(orders, channel_map, discount_group, brand_group), employee)
-    result = store.replace({"purchase_ledger": ledger}, job=job,
+    before = store.folders("purchase_ledger")
+    earlier = store.read("purchase_ledger")
+    ledger = ops.keep_settlements(ops.stamp_segments(
+        ops.build_ledger_rows(orders, channel_map, discount_group, brand_group), employee), earlier)
+    result = store.replace({"purchase_ledger": ledger}, job=job, based_on={"purchase_ledger": before},
                            observe={"purchase_ledger": {"rows": F.count(F.lit(1))}})
     log.info("%s: %s", job, result["metrics"])
     return result["folders"]["purchase_ledger"], result["metrics"]
 
 
+def settle_month_job(store: SnapshotStore, month: dt.date, settle_date: dt.datetime,
+                     job: str = "settle_ledger_month") -> str:
+    """Mark one month's rows of the written ledger as settled, as a new version; returns its folder."""
+    before = store.folders("purchase_ledger")
+    settled = ops.settle_month(store.read("purchase_ledger"), month, settle_date)
+    return store.replace({"purchase_ledger": settled}, job=job,
+                         based_on={"purchase_ledger": before})["folders"]["purchase_ledger"]
+
+
+def settle_ledger_month(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2024, 10, 1),
+                        settle_date: dt.datetime = dt.datetime(2024, 10, 25)) -> DataFrame:
+    """Settle a month of the ledger as it stood on the settle date, then reload the ledger from all orders.
+
+    Orders placed since then are not settled, also if they fall into the month.
+    """
+    store = open_store(spark, "settle_ledger_month", tables_dir, empty=["purchase_ledger"])
+    orders, *dims = load(spark, tables_dir, *LEDGER_SOURCES, "employee")
+    sync_ledger_job(store, orders.where(F.col("ordered_at") < F.lit(settle_date)), *dims)
+    settle_month_job(store, month, settle_date)
+    sync_ledger_job(store, orders, *dims)
+    return store.read("purchase_ledger")
+
+
+def purchase_ledgers_by_discount_type(spark: SparkSession, tables_dir: str,
+                                      discount_types: Sequence[str] | None = None) -> DataFrame:
+    """The purchase ledger of each discount type (None: of all types in the orders)."""
+    ledger = stamped_ledger(spark, tables_dir, keep_ids=True, discount_types=discount_types)
+    return ledger.select("discount_type", *ops.LEDGER_COLUMNS)
+
+
 def sync_purchase_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the purchase ledger and return it as written."""
     store = open_store(spark, "sync_purchase_ledger", tables_dir, empty=["purchase_ledger"])

@@ -186,3 +186,24 @@ WITH {_LEDGER}
 SELECT chnn_no, strftime(use_dt, '%Y-%m') AS use_month, count(*) AS rows,
        CAST(sum(goods_cnt) AS BIGINT) AS goods, CAST(sum(total_price) AS DECIMAL(38,0)) AS total
 FROM stamped_ids GROUP BY ALL"""
+
+COMBINED_BENEFIT_USAGE_SQL = f"""
+WITH both_sources AS (
+  SELECT employee_id, strftime(used_at, '%Y-%m') AS use_month, channel, member_price * quantity AS h, NULL AS l
+  FROM benefit_usage
+  UNION ALL
+  SELECT employee_number, strftime(use_dt, '%Y-%m'), chnn_no, NULL, member_price * goods_cnt
+  FROM ({BUILD_LEDGER_ROWS_SQL}))
+SELECT employee_id, use_month, channel, CAST(sum(h) AS DECIMAL(38,0)) AS history_amount,
+       CAST(sum(l) AS DECIMAL(38,4)) AS ledger_amount,
+       CAST(CASE WHEN sum(h) IS NOT NULL OR sum(l) IS NOT NULL
+                 THEN coalesce(sum(h), 0) + coalesce(sum(l), 0) END AS DECIMAL(38,4)) AS total
+FROM both_sources GROUP BY ALL"""
+
+SETTLE_LEDGER_MONTH_SQL = f"""
+WITH ledger AS ({SYNC_PURCHASE_LEDGER_SQL}),
+flagged AS (
+  SELECT *, coalesce(use_dt >= '2024-10-01' AND use_dt < '2024-11-01' AND mst_ord_no IN (
+    SELECT order_no FROM shop_order WHERE ordered_at < '2024-10-25'), false) AS settled FROM ledger)
+SELECT * EXCLUDE (settled) REPLACE (CASE WHEN settled THEN 'Y' ELSE 'N' END AS settle_fg,
+  CASE WHEN settled THEN TIMESTAMP '2024-10-25' END AS settle_date) FROM flagged"""

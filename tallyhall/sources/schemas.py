@@ -38,6 +38,7 @@ _DDL = {
     "discount_group":
         "group_id int, plan_id int, name string, entity_ids array<string>, "
         "brand_group_ids array<int>",
+    "discount_plan": "plan_id bigint, name string, monthly_limit decimal(18,0)",
     "employee":
         "employee_id string, entity_id string, member struct<segment1: string, segment2: string>",
     # Employee-shop orders as nested documents: lines with discounts, claims with lines.

@@ -10,7 +10,6 @@ running and picks up new files as they land.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from tallyhall.functions.dates import window_bounds
 from tallyhall.operators import address as addr
 from tallyhall.operators import benefits as ben
 from tallyhall.operators import ledger as led
-from tallyhall.operators.tables import done_keys_among
 from tallyhall.sources.store import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -48,31 +46,21 @@ def _stamp(df: DataFrame) -> DataFrame:
     return df.withColumn("resolved_at", F.localtimestamp())
 
 
-def _registry(store: SnapshotStore, gazetteer: DataFrame) -> DataFrame:
-    """One entry per match key, written once under the store for every micro-batch."""
-    folder = f"{store.root}/_work/first_candidates-{uuid.uuid4().hex[:8]}"
-    addr.first_candidates(gazetteer).write.parquet(folder)
-    return store.spark.read.parquet(folder)
-
-
 def resolve_address_stream(store: SnapshotStore, book_stream: DataFrame, gazetteer: DataFrame,
                            checkpoint: str, name: str = "address_book_stream",
                            available_now: bool = True) -> StreamingQuery:
     """Resolve address-book rows as they arrive; ``address_resolved`` is the progress marker.
 
     Every batch anti-joins against the results table as committed so far, so
-    an id is appended at most once even if it arrives again; only the stored
-    keys that occur in the batch are gathered (see
-    :func:`~tallyhall.operators.tables.done_keys_among`).
+    an id is appended at most once even if it arrives again.
     """
-    first = _registry(store, gazetteer)
+    first = addr.registry_entries(gazetteer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "address_resolved", name, batch_id):
             return
-        done = done_keys_among(batch, store.read("address_resolved"), addr.BOOK_KEY)
         # An id that arrives twice in one batch is resolved once.
-        pending = addr.pending_book_rows(batch, done).dropDuplicates(addr.BOOK_KEY)
+        pending = addr.pending_book_rows(batch, store.read("address_resolved")).dropDuplicates(addr.BOOK_KEY)
         store.append("address_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
                      job=f"{name}:{batch_id}", progress=(name, batch_id),
                      track_nulls=["road_address"])
@@ -88,13 +76,12 @@ def resolve_delivery_stream(store: SnapshotStore, delivery_stream: DataFrame,
 
     Repeated rows of one key, in one batch or across batches, give one result.
     """
-    first = _registry(store, gazetteer)
+    first = addr.registry_entries(gazetteer)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "delivery_resolved", name, batch_id):
             return
-        done = done_keys_among(batch, store.read("delivery_resolved"), addr.DELIVERY_KEY)
-        pending = addr.pending_delivery_fallback(batch, done)
+        pending = addr.pending_delivery_fallback(batch, store.read("delivery_resolved"))
         store.append("delivery_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
                      job=f"{name}:{batch_id}", progress=(name, batch_id),
                      track_nulls=["road_address"])
@@ -156,9 +143,12 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
         for k in key:
             term = window[k].eqNullSafe(batch[k])
             cond = term if cond is None else cond & term
-        kept = window.join(batch.select(*key), cond, "left_anti")
-        merged = kept.unionByName(batch.select(*key, "amount"))
-        folder, _ = store.write_version(table, merged)
+        batch.persist()  # read twice below
+        try:
+            kept = window.join(batch.select(*key), cond, "left_anti")
+            folder, _ = store.write_version(table, kept.unionByName(batch.select(*key, "amount")))
+        finally:
+            batch.unpersist()
         store.publish({table: older + [folder]}, job=f"{name}:{batch_id}",
                       progress=(name, batch_id),
                       tags={table: {"window": {"label": label, "path": folder,
@@ -185,12 +175,13 @@ def purchase_ledger_stream(store: SnapshotStore, order_stream: DataFrame,
     Member values are checked once, before the stream starts.
     """
     led.check_unique_members(employee)
+    rates = led.rate_table(discount_group, brand_group)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "purchase_ledger", name, batch_id):
             return
         rows = led.stamp_segments(
-            led.build_ledger_rows(batch, channel_map, discount_group, brand_group), employee)
+            led.build_ledger_rows(batch, channel_map, discount_group, brand_group, rates=rates), employee)
         store.append("purchase_ledger", rows, job=f"{name}:{batch_id}",
                      progress=(name, batch_id))
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("address_book", "address_resolved", "delivery", "delivery_resolved", "gazetteer",
-          "lookup_response", "benefit_usage", "channel_map", "brand_group", "discount_group",
+          "lookup_response", "benefit_usage", "channel_map", "brand_group", "discount_group", "discount_plan",
           "employee", "shop_order", "lineitem")
 
 

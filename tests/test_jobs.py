@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhall.functions.address import address_key
 from tallyhall.operators import address as addr
-from tallyhall.plans import address, benefits, load, open_store
+from tallyhall.plans import address, benefits, ledger, load, open_store
 from tallyhall.plans.address import resolve_book_job
 from tallyhall.sources.store import CommitConflict, SnapshotStore
 from tests.conftest import data_dir
@@ -337,3 +337,14 @@ def test_window_split_is_redone_after_another_write(spark, tmp_path):
     assert split != older
     assert sorted(r.employee_id for r in window_now.collect()) == ["e1", "e2"]
     assert [r.use_month for r in spark.read.schema(schema).parquet(*split).collect()] == ["2024-09"]
+
+
+def test_each_discount_type_has_its_own_ledger(spark):
+    tables = data_dir("sf0.001")
+    both = ledger.purchase_ledgers_by_discount_type(spark, tables)
+    employee = both.where(F.col("discount_type") == "GOODS_DISCOUNT_TP.EMPLOYEE").drop("discount_type")
+    ours = ledger.sync_purchase_ledger(spark, tables)
+    assert employee.exceptAll(ours).isEmpty() and ours.exceptAll(employee).isEmpty()
+    for (kind,) in both.select("discount_type").distinct().collect():
+        one = ledger.purchase_ledgers_by_discount_type(spark, tables, [kind])
+        assert one.count() == both.where(F.col("discount_type") == kind).count() > 0

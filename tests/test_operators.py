@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators import address as addr
 from tallyhall.operators import benefits as ben
 from tallyhall.operators import ledger as led
-from tallyhall.operators.tables import replace_range, update_from, update_where
+from tallyhall.operators.tables import update_from, update_where
 from tallyhall.sources.schemas import SCHEMAS
 
 
@@ -115,15 +115,6 @@ def test_unmapped_reasons(spark):
     assert got == {("E1", "B"): "channel", ("E2", "A"): "employee"}
 
 
-def test_replace_range_drops_months_without_fresh_rows(spark):
-    schema = SCHEMAS["usage_monthly"]
-    target = spark.createDataFrame([("E", m, "A", Decimal(1)) for m in ("2024-04", "2024-05", "2024-06")]
-                                   + [("E", None, "A", Decimal(1))], schema)
-    fresh = spark.createDataFrame([("E", "2024-05", "A", Decimal(9))], schema)
-    got = sorted((r.use_month or "", r.amount) for r in replace_range(target, fresh, "use_month", "2024-05").collect())
-    assert got == [("", Decimal(1)), ("2024-04", Decimal(1)), ("2024-05", Decimal(9))]
-
-
 def order(order_id, employee, lines, claims=(), dated=True):
     dates = (dt.datetime(2024, 3, 1), None) if dated else None
     return (order_id, f"O{order_id}", employee, dt.datetime(2024, 3, 1), dates, list(lines), list(claims))
@@ -190,18 +181,6 @@ def test_update_where_and_update_from(spark):
     assert [r.lot for r in out] == [None, None]
 
 
-def test_done_keys_among_is_bounded_by_the_batch(spark):
-    from tallyhall.operators.tables import done_keys_among
-    done = spark.createDataFrame([(i,) for i in range(100)] + [(5,)], "address_id long")
-    batch = spark.createDataFrame([(5, "a"), (500, "b")], "address_id long, address string")
-    small = done_keys_among(batch, done, ["address_id"])
-    assert [r.address_id for r in small.collect()] == [5]
-    plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    big = done_keys_among(batch, done, ["address_id"], limit_rows=1)
-    assert big.count() == 101
-
-
 def test_parameterized_query_binds_values(spark):
     from tallyhall.sources.sql import parameterized_query
     usage = table(spark, USAGE, [usage_row("E1", "A", dt.datetime(2024, 10, 5), 10, 1),
@@ -220,19 +199,15 @@ def test_filter_street_addresses(spark):
     assert addr.filter_street_addresses(df).count() == 1
 
 
-def test_hot_split_join_equals_plain_left_join(spark):
-    from tallyhall.operators.address import left_join_hot_split
-
-    # Key 'a' is hot (6 rows), 'b' is cold, 'z' has no side row, one key is null.
-    rows = spark.createDataFrame(
-        [(i, "a") for i in range(6)] + [(10, "b"), (11, "b"), (12, "z"), (13, None)],
-        "id int, k string")
-    side = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "sk string, v int")
-    for threshold in (3, 100):
-        got = sorted(tuple(r) for r in
-                     left_join_hot_split(rows, "k", side, "sk", threshold).select(
-                         "id", "k", "v").collect())
-        want = sorted(tuple(r) for r in rows.join(side, rows["k"] == side["sk"], "left")
-                      .select("id", "k", "v").collect())
-        assert got == want
-        assert len(got) == rows.count()
+def test_settled_rows_survive_a_reload_with_later_claims(spark):
+    ledger = spark.createDataFrame(
+        [("O1", "E1", dt.datetime(2024, 10, 31, 23), 1, 5, "A", 100, "N", None),
+         ("O2", "E1", dt.datetime(2024, 11, 1), 1, 5, "A", 100, "N", None),
+         ("O3", "E1", None, 1, None, "A", 100, "N", None)],
+        "mst_ord_no string, employee_number string, use_dt timestamp_ntz, pod_seq int, goods_no long, "
+        "chnn_no string, total_price int, settle_fg string, settle_date timestamp_ntz")
+    day = dt.datetime(2024, 11, 5)
+    settled = led.settle_month(ledger, dt.date(2024, 10, 1), day)
+    reloaded = led.keep_settlements(ledger.union(ledger).withColumn("total_price", F.lit(60)), settled)
+    got = sorted((r.mst_ord_no, r.total_price, r.settle_fg, r.settle_date) for r in reloaded.collect())
+    assert got == [("O1", 60, "Y", day)] * 2 + [("O2", 60, "N", None)] * 2 + [("O3", 60, "N", None)] * 2

@@ -1,7 +1,10 @@
 """Plan shape: no Python evaluation, no cartesian products, filters reach the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhall.operators import address as ops_address
+from tallyhall.operators import ledger as ops_ledger
 from tallyhall.plans import address, benefits, ledger
 from tests.conftest import data_dir
 
@@ -39,39 +42,45 @@ def test_ledger_does_not_shuffle_order_lines(spark):
     assert "Exchange" not in plan_text(df)
 
 
-def test_hot_address_key_is_joined_map_side_and_exact(spark):
-    """A third of the rows share one key: those rows meet a broadcast, rows stay whole."""
-    from pyspark.sql import functions as F
+def test_many_discount_groups_do_not_shuffle_order_lines(spark):
+    from tallyhall.plans import load
 
-    from tallyhall.functions.address import address_key
-    from tallyhall.operators import address as ops
+    orders, cmap = load(spark, data_dir("sf0.001"), "shop_order", "channel_map")
+    groups = spark.range(3000).selectExpr("int(id) as group_id", "1 as plan_id", "'g' as name",
+                                          "array('C1') as entity_ids", "array(int(id)) as brand_group_ids")
+    brands = spark.range(3000).selectExpr("int(id) as brand_group_id", "'b' as name", "10 as discount_ratio",
+                                          "array(int(id), int(id) + 1) as brand_ids")
+    text = plan_text(ops_ledger.build_ledger_rows(orders, cmap, groups, brands))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "Exchange" not in text.replace("BroadcastExchange", "")
 
+
+def test_popular_address_is_split_over_tasks(spark):
+    """A third of the rows share one address."""
     hot = "서울특별시 세종대로 110"
     n = 30_000
-    rows = spark.range(n).select(
+    rows = spark.range(0, n, 1, 4).select(
         F.col("id").alias("address_id"),
         F.when(F.col("id") % 3 == 0, F.lit(hot))
-        .otherwise(F.concat(F.lit("서울특별시 테스트로 "), F.col("id").cast("string")))
-        .alias("address"))
-    registry = spark.range(0, n, 7).select(
-        F.lit("서울특별시").alias("province"), F.lit("테스트로").alias("road"),
-        F.col("id").cast("string").alias("main_no"), F.lit("0").alias("sub_no"),
-        F.lit(1).alias("candidate_rank"), F.format_string("B%08d", "id").alias("building_code"),
-        F.lit("road").alias("road_address"), F.lit("00000").alias("zip_code"),
-        F.lit("d").alias("district"))
-    registry = registry.unionByName(spark.createDataFrame(
-        [("서울특별시", "세종대로", "110", "0", 1, "HOT", "road", "04524", "d")], registry.schema))
-    keyed = rows.withColumn("key", address_key("address"))
-    first = ops.first_candidates(registry)
-    hot_rows = len(range(0, n, 3))
-    matched = hot_rows + sum(1 for i in range(n) if i % 3 and i % 7 == 0)
-    for threshold in (1_000, ops.HOT_KEY_ROWS):
-        out = ops.match_gazetteer(keyed, first, hot_rows=threshold)
-        got = out.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("address_id").alias("ids"),
-                      F.count_if("matched").alias("matched"),
-                      F.count_if(F.col("building_code") == "HOT").alias("hot")).first()
-        assert (got.n, got.ids, got.matched, got.hot) == (n, n, matched, hot_rows)
-    plan = ops.match_gazetteer(keyed, first, hot_rows=1_000)
-    plan.write.format("noop").mode("overwrite").save()
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text and "LeftOuter" in text
+        .otherwise(F.concat(F.lit("서울특별시 테스트로 "), F.col("id").cast("string"))).alias("address"))
+    registry = spark.createDataFrame(
+        [("서울특별시", "세종대로", "110", "0", 1, "HOT", "road", "04524", "d")],
+        "province string, road string, main_no string, sub_no string, candidate_rank int, building_code string, "
+        "road_address string, zip_code string, district string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        out = ops_address.resolve_rows(rows, registry)
+        found = out.collect()
+        text = plan_text(out)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len({r.address_id for r in found}) == len(found) == n
+    assert sum(r.matched for r in found) == sum(r.building_code == "HOT" for r in found) == n // 3
+    assert "skew=true" in text
