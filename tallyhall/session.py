@@ -14,9 +14,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes, so a
 # dimension that turns out small is broadcast, and a skewed partition of a
-# plain shuffle join is split across tasks.  Known hot keys are handled in
-# the plans themselves: usage is summed per employee before any join, and
-# popular address keys are joined map-side.
+# shuffle join, such as a popular address, is split across tasks.  Usage is
+# summed per employee before any join.
 #
 # On a large cluster start with many shuffle partitions and let AQE coalesce
 # them to the advisory size: partitions then fit executor memory whatever the
