@@ -5,30 +5,34 @@ otherwise than after its own suffix, by a likelihood test.  A word's probability
 context in the tree that the text before it ends in, smoothed towards that of the shorter one, down to
 the words' own shares in the corpus.
 
-A word sequence enters the tree only if it makes up ``LEAST_SHARE`` of all training words.  There are at most
-1 / ``LEAST_SHARE`` such sequences of each length, whatever the size of the corpus: that bounds what is broadcast.
-Counts of all other words stay distributed.
+Every word sequence that occurs ``LEAST_COUNT`` times in training can enter the tree, so the tree grows with the
+corpus.  It is a distributed table of weights: a text's score is the sum of the weights of all sequences in it.
+Only the weights of the most frequent sequences are broadcast.  Texts meet the others in a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.texts import blocks, documents, id_and_text, id_fold, staged
 
 DEPTH = 2
-LEAST_SHARE = 1e-6
 LEAST_COUNT = 4
 SMOOTHING = 5.0
-HELD_WORDS = 400_000  # distinct words, or as many sequences times ten, that a task counts before it hands them on
+FREQUENT_SHARE = 1e-6  # of all training words; at most 1 / FREQUENT_SHARE sequences of a length are as frequent
+HELD_WORDS = 400_000  # distinct words, or as many sequences times five, that a task counts before it hands them on
+BLOCK_BYTES = 4 << 20
+FILTER_BITS = 21  # a filter has 2 ** FILTER_BITS numbers of 64 bits
 FOLDS = 7
 HELD_OUT = 2
 
@@ -36,76 +40,62 @@ HELD_OUT = 2
 END = b""
 
 
-@dataclass
-class Level:
-    """Word sequences of one length: ``key`` (context, last word) in order, log10 probability of the last word
-    after the others, and the log10 weight that the sequence, as a context, leaves to its suffix."""
-
-    key: np.ndarray
-    log_p: np.ndarray
-    log_rest: np.ndarray
+def word_key(word: bytes) -> int:
+    """The word's hash, as Spark's xxhash64 gives it, unsigned."""
+    return xxhash.xxh64_intdigest(word, 42)
 
 
 @dataclass
-class SuffixTree:
-    """The frequent words with their numbers, and the levels of sequences from one word up."""
+class Tokens:
+    """The distinct ``words`` of some texts and, in text order, the number of each token's word."""
 
-    words: dict[bytes, int]
-    log_share: np.ndarray
-    levels: list[Level] = field(default_factory=list)
+    words: list[bytes]
+    at: np.ndarray
+    ends: np.ndarray
 
-    def tokens(self, texts: Iterable[bytes], other: dict[bytes, int]) -> np.ndarray:
-        """Word numbers of all texts, each closed by the end token; ``other`` numbers unknown words from -1 down."""
+    @classmethod
+    def of(cls, texts: Iterable[bytes]) -> Tokens:
         said: list[bytes] = []
         for text in texts:
             said += text.lower().split()
             said.append(END)
-        number = self.words.get
-        found = np.fromiter((number(w, -1) for w in said), np.int64, len(said))
-        for at in np.flatnonzero(found < 0).tolist():
-            found[at] = other.setdefault(said[at], -1 - len(other))
-        return found
+        number: defaultdict[bytes, int] = defaultdict(numbers().__next__)
+        at = np.fromiter(map(number.__getitem__, said), np.int64, len(said))
+        return cls([*number], at, np.flatnonzero(at == number[END]))
 
-    def states(self, tokens: np.ndarray, levels: int) -> list[np.ndarray]:
-        """For each length the sequence in the tree that ends at each token, or -1.
+    def sequences(self, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from two words to ``depth`` + 1: the places of the sequences' last tokens, and the
+        64-bit keys of the sequences, of their contexts (without the last word) and suffixes (without the first).
 
-        The text before the first word is the end token of the last text, and nothing before that.
+        Before a text's first word stands an end token, and nothing before that.
         """
-        found = [np.where(tokens >= 0, tokens, -1)]
-        for level in self.levels[:levels]:
-            before = np.append(self.words[END] if len(found) == 1 else -1, found[-1][:-1])
-            if len(found) > 1:
-                before[np.append(True, tokens[:-1] == self.words[END])] = -1
-            found.append(self.lookup(level, before, tokens))
-        return found
-
-    def lookup(self, level: Level, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        key = before * len(self.words) + tokens
-        at = np.minimum(np.searchsorted(level.key, key), max(len(level.key) - 1, 0))
-        if not len(level.key):
-            return np.full(len(tokens), -1)
-        return np.where((before >= 0) & (tokens >= 0) & (level.key[at] == key), at, -1)
-
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token; for words outside the tree only what contexts leave to them."""
-        log_p = np.where(tokens >= 0, self.log_share[np.maximum(tokens, 0)], 0.0)
-        start = np.append(True, tokens[:-1] == self.words[END])
-        context = np.append(self.words[END], np.where(tokens >= 0, tokens, -1)[:-1])
-        for i, level in enumerate(self.levels):
-            rest = self.rests[i][np.maximum(context, 0)]
-            found = self.lookup(level, context, tokens)
-            log_p = np.where(found >= 0, level.log_p[np.maximum(found, 0)] if len(level.key) else 0.0,
-                             log_p + np.where(context >= 0, rest, 0.0))
-            context = np.append(-1, found[:-1])
-            context[start] = -1
-        return log_p
-
-    @property
-    def rests(self) -> list[np.ndarray]:
-        """Of the contexts of each level, the weight they leave to their suffix."""
-        return [self.word_rest, *(np.append(level.log_rest, 0.0) for level in self.levels)]
-
-    word_rest: np.ndarray | None = None
+        key = self.keys()
+        before, there = np.append(np.uint64(word_key(END)), key[:-1]), np.ones(len(key), bool)
+        start = np.zeros(len(key), bool)
+        start[np.append(0, self.ends[:-1] + 1)] = True
+        for _ in range(depth):
+            longer = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + key
+            at = np.flatnonzero(there)
+            yield at, longer[at], before[at], key[at]
+            key, before = longer, np.append(np.uint64(0), longer[:-1])
+            there = np.append(False, there[:-1]) & ~start
+
+    def keys(self) -> np.ndarray:
+        return np.array([word_key(w) for w in self.words], np.uint64)[self.at]
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit set for each ``key``.  Its size is fixed: with more keys it lets more others pass, and never stops a key."""
+    found = keys.groupBy(F.expr(f"key & {(1 << FILTER_BITS) - 1}").alias("at")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(key, {FILTER_BITS}) & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    found = bits[key & np.uint64((1 << FILTER_BITS) - 1)] >> (key >> np.uint64(FILTER_BITS) & np.uint64(63))
+    return (found & np.uint64(1)).astype(bool)
 
 
 def _counted(count: Counter[bytes]) -> pa.RecordBatch:
@@ -128,135 +118,177 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(of_batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _sequence_counts(texts: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the sequences one word longer than the tree's that occur ``least`` times."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-    depth = len(tree.levels)
+def sequence_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and count ``n`` of the sequences of ``length`` words and one that occur often
+    enough.  They do so only if context and suffix do, which are in ``shorter``."""
+    shared = texts.sparkSession.sparkContext.broadcast(key_filter(shorter))
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(held, axis=1)
+        _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
+        return pa.record_batch([*rows[:, first].view(np.int64), n], ["key", "context", "suffix", "n"])
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
         held: list[np.ndarray] = []
-        for block in blocks(batches):
-            tokens = tree.tokens((t.as_py() for t in block["text"]), {})
-            state = tree.states(tokens, depth)[-1]
-            before = np.append(tree.words[END] if not depth else -1, state[:-1])
-            if depth:
-                before[np.append(True, tokens[:-1] == tree.words[END])] = -1
-            # A sequence can be frequent only if it is so without its first word too.
-            both = (before >= 0) & (tokens >= 0) & (state >= 0)
-            held.append(before[both] * len(tree.words) + tokens[both])
-            if sum(map(len, held)) >= 10 * HELD_WORDS:
-                yield pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
+        for block in blocks(batches, block_bytes=BLOCK_BYTES):
+            *_, (_, key, context, suffix) = Tokens.of(t.as_py() for t in block["text"]).sequences(length)
+            both = passes(shared.value, context) & passes(shared.value, suffix)
+            held.append(np.stack([key[both], context[both], suffix[both]]))
+            if sum(h.shape[1] for h in held) >= 5 * HELD_WORDS:
+                yield summed(held)
                 held = []
         if held:
-            yield pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
+            yield summed(held)
 
-    found = (texts.select("text").mapInArrow(of_batches, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).orderBy("key").toPandas())
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    return (texts.select("text").mapInArrow(of_batches, "key long, context long, suffix long, n long")
+            .groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
-def _judged(context: np.ndarray, n: np.ndarray, in_all: np.ndarray, log_lower: np.ndarray,
-            contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Test contexts and smooth their next words.
+def judged(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Test the sequences' contexts and smooth their last words.
 
-    ``context`` numbers each sequence's context, ``n`` counts the sequence, ``log_lower`` is its last word's log10
-    probability after the context's suffix, and ``contexts`` holds the contexts' counts.  Returns the last words' log10
-    probabilities and the contexts' log10 weights for all other words.
+    ``shorter`` has the count ``n`` of each context, and of each suffix the log10 probability ``log_p`` of its last word.
+    Adds to ``sequences`` that of their own last word, ``log_lower`` after the suffix alone, and ``log_rest``: the
+    log10 weight that the context leaves to its suffix, null where the context does not stay.
     """
-    size = len(contexts)
-    lower = 10.0 ** log_lower
-    known = np.bincount(context, n, size)
-    expected = np.minimum(np.bincount(context, lower, size), 1 - 1e-12)
-    rest = np.maximum(contexts - known, 0)
-    gain = np.bincount(context, n * np.log(n / (contexts[context] * lower)), size)
-    gain = gain + rest * np.log(np.maximum(rest, 1e-300) / np.maximum(contexts * (1 - expected), 1e-300))
-    words = np.bincount(context, minlength=size)
-    stays = (words > 0) & (gain > 3 + 0.5 * words * np.log(np.maximum(contexts, 2)))
+    rows = (sequences.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("all")), "context")
+            .join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_lower")), "suffix"))
+    n, of_all, lower = F.col("n"), F.col("all"), F.pow(F.lit(10.0), "log_lower")
+    contexts = rows.groupBy("context", "all").agg(
+        F.greatest(F.col("all") - F.sum("n"), F.lit(0)).alias("rest"), F.count("*").alias("words"),
+        F.least(F.sum(lower), F.lit(1 - 1e-12)).alias("expected"), F.sum(n * F.log(n / (of_all * lower))).alias("gain"))
+    rest, tiny = F.col("rest"), F.lit(1e-300)
+    gain = F.col("gain") + rest * (F.log(F.greatest(rest, tiny)) - F.log(F.greatest(of_all * (1 - F.col("expected")), tiny)))
     # What unlisted words had, and the smoothing, goes to the suffix: the shares add up to one.
-    left = (rest + SMOOTHING) / (contexts + SMOOTHING)
-    smooth = n / (contexts[context] + SMOOTHING) + left[context] * lower
-    return np.where(stays[context], np.log10(smooth), log_lower), np.where(stays, np.log10(left), 0.0)
-
-
-def grow_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: int,
-              depth: int = DEPTH, least_share: float = LEAST_SHARE) -> SuffixTree:
-    """Grow the tree from the training texts and their word ``counts``, one length at a time."""
-    least = max(least_share * total, LEAST_COUNT)
-    rows = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).orderBy(F.desc("n"), "word").collect()
-    words = {bytes(r["word"]): i for i, r in enumerate(rows)} or {END: 0}
-    n = np.array([r["n"] for r in rows] or [0])
-    tree = SuffixTree(words, np.log10((n + 1) / (total + distinct + 1)))
-    # Of every sequence the one without its first word, and how often it occurs.
-    shorter, context_counts, log_p = np.zeros(len(n), np.int64), n, tree.log_share
+    left = (rest + SMOOTHING) / (of_all + SMOOTHING)
+    stay = contexts.where(gain > 3 + 0.5 * F.col("words") * F.log(F.greatest(of_all, F.lit(2)))).select(
+        "context", F.log10(left).alias("log_rest"))
+    smooth = n / (of_all + SMOOTHING) + F.pow(F.lit(10.0), "log_rest") * lower
+    return rows.join(stay, "context", "left").select(
+        "key", "context", "n", "all", "log_lower", "log_rest", F.coalesce(F.log10(smooth), "log_lower").alias("log_p"))
+
+
+def grow_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: int, depth: int = DEPTH) -> DataFrame:
+    """The tree of the training texts with these word ``counts``: ``key``, count ``n`` and ``weight`` of sequences.
+
+    A context weighs what it leaves to its suffix.  A sequence weighs what its last word's log10 probability has over
+    the one that the suffix gives with that.  So the weights in a text add up to what contexts tell about its words.
+    """
+    shorter = counts.where(F.col("n") >= LEAST_COUNT).select(
+        F.xxhash64("word").alias("key"), "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("log_p"))
+    weights = None
     for length in range(1, depth + 1):
-        key, found = _sequence_counts(texts, tree, least)
-        context, word = np.divmod(key, len(words))
-        if length == 1:
-            suffix, log_lower = word, tree.log_share[word]
-        else:
-            level = tree.levels[-1]
-            suffix = np.searchsorted(level.key, shorter[context] * len(words) + word)
-            log_lower = level.log_p[np.minimum(suffix, max(len(level.key) - 1, 0))] if len(key) else np.empty(0)
-        log_p, rest = _judged(context, found, n, log_lower, context_counts)
-        if length == 1:
-            tree.word_rest = rest
-        else:
-            tree.levels[-1].log_rest = rest
-        tree.levels.append(Level(key, log_p, np.zeros(len(key))))
-        shorter, context_counts = suffix, found
-    return tree
-
-
-def _scored(shared):
-    """For each text the sums over words in the tree, and its other words."""
+        sequences = staged(sequence_counts(texts, shorter, length), "sequences")
+        shorter = staged(judged(sequences, shorter), "tree")
+        kept = shorter.where("log_rest is not null")
+        found = kept.select("key", "n", (F.col("log_p") - F.col("log_lower") - F.col("log_rest")).alias("weight")).unionByName(
+            kept.groupBy(F.col("context").alias("key")).agg(F.first("all").alias("n"), F.first("log_rest").alias("weight")))
+        weights = weights.unionByName(found) if weights else found
+    return staged(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")), "weights")
+
+
+@dataclass
+class Frequent:
+    """The log10 shares of frequent words, the weights of frequent sequences by key, and a filter of the other keys."""
+
+    words: dict[bytes, float]
+    key: np.ndarray
+    weight: np.ndarray
+    others: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, tree: DataFrame, least: float, all_words: int) -> Frequent:
+        words = counts.where(F.col("n") >= least).toArrow()
+        shares = np.log10((words["n"].to_numpy() + 1) / all_words).tolist()
+        found = tree.where(F.col("n") >= least).select("key", "weight").toArrow()
+        key = found["key"].to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(key)
+        return cls(dict(zip(words["word"].to_pylist(), shares)), key[order], found["weight"].to_numpy()[order],
+                   key_filter(tree.where(F.col("n") < least)))
+
+    def weights(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each key, 0 if it is not frequent, and which keys the rest of the tree may have."""
+        if not len(self.key):
+            return np.zeros(len(key)), passes(self.others, key)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        found = self.key[at] == key
+        return np.where(found, self.weight[at], 0.0), ~found & passes(self.others, key)
+
+
+def _lists(row: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
+    """A list for each of the ``rows``, from values in row order."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
+
+
+def _scored(shared, depth: int):
+    """For each text the sums over frequent words and sequences, its other words, and other keys with their counts."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        for block in blocks(batches, block_bytes=4 << 20):
-            other: dict[bytes, int] = {}
-            tokens = tree.tokens((t.as_py() for t in block["text"]), other)
-            ends = np.flatnonzero(tokens == tree.words[END])
-            begins = np.append(0, ends[:-1] + 1)
-            known = tokens >= 0
-            base = np.where(known, tree.log_share[np.maximum(tokens, 0)], 0.0)
-            sums = [np.add.reduceat(x, begins) for x in (np.ones(len(tokens), np.int64), known.astype(np.int64),
-                                                         base, tree.log_probabilities(tokens))]
-            names = pa.array(other.keys(), pa.binary())
-            rare = names.take(pa.array(-1 - tokens[~known]))
-            cuts = np.append(0, np.cumsum(np.add.reduceat((~known).astype(np.int32), begins)))
-            yield pa.record_batch([block["doc_id"], *map(pa.array, sums),
-                                   pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), rare)],
-                                  ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+        frequent = shared.value
+        for block in blocks(batches, block_bytes=BLOCK_BYTES):
+            tokens = Tokens.of(t.as_py() for t in block["text"])
+            size = np.diff(tokens.ends, prepend=-1)
+            row = np.repeat(np.arange(len(size)), size)
+            share = np.array([frequent.words.get(w, np.nan) for w in tokens.words])[tokens.at]
+            rare = np.flatnonzero(np.isnan(share))
+            told, keys, rows = np.zeros(len(size)), [], []
+            every = np.arange(len(row)), tokens.keys()
+            for at, key, *_ in (every, *tokens.sequences(depth)):
+                weight, other = frequent.weights(key)
+                told += np.bincount(row[at], weight, len(size))
+                keys.append(key[other])
+                rows.append(row[at][other])
+            key, owner = np.concatenate(keys), np.concatenate(rows)
+            order = np.lexsort((key, owner))
+            key, owner = key[order], owner[order]
+            new = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(owner) != 0))[:len(key)])
+            times = np.diff(new, append=len(key))
+            base = np.bincount(row, np.nan_to_num(share), len(size))
+            known = size - np.bincount(row[rare], minlength=len(size))
+            yield pa.record_batch([
+                block["doc_id"], pa.array(size), pa.array(known), pa.array(base), pa.array(told),
+                _lists(row[rare], len(size), pa.array(tokens.words, pa.binary()).take(pa.array(tokens.at[rare]))),
+                _lists(owner[new], len(size), pa.array(key[new].view(np.int64))),
+                _lists(owner[new], len(size), pa.array(times))],
+                ["doc_id", "n_tokens", "n_known", "base", "told", "rare", "keys", "times"])
 
     return of_batches
 
 
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
-                least_share: float = LEAST_SHARE) -> DataFrame:
+                frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """log10 probabilities of every row of ``docs`` under a tree grown from ``training``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``,
     ``base_score`` (from single words' shares) and ``score`` (from the tree).  Tokens are the lower-cased words
     and one end.  A null text is empty: one token.  Words that training lacks share one
     more count.  With no training texts every token is unknown and has probability 1.
+    ``frequent_share`` decides what is broadcast, not what the scores are.
     """
     texts, lessons = id_and_text(docs, binary=True), id_and_text(training, binary=True)
     counts = staged(word_counts(lessons), "words")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = int(size[0]), int(size[1])
-    tree = grow_tree(lessons, counts, total, distinct, depth, least_share)
-    scored = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(tree)), (
-        "doc_id long, n_tokens long, n_known long, base double, score double, rare array<binary>")), "scores")
-    # The words outside the tree meet their counts in a join; none of them is frequent.
+    tree = grow_tree(lessons, counts, total, distinct, depth)
+    frequent = Frequent.of(counts, tree, max(frequent_share * total, LEAST_COUNT), total + distinct + 1)
+    scored = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(frequent), depth), (
+        "doc_id long, n_tokens long, n_known long, base double, told double, rare array<binary>, "
+        "keys array<long>, times array<long>")), "scores")
     rows = scored.withColumn("row", F.monotonically_increasing_id())
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)
-                                                         - math.log10(total + distinct + 1)).alias("more")))
-    more = F.coalesce("more", F.lit(0.0))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+    # Words and sequences that are not frequent meet their counts and weights in joins.
+    share = F.log10(F.coalesce("n", F.lit(0)) + 1) - math.log10(total + distinct + 1)
+    words = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+             .select("row", F.col("n").isNotNull().cast("long").alias("known"), share.alias("share"), F.lit(0.0).alias("more")))
+    pairs = rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("pair"))
+    sequences = (pairs.select("row", F.col("pair")["keys"].alias("key"), F.col("pair")["times"].alias("times"))
+                 .join(tree.where(F.col("n") < max(frequent_share * total, LEAST_COUNT)), "key")
+                 .select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("share"),
+                         (F.col("times") * F.col("weight")).alias("more")))
+    met = words.unionByName(sequences).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "share", "more")))
+    found = rows.drop("rare", "keys", "times").join(met, "row", "left").fillna(0, ["known", "share", "more"])
+    base = F.col("base") + F.col("share")
+    return found.select("doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
+                        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+                        (base + F.col("told") + F.col("more")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
