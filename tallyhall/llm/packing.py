@@ -189,11 +189,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with its ids' CRC-32."""
-    pieces = token_pieces(docs, tokenizer, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """The ``ids`` of each piece of each document, and where they lie in the packed sequences."""
+    return pack(token_pieces(docs, tokenizer, capacity), capacity)
 
 
 def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 ids."""
-    return pack_documents(documents(spark, tables), in_folder("word_bpe_49k.json"))
+    """Pack all documents into sequences of 2,048 ids; a CRC-32 stands for each piece's ids."""
+    packed = pack_documents(documents(spark, tables), in_folder("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

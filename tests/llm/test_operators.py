@@ -130,7 +130,9 @@ def test_packing_places_every_piece(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(docs(spark), path, capacity=64).collect()
     assert {r.doc_id for r in rows} == {d for d, _ in ODD}
-    assert {r.ids_crc32 for r in rows if r.doc_id == 3} == {zlib.crc32(bytes(4))}
+    assert {zlib.crc32(r.ids) for r in rows if r.doc_id == 3} == {zlib.crc32(bytes(4))}
+    said = b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == 9)
+    assert said == packing.WordEncoder(path).encode(dict(ODD)[9].encode()) + bytes(4)
     full = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == full.get(r.sequence_id, 0)
