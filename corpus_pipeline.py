@@ -2,11 +2,14 @@
 
 Each stage takes ``(spark, docs, tables)`` and returns a DataFrame.  All but the last return documents, with
 the columns they came with.  ``run`` writes each stage's result and reads it back for the next.
+
+Documents may share a ``doc_id`` or have none, so the first stage gives each row a number of its own, ``_row``.
+Later stages decide by it; one that gets documents without it numbers them itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.exact_duplicates import exact_duplicates
@@ -15,39 +18,58 @@ from tallyhall.llm.repeated_passages import remove_repeats
 from tallyhall.llm.simhash import near_duplicates
 from tallyhall.llm.texts import documents, staged
 from tallyhall.llm.tokenizer_files import in_folder
-from tallyhall.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from tallyhall.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
+
+
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a written, unique ``_row``."""
+    return docs if ROW in docs.columns else staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row`` for an id, so that an operator tells them all apart."""
+    return docs.withColumn("doc_id", F.col(ROW))
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, with their own columns; null is an id like others."""
-    chosen = ids.select(F.col("doc_id").alias("_chosen_id")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen_id"]), "left_semi")
+def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The ``best`` document by ``doc_id`` and ``_row`` of each group; ``groups`` has ``_row`` and ``group``."""
+    chosen = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("group").agg(best.alias("best"))
+    return docs.join(chosen.select(F.col("best")[ROW].alias(ROW)), ROW, "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the documents that do not score as toxic under a model of all labels."""
+    """Keep the documents that do not score as toxic under a model of all labels, and number them."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _only(docs, score_toxicity(docs, model).where(F.col("score") < THRESHOLD))
+    return docs.where(toxicity(docs["text"], model) < THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of equal texts keep the document with the largest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    rows = _numbered(docs)
+    groups = exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", ROW))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    return _only(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Of each group of near copies keep the document with the smallest id, one without an id only if none has one."""
+    rows = _numbered(docs)
+    groups = near_duplicates(_by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    return _one_of_each(rows, groups, best).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take repeated passages out of the texts; ``n_chars`` follows the text."""
-    kept = remove_repeats(docs).where(F.size("removed") > 0).select(
-        F.col("doc_id").alias("_cut_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_cut_text")).dropDuplicates(["_cut_id"])
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_cut_id"]), "left")
-    cut, text = F.col("_cut_text").isNotNull(), F.coalesce("_cut_text", docs["text"])
-    new = {"text": text, "n_chars": F.when(cut, F.length("_cut_text")).otherwise(docs["n_chars"])}
-    return joined.select(*(new[f.name].cast(f.dataType).alias(f.name) if f.name in new else docs[f.name]
+    rows = _numbered(docs)
+    kept = remove_repeats(rows, key=ROW).where(F.size("removed") > 0).select(
+        F.col("key").alias("_cut_row"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_cut_text"))
+    joined = rows.join(kept, rows[ROW] == kept["_cut_row"], "left")
+    cut, text = F.col("_cut_text").isNotNull(), F.coalesce("_cut_text", rows["text"])
+    new = {"text": text, "n_chars": F.when(cut, F.length("_cut_text")).otherwise(rows["n_chars"])}
+    return joined.select(*(new[f.name].cast(f.dataType).alias(f.name) if f.name in new else rows[f.name]
                            for f in docs.schema))
 
 

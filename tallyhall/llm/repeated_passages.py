@@ -220,7 +220,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the spans of each text and take them out of it."""
     for batch in batches:
         rows = []
-        for doc, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"].to_pylist()):
+        for doc, key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "key")), batch["text"],
+                                         batch["spans"].to_pylist()):
             text, kept, at, removed = text.as_py(), [], 0, []
             for start, end in sorted((s["start"], s["end"]) for s in spans or []):
                 if removed and start <= at:
@@ -229,23 +230,25 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kept.append(text[at:start])
                     removed.append({"start": start, "end": end})
                     at = end
-            rows.append((doc, len(text), removed, b"".join([*kept, text[at:]])))
+            rows.append((doc, key, len(text), removed, b"".join([*kept, text[at:]])))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, (
-            pa.int64(), pa.int64(), span, pa.binary()))], ["doc_id", "n_bytes", "removed", "kept"])
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, (
+            pa.int64(), pa.int64(), pa.int64(), span, pa.binary()))], ["doc_id", "key", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Every row's ``doc_id``, ``n_bytes``, ``removed`` spans (start, end in bytes) and ``kept`` bytes.
+def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None) -> DataFrame:
+    """Every row's ``doc_id``, ``key``, ``n_bytes``, ``removed`` spans (start, end in bytes) and ``kept`` bytes.
 
-    A null text is empty.  A null id counts as the smallest.  Rows that repeat both id and text are
+    A null text is empty.  A null id counts as the smallest.  ``key`` names a column with a unique number for each row,
+    which also orders rows of one id.  Without it rows that repeat both id and text are
     one document: they lose the same bytes.  ``length`` is more than ``GRAM``.  A cut may part
     the bytes of a character; make_valid_utf8 mends such a text.
     """
     if length <= GRAM:
         raise ValueError(f"length must be more than {GRAM}")
-    texts = id_and_text(docs, binary=True).select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"), F.xxhash64("doc_id", "text").alias("key"))
+    texts = id_and_text(docs, binary=True, also=[key] if key else [])
+    texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
+                         (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("key"))
     marks = staged(repeated_marks(texts, length), "marks")
     count = marks.agg(F.sum(F.size("marks"))).first()[0] or 0
     shards = count * 3 * length // 2 // SHARD_BYTES + 1
@@ -253,8 +256,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _stretches(length, shards), "shard int, id long, key long, start long, size long, text binary")
     spans = found.groupBy("shard").applyInArrow(repeats_of_shard(length), "key long, start long, end long")
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return (texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
+    return (texts.join(spans, "key", "left").select("doc_id", "key", "text", "spans").mapInArrow(
+        _cut, "doc_id long, key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,11 +19,11 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def id_and_text(docs: DataFrame, binary: bool = False) -> DataFrame:
-    """``doc_id`` and the whole ``text`` alone, a null text as the empty one."""
+def id_and_text(docs: DataFrame, binary: bool = False, also: Iterable[str] = ()) -> DataFrame:
+    """``doc_id``, the whole ``text``, a null one as the empty one, and no columns but those in ``also``."""
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"),
-                       (text.cast("binary") if binary else text).alias("text"))
+                       (text.cast("binary") if binary else text).alias("text"), *(docs[c] for c in also))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.texts import documents, id_and_text, id_fold, staged
@@ -185,15 +185,20 @@ def _calibrated(model: ToxicityModel, rows: list[tuple[int, list[float], int]])
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row's whole text; a null text is empty."""
-    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of a whole text; a null text is empty."""
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
             known: dict[bytes, float] = {}
-            yield pa.record_batch([batch["doc_id"], pa.array([model.score(t.as_py(), known) for t in batch["text"]],
-                                                             pa.float64())], ["doc_id", "score"])
+            yield pa.array([model.score(t.as_py(), known) for t in texts], pa.float64())
+
+    return scores(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
-    return id_and_text(docs, binary=True).mapInArrow(of_batches, "doc_id long, score double")
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every row's whole text; a null text is empty."""
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), toxicity(docs["text"], model).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
