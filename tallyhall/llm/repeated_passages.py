@@ -6,13 +6,15 @@ with a smaller id, or further up in the same one.  Every repeated byte goes, the
 Each window of ``length`` bytes is marked by the smallest hash of the short strings in it.
 Equal windows have equal marks, so only stretches whose mark occurs twice can repeat
 anything.  They are dealt to shards by mark, and each shard sorts its stretches' suffixes: windows that are
-equal stand next to each other in its suffix array.
+equal stand next to each other in its suffix array.  Where a mark is so common that its stretches would overfill a
+shard, they are cut into single windows, and each window is dealt by a hash of all its bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -143,9 +145,10 @@ def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("key").agg(F.collect_list("mark").alias("marks")))
 
 
-def _stretches(length: int, shards: int):
+def _stretches(length: int, shards: int, common: frozenset[int]):
     """The bytes of stretches that may repeat, with their shard.  Of equal ones in a block only the first
-    keeps them; the others repeat it wholly and come without bytes, dealt evenly."""
+    keeps them; the others repeat it wholly and come without bytes, dealt evenly.  The same holds for the
+    windows that stretches with ``common`` marks are cut into."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
             ids, keys = block["id"].to_numpy(), block["key"].to_numpy()
@@ -160,10 +163,15 @@ def _stretches(length: int, shards: int):
                         found.row, found.offset, found.first, found.last, found.mark))):
                     text = found.data[first:last + length]
                     place = int(ids[row]), int(keys[row]), first + offset
-                    if seen.setdefault(text, place) == place:
+                    if seen.setdefault(text, place) != place:
+                        rows.append((place[2] % shards, *place, len(text), None))
+                    elif mark not in common:
                         rows.append((mark % shards, *place, len(text), text))
                     else:
-                        rows.append((place[2] % shards, *place, len(text), None))
+                        for i in range(len(text) - length + 1):
+                            window, at = text[i:i + length], (*place[:2], place[2] + i)
+                            new = seen.setdefault(window, at) == at
+                            rows.append(((crc32(window) if new else at[2]) % shards, *at, length, window if new else None))
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (
                         pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -172,6 +180,20 @@ def _stretches(length: int, shards: int):
     return of_batches
 
 
+def dealt_stretches(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The stretches of the texts that may repeat, dealt to shards of about ``shard_bytes``."""
+    marks = staged(repeated_marks(texts, length), "marks")
+    size = 3 * length // 2  # of a stretch, on average
+    counts = marks.select(F.explode("marks").alias("mark")).groupBy("mark").count()
+    common = {r["mark"]: r["count"] for r in counts.where(F.col("count") * size > shard_bytes).collect()}
+    count = marks.agg(F.sum(F.size("marks"))).first()[0] or 0
+    windows = sum(common.values()) * (size - length + 1)
+    shards = (count * size + windows * length) // shard_bytes + 1
+    return texts.join(marks, "key").mapInArrow(
+        _stretches(length, shards, frozenset(common)),
+        "shard int, id long, key long, start long, size long, text binary")
+
+
 def repeats_of_shard(length: int):
     """A function from a shard's stretches to the spans in them that repeat earlier text."""
     def of_group(group: pa.Table) -> pa.Table:
@@ -236,7 +258,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.int64(), pa.int64(), pa.int64(), span, pa.binary()))], ["doc_id", "key", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row's ``doc_id``, ``key``, ``n_bytes``, ``removed`` spans (start, end in bytes) and ``kept`` bytes.
 
     A null text is empty.  A null id counts as the smallest.  ``key`` names a column with a unique number for each row,
@@ -249,12 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None
     texts = id_and_text(docs, binary=True, also=[key] if key else [])
     texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
                          (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("key"))
-    marks = staged(repeated_marks(texts, length), "marks")
-    count = marks.agg(F.sum(F.size("marks"))).first()[0] or 0
-    shards = count * 3 * length // 2 // SHARD_BYTES + 1
-    found = texts.join(marks, "key").mapInArrow(
-        _stretches(length, shards), "shard int, id long, key long, start long, size long, text binary")
-    spans = found.groupBy("shard").applyInArrow(repeats_of_shard(length), "key long, start long, end long")
+    spans = dealt_stretches(texts, length, shard_bytes).groupBy("shard").applyInArrow(repeats_of_shard(length), "key long, start long, end long")
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (texts.join(spans, "key", "left").select("doc_id", "key", "text", "spans").mapInArrow(
         _cut, "doc_id long, key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))

@@ -51,12 +51,28 @@ def test_repeated_passages(spark):
                 gone[i:i + 100] = b"\1" * 100
             seen.add(data[i:i + 100])
         expected[doc] = bytes(b for b, g in zip(data, gone) if not g)
-    found = repeated_passages.remove_repeats(docs(spark, rows)).collect()
-    assert {r.doc_id: bytes(r.kept) for r in found} == expected
+    for shard_bytes in (repeated_passages.SHARD_BYTES, 200):  # the small ones make every mark a common one
+        found = repeated_passages.remove_repeats(docs(spark, rows), shard_bytes=shard_bytes).collect()
+        assert {r.doc_id: bytes(r.kept) for r in found} == expected
     assert repeated_passages.remove_repeats(docs(spark)).count() == len(ODD)
     assert repeated_passages.remove_repeats(docs(spark, [])).count() == 0
 
 
+def test_a_common_string_does_not_fill_one_shard(spark):
+    rng = random.Random(5)
+    # Windows are marked by the smallest hash in them, so a string with a very small one marks all around it.
+    strings = np.frombuffer(rng.randbytes(400_000), np.uint8) % 26 + 97
+    hashes, _ = repeated_passages.window_marks(strings, repeated_passages.GRAM)
+    best = int(hashes.view(np.uint64).argmin())
+    common = strings[best:best + repeated_passages.GRAM].tobytes().decode()
+    text = lambda: "".join(rng.choices("abcdefghij", k=90))
+    rows = spark.createDataFrame([(i, i, bytearray((text() + common + text()).encode())) for i in range(300)],
+                                 "id long, key long, text binary")
+    found = repeated_passages.dealt_stretches(rows, 100, shard_bytes=20_000)
+    sizes = [r.n for r in found.groupBy("shard").agg(F.sum(F.length("text")).alias("n")).collect()]
+    assert sum(sizes) > 300 * 184 and max(sizes) < 40_000
+
+
 def test_exact_duplicates_even_when_digests_clash(spark):
     groups = {}
     for doc, text in ODD:
