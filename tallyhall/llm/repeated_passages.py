@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhall.llm.suffix_array import common_prefixes, suffix_array
 from tallyhall.llm.texts import blocks, documents, id_and_text, staged
@@ -145,7 +146,7 @@ def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("key").agg(F.collect_list("mark").alias("marks")))
 
 
-def _stretches(length: int, shards: int, common: frozenset[int]):
+def _stretches(length: int, shards: int):
     """The bytes of stretches that may repeat, with their shard.  Of equal ones in a block only the first
     keeps them; the others repeat it wholly and come without bytes, dealt evenly.  The same holds for the
     windows that stretches with ``common`` marks are cut into."""
@@ -153,6 +154,7 @@ def _stretches(length: int, shards: int, common: frozenset[int]):
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
             ids, keys = block["id"].to_numpy(), block["key"].to_numpy()
             marks = np.unique(block["marks"].flatten().to_numpy())
+            common = set(block["common"].flatten().to_pylist())
             for found in Stretches.of([t.as_py() for t in block["text"]], length):
                 at = np.flatnonzero(np.isin(found.mark, marks))
                 begin = found.first[at] + found.offset[at]
@@ -184,14 +186,15 @@ def dealt_stretches(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTE
     """The stretches of the texts that may repeat, dealt to shards of about ``shard_bytes``."""
     marks = staged(repeated_marks(texts, length), "marks")
     size = 3 * length // 2  # of a stretch, on average
-    counts = marks.select(F.explode("marks").alias("mark")).groupBy("mark").count()
-    common = {r["mark"]: r["count"] for r in counts.where(F.col("count") * size > shard_bytes).collect()}
+    each = marks.select("key", F.explode("marks").alias("mark"))
+    common = staged(each.groupBy("mark").count().where(F.col("count") * size > shard_bytes), "common-marks")
     count = marks.agg(F.sum(F.size("marks"))).first()[0] or 0
-    windows = sum(common.values()) * (size - length + 1)
+    windows = (common.agg(F.sum("count")).first()[0] or 0) * (size - length + 1)
     shards = (count * size + windows * length) // shard_bytes + 1
+    with_common = each.join(common, "mark").groupBy("key").agg(F.collect_list("mark").alias("common"))
+    marks = marks.join(with_common, "key", "left")
     return texts.join(marks, "key").mapInArrow(
-        _stretches(length, shards, frozenset(common)),
-        "shard int, id long, key long, start long, size long, text binary")
+        _stretches(length, shards), "shard int, id long, key long, start long, size long, text binary")
 
 
 def repeats_of_shard(length: int):
@@ -239,7 +242,7 @@ def _repeats(texts: list[bytes], key: np.ndarray, start: np.ndarray, length: int
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the spans of each text and take them out of it."""
+    """Join the spans of each text and take them out of it.  Columns after the first five stay."""
     for batch in batches:
         rows = []
         for doc, key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "key")), batch["text"],
@@ -255,27 +258,34 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((doc, key, len(text), removed, b"".join([*kept, text[at:]])))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, (
-            pa.int64(), pa.int64(), pa.int64(), span, pa.binary()))], ["doc_id", "key", "n_bytes", "removed", "kept"])
+            pa.int64(), pa.int64(), pa.int64(), span, pa.binary()))] + batch.columns[5:],
+                              ["doc_id", "key", "n_bytes", "removed", "kept", *batch.schema.names[5:]])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None,
+def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str | None = None, also: str | None = None,
                    shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every row's ``doc_id``, ``key``, ``n_bytes``, ``removed`` spans (start, end in bytes) and ``kept`` bytes.
 
     A null text is empty.  A null id counts as the smallest.  ``key`` names a column with a unique number for each row,
     which also orders rows of one id.  Without it rows that repeat both id and text are
-    one document: they lose the same bytes.  ``length`` is more than ``GRAM``.  A cut may part
-    the bytes of a character; make_valid_utf8 mends such a text.
+    one document: they lose the same bytes.  ``also`` names one more column that stays, such as a struct of all others.
+    ``length`` is more than ``GRAM``.  A cut may part the bytes of a character; make_valid_utf8 mends such a text.
+    An empty table gives an empty one.
     """
     if length <= GRAM:
         raise ValueError(f"length must be more than {GRAM}")
-    texts = id_and_text(docs, binary=True, also=[key] if key else [])
-    texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
-                         (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("key"))
+    texts = id_and_text(docs, binary=True, also=[c for c in (key, also) if c])
+    # The texts meet their marks and their spans in two joins with the same columns, so that Spark shuffles them once.
+    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"), "text",
+                         (F.coalesce(F.col(key), F.lit(-1)) if key else F.xxhash64("doc_id", "text")).alias("key"),
+                         *([F.col(also).alias("also")] if also else []))
     spans = dealt_stretches(texts, length, shard_bytes).groupBy("shard").applyInArrow(repeats_of_shard(length), "key long, start long, end long")
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return (texts.join(spans, "key", "left").select("doc_id", "key", "text", "spans").mapInArrow(
-        _cut, "doc_id long, key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
+    joined = texts.join(spans, "key", "left").select("doc_id", "key", "id", "text", "spans", *(["also"] if also else []))
+    schema = StructType.fromDDL(
+        "doc_id long, key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    found = joined.mapInArrow(_cut, schema.add(joined.schema["also"]) if also else schema)
+    return found.withColumnRenamed("also", also) if also else found
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
