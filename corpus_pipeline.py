@@ -64,13 +64,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take repeated passages out of the texts; ``n_chars`` follows the text."""
     rows = _numbered(docs)
-    kept = remove_repeats(rows, key=ROW).where(F.size("removed") > 0).select(
-        F.col("key").alias("_cut_row"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_cut_text"))
-    joined = rows.join(kept, rows[ROW] == kept["_cut_row"], "left")
-    cut, text = F.col("_cut_text").isNotNull(), F.coalesce("_cut_text", rows["text"])
-    new = {"text": text, "n_chars": F.when(cut, F.length("_cut_text")).otherwise(rows["n_chars"])}
-    return joined.select(*(new[f.name].cast(f.dataType).alias(f.name) if f.name in new else rows[f.name]
-                           for f in docs.schema))
+    others = F.struct(*(c for c in docs.columns if c != "text"), F.col("text").isNull().alias("_no_text"))
+    found = remove_repeats(rows.select("doc_id", "text", ROW, others.alias("_others")), key=ROW, also="_others")
+    cut, text = F.size("removed") > 0, F.col("kept").cast("string")
+    new = {"text": F.when(cut, F.make_valid_utf8(text)).when(~F.col("_others._no_text"), text)}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(cut, F.length(new["text"])).otherwise(F.col("_others.n_chars"))
+    return found.select(*(new.get(f.name, F.col("_others")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
