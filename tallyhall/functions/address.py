@@ -89,6 +89,26 @@ def tighten_hyphens(address: str | Column) -> Column:
     return F.replace(F.replace(_col(address), F.lit(" -"), F.lit("-")), F.lit("- "), F.lit("-"))
 
 
+def road_and_number(address: str | Column) -> Column:
+    """The leftmost road name and building number of an address, hyphens tightened; empty text if it has none."""
+    return F.regexp_extract(tighten_hyphens(address), ROAD_NUMBER_PATTERN, 1)
+
+
+def names_province(word: str | Column, province: str | Column) -> Column:
+    """Whether ``word`` may stand for ``province``: less one final 시 or 도, its characters occur there in the same order.
+
+    서울시 and 서울 may stand for 서울특별시, and 충북 for 충청북도 but not for 충청남도.
+    """
+    letters = F.split(F.regexp_replace(_col(word), "[시도]$", ""), "")
+
+    def after(at: Column, letter: Column) -> Column:
+        """The place after the next such letter; 0 once there was none."""
+        found = F.position(letter, _col(province), at)
+        return F.when((at > 0) & (found > 0), found + F.length(letter)).otherwise(F.lit(0))
+
+    return F.aggregate(letters, F.lit(1), after) > 0
+
+
 def address_key(address: str | Column, names: Mapping[str, str] | None = None) -> Column:
     """The normalised search key of a raw address.
 
@@ -98,13 +118,20 @@ def address_key(address: str | Column, names: Mapping[str, str] | None = None) -
     returned tightened, with its province unexpanded.
     """
     tight = tighten_hyphens(address)
-    match = F.regexp_extract(tight, ROAD_NUMBER_PATTERN, 1)
+    match = road_and_number(address)
     expanded = expand_province(first_token(tight), names)
     return (F.when(tight.isNull(), F.lit(None).cast("string"))
             .when(match != "", F.concat(expanded, F.lit(" "), match))
             .otherwise(tight))
 
 
+def registry_road(road: str | Column, main_no: str | Column, sub_no: str | Column) -> Column:
+    """'road main[-sub]' of a registry entry; sub-number '0' adds no suffix, and any null part gives null."""
+    sub = _col(sub_no)
+    suffix = F.when(sub == "0", F.lit("")).otherwise(F.concat(F.lit("-"), sub))
+    return F.concat(_col(road), F.lit(" "), _col(main_no), suffix)
+
+
 def registry_key(province: str | Column, road: str | Column, main_no: str | Column,
                  sub_no: str | Column) -> Column:
     """Match key of a registry entry: 'province road main[-sub]'.
@@ -112,9 +139,7 @@ def registry_key(province: str | Column, road: str | Column, main_no: str | Colu
     Sub-number '0' adds no suffix.  Any null part gives a null key, which
     never matches (``concat`` propagates nulls, unlike ``concat_ws``).
     """
-    sub = _col(sub_no)
-    suffix = F.when(sub == "0", F.lit("")).otherwise(F.concat(F.lit("-"), sub))
-    return F.concat(_col(province), F.lit(" "), _col(road), F.lit(" "), _col(main_no), suffix)
+    return F.concat(_col(province), F.lit(" "), registry_road(road, main_no, sub_no))
 
 
 def empty_to_null(c: str | Column) -> Column:

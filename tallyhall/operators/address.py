@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from tallyhall.functions.address import (address_key, empty_to_null, expand_province, first_token,
-                                         is_eligible, registry_key)
+                                         is_eligible, names_province, registry_key, registry_road, road_and_number)
 from tallyhall.functions.lookup import parse_body, resolve_status
 from tallyhall.operators.tables import pending_rows
 from tallyhall.sources.tables import written
@@ -192,6 +194,40 @@ def resolve_rows(rows: DataFrame, gazetteer: DataFrame | None,
     return match_gazetteer(keyed, first if first is not None else registry_entries(gazetteer))
 
 
+# ---------------------------------------------------------------- tolerant match
+@F.pandas_udf(StringType())
+def compatible_form(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFKC, which Spark has no function for: full-width digits and split Hangul become plain."""
+    return text.str.normalize("NFKC")
+
+
+def unmatched_rows(book: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Active address-book rows with a text that no registry entry matches, ineligible ones included."""
+    rows = book.where((F.col("active") == "Y") & F.col("address").isNotNull()).select(
+        "address_id", "address", F.when(is_eligible("address"), address_key("address")).alias("entry_key"))
+    return rows.join(gazetteer_keys(gazetteer).select("entry_key").distinct(), "entry_key", "left_anti").drop("entry_key")
+
+
+def recover_addresses(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Registry entries that fit an address in spite of another form of its province or its characters.
+
+    An entry fits if it has the address's road and number, its district, if any, is a word of the address, and the address
+    starts with that district or a form of the province.  Each word is looked up as a district together with road and number,
+    so an address never meets all entries of a common road name.  ``fits`` counts the entries of an address.
+    """
+    said = missed.withColumn("text", compatible_form("address")).withColumns({
+        "road": road_and_number("text"), "words": F.array_remove(F.split("text", r"(?U)\s+"), "")})
+    asked = said.where(F.col("road") != "").select(
+        "address_id", "address", "road", F.get("words", F.lit(0)).alias("first"),
+        F.explode(F.array_distinct(F.array_append("words", F.lit("")))).alias("district"))
+    entries = gazetteer.select(registry_road("road", "main_no", "sub_no").alias("road"), "district", "province",
+                               *RESULT_FIELDS)
+    fitting = asked.join(entries, ["road", "district"]).where(
+        (F.col("first") == F.col("district")) | names_province("first", "province"))
+    return fitting.select("address_id", "building_code", "address", "road_address", "zip_code",
+                          F.count("*").over(Window.partitionBy("address_id")).alias("fits"))
+
+
 # ---------------------------------------------------------------- results
 def _latest_match(resolved: DataFrame, keys: list[str]) -> DataFrame:
     """Per key the latest row with a road address; ties by the smallest building code, road address, zip code.
@@ -283,6 +319,24 @@ def resolve_with_responses(rows: DataFrame, responses: DataFrame | None,
                     F.col("__o.status").alias("status")))
 
 
+def compare_answers(responses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per stored keyword, whether the latest answer and the registry name the same building, and how they differ."""
+    answers = latest_responses(responses).withColumn("parsed", parse_body("body")).withColumn(
+        "o", resolve_status(F.col("parsed"), F.col("keyword")))
+    told = answers.select("keyword", F.col("o.status").alias("status"),
+                          *[empty_to_null(F.col("o")[c]).alias(f"answer_{c}") for c in RESULT_FIELDS])
+    entries = first_candidates(gazetteer).select(F.col("entry_key").alias("keyword"), F.lit(True).alias("listed"),
+                                                 *[F.col(c).alias(f"registry_{c}") for c in RESULT_FIELDS])
+    both = told.join(entries, "keyword", "left")
+    matched, listed = F.col("status") == "matched", F.col("listed").isNotNull()
+    same = {c: F.col(f"answer_{c}").eqNullSafe(F.col(f"registry_{c}")) for c in RESULT_FIELDS}
+    verdict = (F.when(F.col("status") == "error", "error").when(~matched & ~listed, "neither")
+               .when(~listed, "answer_only").when(~matched, "registry_only")
+               .when(~same["building_code"], "other_building")
+               .when(~same["road_address"] | ~same["zip_code"], "other_text").otherwise("same"))
+    return both.select("keyword", verdict.alias("verdict"), "answer_building_code", "registry_building_code")
+
+
 def lookup_requests(rows: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """Distinct search keywords of pending rows, form-encoded for a fetcher."""
     keyed = rows.select(address_key("address", names).alias("keyword"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_first_day, month_label
+from tallyhall.sources.sql import parameterized_query
 
 STAGING_KEY = ["employee_id", "use_month", "channel"]
 TO_BRAND = "N"      # crosswalk direction: sales channel -> brand
@@ -196,6 +197,29 @@ def unmapped_usage(staging: DataFrame, channel_map: DataFrame, brand_group: Data
             .select(*STAGING_KEY, "amount", reason.alias("reason")))
 
 
+def _code(column: str) -> Column:
+    """A code without letter case and trailing spaces."""
+    return F.lower(F.rtrim(F.col(column)))
+
+
+def miscoded_usage(missed: DataFrame, channel_map: DataFrame, brand_group: DataFrame, employee: DataFrame,
+                   discount_group: DataFrame) -> DataFrame:
+    """The groups that staging rows without a path reach when codes compare without case and trailing spaces.
+
+    One row per staging row, employee as the register writes it, and group, with the amount of all such paths.
+    """
+    brands = (channel_map.where(_code("direction") == TO_BRAND.lower())
+              .select(_code("channel").alias("channel_code"), "brand_id")
+              .join(brand_members(brand_group).select("brand_id", "brand_group_id"), "brand_id"))
+    staff = employee.select(F.col("employee_id").alias("master_employee_id"), _code("employee_id").alias("employee_code"),
+                            _code("entity_id").alias("entity_code"))
+    groups = (group_entities(discount_group).select("group_id", _code("entity_id").alias("entity_code"))
+              .join(group_brand_groups(discount_group), "group_id"))
+    rows = missed.withColumns({"channel_code": _code("channel"), "employee_code": _code("employee_id")})
+    return (rows.join(brands, "channel_code").join(staff, "employee_code").join(groups, ["entity_code", "brand_group_id"])
+            .groupBy(*STAGING_KEY, "master_employee_id", "group_id").agg(sum_amount(F.col("amount")).alias("amount")))
+
+
 # ---------------------------------------------------------------- calendar views
 def month_buckets(usage: DataFrame) -> DataFrame:
     """Usage rows per calendar month with the month's label and first day."""
@@ -246,11 +270,15 @@ def monthly_active_employees(usage: DataFrame, lg_k: int = 14) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
+# Row counts by month and channel for one exact employee code.
+USAGE_COUNTS = """
+SELECT date_format(used_at, 'yyyy-MM') AS use_month, channel, count(*) AS rows
+FROM usage_history WHERE employee_id = :employee GROUP BY ALL"""
+
+
 def usage_counts(usage: DataFrame, employee_id: str) -> DataFrame:
-    """Row counts by month and channel for one exact employee code."""
-    return (usage.where(F.col("employee_id") == employee_id)
-            .groupBy(month_label("used_at").alias("use_month"), "channel")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    """Row counts by month and channel for one exact employee code, which is bound as a value."""
+    return parameterized_query(usage.sparkSession, USAGE_COUNTS, {"employee": employee_id}, {"usage_history": usage})
 
 
 def double_postings(usage: DataFrame) -> DataFrame:
@@ -264,10 +292,28 @@ def double_postings(usage: DataFrame) -> DataFrame:
             .where(F.col("extra_rows") > 0))
 
 
+def group_limits(discount_group: DataFrame, discount_plan: DataFrame) -> DataFrame:
+    """``group_id``, ``plan_id`` and ``monthly_limit`` of groups with a known plan; the limit may be null."""
+    return discount_group.select("group_id", "plan_id").distinct().join(
+        discount_plan.select(F.col("plan_id").cast("int").alias("plan_id"), "monthly_limit"), "plan_id")
+
+
+def limits_left(entitled: DataFrame, limits: DataFrame, history: DataFrame, shop: DataFrame) -> DataFrame:
+    """What is left of the monthly limit of each (``employee_id``, ``group_id``) in ``entitled``.
+
+    ``history`` and ``shop`` have at most one row for each, with ``history_used`` and ``shop_used``; no row or null counts as 0.
+    """
+    key, money = ["employee_id", "group_id"], "decimal(38,4)"
+    rows = (entitled.select(*key).distinct().join(limits.where(F.col("monthly_limit").isNotNull()), "group_id")
+            .join(history, key, "left").join(shop, key, "left"))
+    used = {"history_used": "decimal(38,0)", "shop_used": money}
+    rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(t) for c, t in used.items()})
+    left = F.col("monthly_limit").cast(money) - F.col("history_used").cast(money) - F.col("shop_used")
+    return rows.select(*key, "monthly_limit", *used, left.cast(money).alias("remaining"))
+
+
 def over_limit(group_usage: DataFrame, discount_group: DataFrame, discount_plan: DataFrame) -> DataFrame:
     """Group usage rows above the monthly limit of the group's plan."""
-    plans = discount_group.select("group_id", "plan_id").distinct().join(
-        discount_plan.select(F.col("plan_id").cast("int").alias("plan_id"), "monthly_limit"), "plan_id")
-    return (group_usage.join(plans, "group_id").where(F.col("amount") > F.col("monthly_limit"))
+    return (group_usage.join(group_limits(discount_group, discount_plan), "group_id").where(F.col("amount") > F.col("monthly_limit"))
             .select("employee_id", "group_id", "use_date", "plan_id", "amount", "monthly_limit",
                     (F.col("amount") - F.col("monthly_limit")).cast("decimal(38,0)").alias("excess")))

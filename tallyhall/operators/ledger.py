@@ -145,6 +145,36 @@ def net_of_claims(orders: DataFrame) -> DataFrame:
                         (F.col("paid") - F.col("claimed")).cast(DEC38).alias("total"))
 
 
+def _filed_late(claim: Column) -> Column:
+    """Whether a claim came once the month of the order's payment was settled, on the first day of the next one."""
+    paid = F.col("dates.paid_at")
+    settled = F.add_months(F.trunc(paid, "month"), 1).cast("timestamp_ntz")
+    return F.coalesce(claim["claimed_at"] >= settled, F.lit(False))
+
+
+def with_late_claims(orders: DataFrame) -> DataFrame:
+    """Orders with a claim that was filed after their month was settled."""
+    return orders.where(F.exists("claims", _filed_late))
+
+
+def without_late_claims(orders: DataFrame) -> DataFrame:
+    """The orders as they stood when their month was settled; cancellations carry no date and stay."""
+    return orders.withColumn("claims", F.filter("claims", lambda claim: ~_filed_late(claim)))
+
+
+def group_discounts(orders: DataFrame, discount_type: str = EMPLOYEE_DISCOUNT) -> DataFrame:
+    """What employees saved in the shop: per employee and discount group the unit discount times the net quantity.
+
+    Each line discount counts once, whatever its brand.
+    """
+    lines = order_lines(orders).withColumn("net", net_quantity()).where(F.col("net") > 0)
+    saved = (unit_price("discount") * F.col("net")).cast("decimal(38,4)")
+    return (lines.select("employee_id", "ordered", "net", F.inline("discounts"))
+            .where(F.col("discount_type") == discount_type)
+            .groupBy("employee_id", F.col("group_id").try_cast("int").alias("group_id"))
+            .agg(F.sum(saved).cast("decimal(38,4)").alias("shop_used")))
+
+
 def orphan_claim_lines(orders: DataFrame) -> DataFrame:
     """Claim lines naming a line id that is not a line of the claimed order."""
     claims = orders.select("order_id", "lines", F.explode("claims").alias("c"))

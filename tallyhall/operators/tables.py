@@ -31,6 +31,15 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str]) -> Dat
     return source.join(done.select(*keys), list(keys), "left_anti")
 
 
+def done_among(done: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that ``done`` has.
+
+    For a few new rows and a large ``done``: with ``rows`` read from files Spark knows their size and
+    broadcasts them while they are small, so that ``done`` is only scanned.
+    """
+    return done.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(name))

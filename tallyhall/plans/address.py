@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.address import address_key, expand_province, first_token, is_eligible
+from tallyhall.functions.address import address_key, empty_to_null, expand_province, first_token, is_eligible
 from tallyhall.functions.lookup import parse_body
 from tallyhall.operators import address as ops
 from tallyhall.operators.tables import count_rows, take_batch
@@ -36,6 +36,12 @@ def _stamped(df: DataFrame, run_at=None) -> DataFrame:
     return df.withColumn("resolved_at", when)
 
 
+def _storable(classified: DataFrame, run_at=None) -> DataFrame:
+    """The rows to store: all but errors, with empty texts of an answer as null, so that a purge finds every miss."""
+    rows = classified.where(F.col("status") != "error").withColumns({c: empty_to_null(c) for c in ops.RESULT_FIELDS})
+    return _stamped(rows, run_at)
+
+
 # =============================================================== per-row views
 def street_address_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each address-book row's raw text is a road-name address."""
@@ -165,6 +171,12 @@ def lookup_response_status_counts(spark: SparkSession, tables_dir: str) -> DataF
                  F.count_distinct("keyword").alias("keywords")))
 
 
+def check_answers_against_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare stored answers with the registry, keyword by keyword, before jobs switch from one to the other."""
+    responses, gaz = load(spark, tables_dir, "lookup_response", "gazetteer")
+    return ops.compare_answers(responses, gaz)
+
+
 # =============================================================== results checks
 def duplicate_resolved_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys written more than once to either results table."""
@@ -241,7 +253,7 @@ def resolve_book_job(store: SnapshotStore, book: DataFrame, gazetteer: DataFrame
     folder, metrics = store.append(
         "address_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
-        metrics={"pending": backlog}, track_nulls=["road_address"])
+        metrics={"pending": backlog})
     log.info("%s: %s", job, metrics)
     return folder, metrics
 
@@ -263,7 +275,7 @@ def resolve_delivery_job(store: SnapshotStore, delivery: DataFrame, gazetteer: D
     return store.append(
         "delivery_resolved", resolved, job=job,
         observe={"matched": F.count_if("matched"), "missed": F.count_if(~F.col("matched"))},
-        metrics={"pending": backlog}, track_nulls=["road_address"])
+        metrics={"pending": backlog})
 
 
 def resolve_address_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,32 +395,56 @@ def customer_delivery_addresses(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # =============================================================== purge and retry
-# Purges publish the results without misses.  Folders appended by the jobs
-# above carry their miss count, so folders without misses are kept unread and
-# only the others are filtered and rewritten.
+def purge_misses_job(store: SnapshotStore, table: str, job: str, empty: bool = False) -> int:
+    """Publish a results table without its misses, so that the next run tries them again; returns their number.
+
+    A miss has no road address.  With ``empty`` so has a row with an empty one, as earlier runs stored it.
+    """
+    road = empty_to_null("road_address") if empty else F.col("road_address")
+    return store.keep_rows(table, road.isNotNull(), job)
+
+
 def purge_unresolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the address results without earlier misses."""
     store = open_store(spark, "purge_unresolved_addresses", tables_dir, ["address_resolved"])
-    store.drop_nulls("address_resolved", "road_address", job="purge_unresolved_addresses")
+    purge_misses_job(store, "address_resolved", "purge_unresolved_addresses")
     return store.read("address_resolved")
 
 
 def purge_unresolved_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the delivery results without earlier misses."""
     store = open_store(spark, "purge_unresolved_deliveries", tables_dir, ["delivery_resolved"])
-    store.drop_nulls("delivery_resolved", "road_address", job="purge_unresolved_deliveries")
+    purge_misses_job(store, "delivery_resolved", "purge_unresolved_deliveries")
     return store.read("delivery_resolved")
 
 
 def retry_unresolved_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop earlier misses, resolve those rows again, return the whole results table."""
     store = open_store(spark, "retry_unresolved_addresses", tables_dir, ["address_resolved"])
-    store.drop_nulls("address_resolved", "road_address", job="retry:purge")
+    purge_misses_job(store, "address_resolved", "retry:purge")
     book, gaz = load(spark, tables_dir, "address_book", "gazetteer")
     resolve_book_job(store, book, gaz, job="retry:resolve")
     return store.read("address_resolved").select(*BOOK_RESULT)
 
 
+def retry_empty_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop earlier misses, resolve those rows again from stored answers, return the whole results table.
+
+    Empty answers are stored as misses, so the next run tries them again too.
+    """
+    store = open_store(spark, "retry_empty_answers", tables_dir, ["address_resolved"])
+    purge_misses_job(store, "address_resolved", "retry_answers:purge", empty=True)
+    book, responses = load(spark, tables_dir, "address_book", "lookup_response")
+    classify_book_job(store, book, responses, job="retry_answers:resolve")
+    return store.read("address_resolved").select(*BOOK_RESULT)
+
+
+def recover_missed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry entries for active addresses that the normal match misses, with how many fit each address."""
+    book, gaz = load(spark, tables_dir, "address_book", "gazetteer")
+    return ops.recover_addresses(ops.unmatched_rows(book, gaz), gaz)
+
+
 # =============================================================== jobs against stored answers
 def classify_book_job(store: SnapshotStore, book: DataFrame, responses: DataFrame,
                       run_at=None, job: str = "resolve_book_from_responses") -> DataFrame:
@@ -421,8 +457,8 @@ def classify_book_job(store: SnapshotStore, book: DataFrame, responses: DataFram
     classified = ops.resolve_with_responses(pending, responses)
     staged, counts = _checkpointed(store, "book_outcomes", classified, count_status=True)
     folder, metrics = store.append(
-        "address_resolved", _stamped(staged.where(F.col("status") != "error"), run_at), job=job,
-        metrics=counts, track_nulls=["road_address"])
+        "address_resolved", _storable(staged, run_at), job=job,
+        metrics=counts)
     log.info("%s: %s", job, metrics)
     return staged
 
@@ -471,7 +507,7 @@ def resolve_delivery_from_responses(spark: SparkSession, tables_dir: str,
         staged, counts = _checkpointed(store, f"delivery_pass{number}", classified,
                                        count_status=True)
         store.append("delivery_resolved",
-                     _stamped(staged.where(F.col("status") != "error"), run_at),
+                     _storable(staged, run_at),
                      job=f"delivery_from_responses:pass{number}", metrics=counts)
         passes.append(staged)
     first, second = passes
@@ -525,7 +561,7 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
         obs = Observation(f"page{page}")
         batch = batch.observe(obs, F.max("address_id").alias("last_id"))
         folder, _ = store.append(
-            "address_resolved", _stamped(batch.where(F.col("status") != "error"), run_at),
+            "address_resolved", _storable(batch, run_at),
             job=f"paged:page{page}", metrics={"page": page, "pages": pages, "pending": total})
         written.append((page, folder))
         taken = obs.get.get("last_id")

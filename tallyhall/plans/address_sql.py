@@ -244,3 +244,37 @@ WHERE road_address <> '' AND EXISTS (
   SELECT 1 FROM address_book b WHERE b.address_id = r.address_id AND b.address = r.address)
 QUALIFY row_number() OVER (PARTITION BY address_id ORDER BY resolved_at DESC NULLS LAST,
   nullif(building_code, '') NULLS LAST, road_address, nullif(zip_code, '') NULLS LAST) = 1"""
+
+
+RETRY_EMPTY_ANSWERS_SQL = f"""
+WITH {PARSED}, {CANDIDATES},
+kept AS (SELECT * FROM address_resolved WHERE road_address <> ''),
+pending AS (
+  SELECT address_id, address FROM address_book b WHERE active = 'Y' AND {eligible('address')}
+    AND NOT EXISTS (SELECT 1 FROM kept r WHERE r.address_id = b.address_id)), {classified('pending', 'address_id')}
+SELECT address_id, address, road_address, building_code, zip_code FROM kept
+UNION ALL
+SELECT address_id, address, CASE WHEN status = 'matched' THEN nullif(roadAddr, '') END,
+       CASE WHEN status = 'matched' THEN nullif(bdMgtSn, '') END, CASE WHEN status = 'matched' THEN nullif(zipNo, '') END
+FROM outcome WHERE status <> 'error'"""
+
+CHECK_ANSWERS_AGAINST_REGISTRY_SQL = f"""
+WITH {FIRST_CANDIDATES}, {PARSED}, {CANDIDATES},
+newest AS (SELECT * FROM statused QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY fetched_at DESC, body ASC NULLS LAST) = 1),
+decisive AS (
+  SELECT n.keyword, c.* EXCLUDE (keyword), {registry_key('siNm', 'rn', 'buldMnnm', 'buldSlno')} IS NULL AS bad
+  FROM newest n JOIN candidates c ON c.keyword = n.keyword AND c.fetched_at = n.fetched_at AND c.body = n.body
+  WHERE bad OR {registry_key('siNm', 'rn', 'buldMnnm', 'buldSlno')} = n.keyword
+  QUALIFY row_number() OVER (PARTITION BY n.keyword ORDER BY position) = 1),
+told AS (
+  SELECT n.keyword, CASE WHEN n.status = 'error' OR d.bad THEN 'error' WHEN d.bad IS NULL THEN 'unmatched' ELSE 'matched' END AS status,
+         nullif(d.roadAddr, '') AS road, nullif(d.bdMgtSn, '') AS code, nullif(d.zipNo, '') AS zip
+  FROM newest n LEFT JOIN decisive d USING (keyword))
+SELECT keyword, CASE
+    WHEN status = 'error' THEN 'error'
+    WHEN f.entry_key IS NULL THEN CASE status WHEN 'matched' THEN 'answer_only' ELSE 'neither' END
+    WHEN status <> 'matched' THEN 'registry_only'
+    WHEN code IS DISTINCT FROM f.building_code THEN 'other_building'
+    WHEN road IS DISTINCT FROM f.road_address OR zip IS DISTINCT FROM f.zip_code THEN 'other_text' ELSE 'same' END AS verdict,
+  CASE status WHEN 'matched' THEN code END AS answer_building_code, f.building_code AS registry_building_code
+FROM told t LEFT JOIN first_candidates f ON f.entry_key = t.keyword"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_label, window_bounds
 from tallyhall.operators import benefits as ops
+from tallyhall.operators.ledger import group_discounts
 from tallyhall.plans import load, open_store
 from tallyhall.sources.store import SnapshotStore
 
@@ -198,6 +199,30 @@ def group_usage_against_limits(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.over_limit(group_rows(staging, _dims(spark, tables_dir)), groups, plans)
 
 
+def remaining_discount_limits(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2024, 11, 1)) -> DataFrame:
+    """What is left of each employee's monthly limit per discount group, after purchases recorded in the usage history and the shop."""
+    usage, orders, plans = load(spark, tables_dir, "benefit_usage", "shop_order", "discount_plan")
+    dims = _dims(spark, tables_dir)
+    employee, groups = dims[2:]
+
+    def in_month(when: str):
+        first = month.replace(day=1)
+        return (F.col(when) >= F.lit(first)) & (F.col(when) < F.lit((first + dt.timedelta(days=31)).replace(day=1)))
+
+    history = group_rows(ops.monthly_sums(usage.where(in_month("used_at"))), dims).select(
+        "employee_id", "group_id", F.col("amount").alias("history_used"))
+    return ops.limits_left(ops.employee_discount_groups(employee, groups), ops.group_limits(groups, plans), history,
+                           group_discounts(orders.where(in_month("dates.paid_at"))))
+
+
+def recover_miscoded_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage that reaches no discount group only because codes differ in letter case or trailing spaces, with its groups."""
+    (usage,) = load(spark, tables_dir, "benefit_usage")
+    dims = _dims(spark, tables_dir)
+    staging = ops.monthly_sums(usage.where(F.col("used_at").isNotNull()))
+    return ops.miscoded_usage(ops.unmapped_usage(staging, *dims), *dims)
+
+
 # =============================================================== jobs
 def sync_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[DataFrame],
                      as_of=RUN_DATE, job: str = "sync_benefit_usage") -> dict:
@@ -214,13 +239,13 @@ def sync_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[Data
     recent months, not the whole history.
     """
     start, label = window_bounds(as_of)
-    staging_paths, staging_tags, staging_metrics = store.write_range_version(
+    staging_paths, staged_paths, staging_tags = store.write_range_version(
         "usage_monthly", staging_rows(usage, as_of), "use_month", label)
-    staged = store.read_folder("usage_monthly", staging_paths[-1])
-    group_paths, group_tags, group_metrics = store.write_range_version(
+    staged = store.read_folder("usage_monthly", *staged_paths)
+    group_paths, grouped_paths, group_tags = store.write_range_version(
         "group_usage", group_rows(staged, dims, as_of), "use_date", start.date())
-    metrics = {**{f"usage_monthly.{k}": v for k, v in staging_metrics.items()},
-               **{f"group_usage.{k}": v for k, v in group_metrics.items()}, "start": label}
+    metrics = {"usage_monthly.fresh_rows": staged.count(), "start": label,
+               "group_usage.fresh_rows": store.read_folder("group_usage", *grouped_paths).count()}
     store.publish({"usage_monthly": staging_paths, "group_usage": group_paths}, job, metrics,
                   tags={"usage_monthly": staging_tags, "group_usage": group_tags})
     log.info("%s: %s", job, metrics)
@@ -245,8 +270,8 @@ def replace_recent_job(store: SnapshotStore, table: str, fresh: DataFrame, colum
     start vanish even when ``fresh`` has no rows for them.  Returns the
     folders of the new version.
     """
-    paths, tags, metrics = store.write_range_version(table, fresh, column, start)
-    store.publish({table: paths}, job, metrics, tags={table: tags})
+    paths, _, tags = store.write_range_version(table, fresh, column, start)
+    store.publish({table: paths}, job, tags={table: tags})
     return paths
 
 
@@ -254,14 +279,12 @@ def backfill_benefit_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[
                          job: str = "backfill_benefit_usage") -> dict:
     """Rebuild both tables over the whole history and publish them together."""
     staging = ops.monthly_sums(usage.where(F.col("used_at").isNotNull()))
-    staging_folder, s_metrics = store.write_version(
-        "usage_monthly", staging, observe={"rows": F.count(F.lit(1))})
-    staged = store.read_folder("usage_monthly", staging_folder)
-    group_folder, g_metrics = store.write_version(
-        "group_usage", group_rows(staged, dims), observe={"rows": F.count(F.lit(1))})
-    metrics = {"usage_monthly.rows": s_metrics["rows"], "group_usage.rows": g_metrics["rows"]}
-    store.publish({"usage_monthly": staging_folder, "group_usage": group_folder}, job, metrics)
-    return {"usage_monthly": staging_folder, "group_usage": group_folder, **metrics}
+    folders = {"usage_monthly": store.write_months("usage_monthly", staging, "use_month")}
+    staged = store.read_folder("usage_monthly", *folders["usage_monthly"])
+    folders["group_usage"] = store.write_months("group_usage", group_rows(staged, dims), "use_date")
+    metrics = {f"{name}.rows": store.read_folder(name, *paths).count() for name, paths in folders.items()}
+    store.publish(folders, job, metrics)
+    return {**folders, **metrics}
 
 
 def backfill_benefit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,5 +292,39 @@ def backfill_benefit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = open_store(spark, "backfill_benefit_usage", tables_dir,
                        empty=["usage_monthly", "group_usage"])
     (usage,) = load(spark, tables_dir, "benefit_usage")
-    out = backfill_benefit_job(store, usage, _dims(spark, tables_dir))
-    return store.read_folder("group_usage", out["group_usage"])
+    backfill_benefit_job(store, usage, _dims(spark, tables_dir))
+    return store.read("group_usage")
+
+
+def catch_up_job(store: SnapshotStore, usage: DataFrame, dims: Sequence[DataFrame], since: dt.datetime,
+                 job: str = "catch_up_late_usage") -> DataFrame:
+    """Bring both tables up to date with usage posted at or after ``since``, and return the group rows that changed.
+
+    Only months that such a posting falls in are summed anew, from all their usage, so a second run changes nothing.
+    Other months' folders stay.  Both tables are published in one commit.
+    """
+    dated = usage.where(F.col("used_at").isNotNull()).withColumn("use_month", month_label("used_at"))
+    posted = dated.where(F.col("reg_at") >= ops.ts_literal(since)).select("use_month").distinct()
+    months = sorted(r.use_month for r in posted.collect())  # one row for each month of the calendar at most
+    before = store.read("group_usage").select("employee_id", "group_id", "use_date", F.col("amount").alias("old_amount"),
+                                              F.lit(True).alias("known"))
+    staging = ops.monthly_sums(dated.where(F.col("use_month").isin(months)).drop("use_month"))
+    staging_paths, staged, staging_tags = store.write_months_version("usage_monthly", staging, "use_month", months)
+    groups = group_rows(store.read_folder("usage_monthly", *staged), dims)
+    group_paths, grouped, group_tags = store.write_months_version("group_usage", groups, "use_date", months)
+    store.publish({"usage_monthly": staging_paths, "group_usage": group_paths}, job, {"months": months},
+                  tags={"usage_monthly": staging_tags, "group_usage": group_tags})
+    now = store.read_folder("group_usage", *grouped)
+    both = now.join(before, ["employee_id", "group_id", "use_date"], "left")
+    return both.where(F.col("known").isNull() | ~F.col("amount").eqNullSafe(F.col("old_amount"))).select(
+        "employee_id", "group_id", "use_date", "old_amount", F.col("amount").alias("new_amount"))
+
+
+def catch_up_late_usage(spark: SparkSession, tables_dir: str,
+                        last_run: dt.datetime = dt.datetime(2024, 11, 15)) -> DataFrame:
+    """Load both tables as they stood at the last run, catch up with all usage posted since, and list what changed."""
+    store = open_store(spark, "catch_up_late_usage", tables_dir, empty=["usage_monthly", "group_usage"])
+    (usage,) = load(spark, tables_dir, "benefit_usage")
+    dims = _dims(spark, tables_dir)
+    backfill_benefit_job(store, usage.where(F.col("reg_at") < ops.ts_literal(last_run)), dims)
+    return catch_up_job(store, usage, dims, last_run)

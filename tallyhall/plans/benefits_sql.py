@@ -4,6 +4,8 @@ Parameters are those of the default run (run date 2024-11-15: window from
 2024-10-01 00:00, label '2024-10').
 """
 
+from tallyhall.plans.sql_fragments import unit_price as _unit
+
 START = "TIMESTAMP '2024-10-01 00:00:00'"
 LABEL = "'2024-10'"
 
@@ -149,3 +151,44 @@ SELECT u.employee_id, u.group_id, u.use_date, CAST(g.plan_id AS INT) AS plan_id,
        CAST(u.amount - p.monthly_limit AS DECIMAL(38,0)) AS excess
 FROM ({BACKFILL_BENEFIT_USAGE_SQL}) u JOIN (SELECT DISTINCT group_id, plan_id FROM discount_group) g USING (group_id)
 JOIN discount_plan p ON p.plan_id = g.plan_id WHERE u.amount > p.monthly_limit"""
+
+
+REMAINING_DISCOUNT_LIMITS_SQL = f"""
+WITH entitled AS (
+  SELECT DISTINCT e.employee_id, g.group_id, p.monthly_limit
+  FROM employee e JOIN discount_group g ON list_contains(g.entity_ids, e.entity_id)
+  JOIN discount_plan p ON p.plan_id = g.plan_id WHERE p.monthly_limit IS NOT NULL),
+history AS (SELECT employee_id, group_id, amount FROM ({BACKFILL_BENEFIT_USAGE_SQL}) WHERE use_date = '2024-11-01'),
+shop AS (
+  SELECT employee_id, group_id, sum(u.unit_discount * (ordered - coalesce(cancelled, 0))) AS saved FROM (
+    SELECT o.employee_id, d.group_id, l.ordered, l.cancelled, {_unit('d.discount', 'l.ordered')} AS unit_discount
+    FROM shop_order o, LATERAL (SELECT unnest(o.lines, max_depth := 2)) l,
+         LATERAL (SELECT unnest(l.discounts, max_depth := 2)) d
+    WHERE o.dates.paid_at >= '2024-11-01' AND o.dates.paid_at < '2024-12-01'
+      AND d.discount_type = 'GOODS_DISCOUNT_TP.EMPLOYEE' AND l.ordered - coalesce(l.cancelled, 0) > 0) u
+  GROUP BY ALL)
+SELECT e.employee_id, e.group_id, e.monthly_limit, CAST(coalesce(h.amount, 0) AS DECIMAL(38,0)) AS history_used,
+       CAST(coalesce(s.saved, 0) AS DECIMAL(38,4)) AS shop_used,
+       CAST(e.monthly_limit - coalesce(h.amount, 0) - coalesce(s.saved, 0) AS DECIMAL(38,4)) AS remaining
+FROM entitled e LEFT JOIN history h USING (employee_id, group_id)
+LEFT JOIN shop s ON s.employee_id = e.employee_id AND s.group_id = e.group_id"""
+
+RECOVER_MISCODED_USAGE_SQL = f"""
+WITH staging AS ({_MONTHLY.format(where='used_at IS NOT NULL')}),
+recent AS (SELECT * FROM staging), {_DIMS}, {_PATHS}
+SELECT s.employee_id, s.use_month, s.channel, e.employee_id AS master_employee_id, g.group_id,
+       CAST(sum(s.amount) AS DECIMAL(38,0)) AS amount
+FROM staging s
+JOIN channel_map m ON lower(rtrim(m.channel, ' ')) = lower(rtrim(s.channel, ' ')) AND lower(rtrim(m.direction, ' ')) = 'n'
+JOIN (SELECT brand_group_id, unnest(brand_ids) AS brand_id FROM brand_group) b ON b.brand_id = m.brand_id
+JOIN employee e ON lower(rtrim(e.employee_id, ' ')) = lower(rtrim(s.employee_id, ' '))
+JOIN group_side g ON lower(rtrim(g.entity_id, ' ')) = lower(rtrim(e.entity_id, ' ')) AND g.brand_group_id = b.brand_group_id
+WHERE NOT EXISTS (SELECT 1 FROM paths p WHERE p.employee_id = s.employee_id AND p.channel = s.channel)
+GROUP BY ALL"""
+
+CATCH_UP_LATE_USAGE_SQL = f"""
+WITH now_used AS ({BACKFILL_BENEFIT_USAGE_SQL}),
+before_run AS ({BACKFILL_BENEFIT_USAGE_SQL.replace("used_at IS NOT NULL", "used_at IS NOT NULL AND reg_at < '2024-11-15'")})
+SELECT n.employee_id, n.group_id, n.use_date, b.amount AS old_amount, n.amount AS new_amount
+FROM now_used n LEFT JOIN before_run b USING (employee_id, group_id, use_date)
+WHERE b.employee_id IS NULL OR n.amount IS DISTINCT FROM b.amount"""

@@ -4,7 +4,7 @@ The ledger is rebuilt in full on every run from the employee-shop orders: one
 row per order line, employee discount, legacy channel and rate chain, net of
 cancellations and claims, stamped with the employee's member segments.  The
 segment stamp happens before the single write, so the rebuilt ledger is
-published in one step.  Rows settled earlier stay settled.
+published in one step.  A reload resets settlements, unless it is asked to keep them.
 """
 
 from __future__ import annotations
@@ -177,18 +177,18 @@ def combined_benefit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # =============================================================== job
 def sync_ledger_job(store: SnapshotStore, orders: DataFrame, channel_map: DataFrame,
                     discount_group: DataFrame, brand_group: DataFrame, employee: DataFrame,
-                    job: str = "sync_purchase_ledger") -> tuple[str, dict]:
+                    job: str = "sync_purchase_ledger", keep_settled: bool = False) -> tuple[str, dict]:
     """Rebuild the whole ledger and publish it as one new version.
 
     Fails before writing anything if an employee has two different member
-    values.  The row count is observed during the write.  Rows that are settled
-    in the present ledger stay settled.
+    values.  The row count is observed during the write.  No row is settled after it;
+    with ``keep_settled`` those that are in the present ledger stay so.
     """
     ops.check_unique_members(employee)
     before = store.folders("purchase_ledger")
-    earlier = store.read("purchase_ledger")
-    ledger = ops.keep_settlements(ops.stamp_segments(
-        ops.build_ledger_rows(orders, channel_map, discount_group, brand_group), employee), earlier)
+    ledger = ops.stamp_segments(ops.build_ledger_rows(orders, channel_map, discount_group, brand_group), employee)
+    if keep_settled:
+        ledger = ops.keep_settlements(ledger, store.read("purchase_ledger"))
     result = store.replace({"purchase_ledger": ledger}, job=job, based_on={"purchase_ledger": before},
                            observe={"purchase_ledger": {"rows": F.count(F.lit(1))}})
     log.info("%s: %s", job, result["metrics"])
@@ -214,10 +214,32 @@ def settle_ledger_month(spark: SparkSession, tables_dir: str, month: dt.date = d
     orders, *dims = load(spark, tables_dir, *LEDGER_SOURCES, "employee")
     sync_ledger_job(store, orders.where(F.col("ordered_at") < F.lit(settle_date)), *dims)
     settle_month_job(store, month, settle_date)
-    sync_ledger_job(store, orders, *dims)
+    sync_ledger_job(store, orders, *dims, keep_settled=True)
     return store.read("purchase_ledger")
 
 
+def settlement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What claims filed after a month was settled change in its totals, per order and channel.
+
+    Each month is settled on the first day of the next.  Only orders with later claims can differ, so only these are
+    rated, once with all their claims and once with those in time.
+    """
+    orders, *dims = load(spark, tables_dir, *LEDGER_SOURCES)
+    late = ops.with_late_claims(orders)
+    rates = ops.rate_table(*dims[1:])
+    key = ["use_month", "mst_ord_no", "chnn_no"]
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        ledger = ops.build_ledger_rows(rows, *dims, rates=rates).where(F.col("use_dt").isNotNull())
+        return ledger.withColumn("use_month", month_label("use_dt")).groupBy(*key).agg(
+            F.sum("total_price").cast(ops.DEC38).alias(name))
+
+    settled, current = F.col("settled_total"), F.col("current_total")
+    both = totals(ops.without_late_claims(late), "settled_total").join(totals(late, "current_total"), key)
+    return both.where(~settled.eqNullSafe(current)).select(
+        *key, settled, current, (current - settled).cast(ops.DEC38).alias("correction"))
+
+
 def purchase_ledgers_by_discount_type(spark: SparkSession, tables_dir: str,
                                       discount_types: Sequence[str] | None = None) -> DataFrame:
     """The purchase ledger of each discount type (None: of all types in the orders)."""

@@ -1,5 +1,7 @@
 """Expected-result SQL (DuckDB) of the purchase ledger reports and jobs."""
 
+from tallyhall.plans.sql_fragments import unit_price as _unit
+
 EMPLOYEE_ORDERS_SQL = """
 SELECT order_id, order_no, employee_id FROM shop_order
 WHERE employee_id IS NOT NULL AND rtrim(employee_id, ' ') <> ''"""
@@ -65,15 +67,6 @@ SELECT l.order_id, l.line_id, l.paid, CAST(coalesce(t.claimed, 0) AS DECIMAL(38,
        CAST(l.paid - coalesce(t.claimed, 0) AS DECIMAL(38,0)) AS total
 FROM lines l LEFT JOIN totals t ON t.order_id = l.order_id AND t.line_id = l.line_id"""
 
-
-def _unit(amount: str, n: str) -> str:
-    """amount / n rounded half away from zero to 4 places, exactly, as decimal(22,4)."""
-    a, q = f"CAST({amount} AS HUGEINT)", f"CAST({n} AS HUGEINT)"
-    return (f"CASE WHEN {n} IS NULL OR {n} = 0 OR {amount} IS NULL THEN NULL ELSE "
-            f"CAST(sign({a}) * sign({q}) * ((20000 * abs({a}) + abs({q})) // (2 * abs({q}))) "
-            f"AS DECIMAL(22,0)) * 0.0001 END")
-
-
 UNIT_PRICES_SQL = f"""
 WITH {_LINES}, {_DISCOUNTS.format(src='lines')}
 SELECT order_id, line_id, CAST({_unit('discount', 'ordered')} AS DECIMAL(22,4)) AS unit_discount,
@@ -207,3 +200,19 @@ flagged AS (
     SELECT order_no FROM shop_order WHERE ordered_at < '2024-10-25'), false) AS settled FROM ledger)
 SELECT * EXCLUDE (settled) REPLACE (CASE WHEN settled THEN 'Y' ELSE 'N' END AS settle_fg,
   CASE WHEN settled THEN TIMESTAMP '2024-10-25' END AS settle_date) FROM flagged"""
+
+
+# A late claim lowers the total of each ledger row of its line, where the line has a price at all.
+SETTLEMENT_CORRECTIONS_SQL = f"""
+WITH {_LEDGER},
+late AS (
+  SELECT o.order_id, cl.line_id, sum(cl.paid) AS paid
+  FROM shop_order o, LATERAL (SELECT unnest(o.claims, max_depth := 2)) c, LATERAL (SELECT unnest(c.lines, max_depth := 2)) cl
+  WHERE c.claimed_at >= date_trunc('month', o.dates.paid_at) + INTERVAL 1 MONTH GROUP BY ALL),
+totals_by_order AS (
+  SELECT strftime(use_dt, '%Y-%m') AS use_month, mst_ord_no, chnn_no, sum(total_price) AS current_total,
+         sum(CASE WHEN total_price IS NOT NULL THEN coalesce(late.paid, 0) END) AS later
+  FROM ledger_ids l LEFT JOIN late USING (order_id, line_id) WHERE use_dt IS NOT NULL GROUP BY ALL)
+SELECT use_month, mst_ord_no, chnn_no, CAST(current_total + later AS DECIMAL(38,0)) AS settled_total,
+       CAST(current_total AS DECIMAL(38,0)) AS current_total, CAST(-later AS DECIMAL(38,0)) AS correction
+FROM totals_by_order WHERE later <> 0"""

@@ -137,3 +137,11 @@ outcome AS (
   FROM keyed k LEFT JOIN latest l ON l.keyword = k.k
   LEFT JOIN (SELECT * FROM decisive WHERE rn = 1) d
     ON {' AND '.join(f'd.{c.strip()} = k.{c.strip()}' for c in cols.split(','))})"""
+
+
+def unit_price(amount: str, n: str) -> str:
+    """amount / n rounded half away from zero to 4 places, exactly, as decimal(22,4)."""
+    a, q = f"CAST({amount} AS HUGEINT)", f"CAST({n} AS HUGEINT)"
+    return (f"CASE WHEN {n} IS NULL OR {n} = 0 OR {amount} IS NULL THEN NULL ELSE "
+            f"CAST(sign({a}) * sign({q}) * ((20000 * abs({a}) + abs({q})) // (2 * abs({q}))) "
+            f"AS DECIMAL(22,0)) * 0.0001 END")

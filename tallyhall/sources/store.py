@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-# Prefix of the observed null counts that ``append`` keeps as folder tags.
-_NULLS = "__nulls:"
+# Appends fold the newest folders of a table into one when it has more than this many.
+MOST_FOLDERS = 100
+# Names the folder of each month where a table is written by months.
+MONTH = "month_folder"
 
 
 class CommitConflict(RuntimeError):
@@ -159,9 +161,10 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*entry["paths"])
 
-    def read_folder(self, name: str, folder: str) -> DataFrame:
-        """One written folder of ``name``, e.g. the rows a single append added."""
-        return self.spark.read.schema(self.schema(name)).parquet(folder)
+    def read_folder(self, name: str, *folders: str) -> DataFrame:
+        """Written folders of ``name``, e.g. the one that a single append added."""
+        schema = self.schema(name)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def adopt(self, sources: Mapping[str, tuple[str | None, StructType]],
               job: str = "adopt") -> int:
@@ -177,50 +180,61 @@ class SnapshotStore:
             tables[name] = {"paths": [path] if path else [], "schema": schema.json()}
         return self._commit(tables, job, {}, state["seq"])
 
-    def _write(self, name: str, df: DataFrame, schema: StructType | None) -> str:
+    def _write(self, name: str, df: DataFrame, schema: StructType | None, by_month: str | None = None) -> str:
+        """A new folder with the rows; with ``by_month`` one folder in it for each month of that column."""
         folder = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        df.write.mode("errorifexists").parquet(folder)
+        if by_month is None:
+            df.write.mode("errorifexists").parquet(folder)
+        else:
+            month = F.substring(F.col(by_month).cast("string"), 1, 7)
+            df.withColumn(MONTH, month).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(folder)
         return folder
 
     def append(self, name: str, df: DataFrame, job: str | None = None,
                observe: Mapping[str, Column] | None = None,
                metrics: Mapping | None = None,
-               progress: tuple[str, int] | None = None,
-               track_nulls: Sequence[str] = ()) -> tuple[str, dict]:
+               progress: tuple[str, int] | None = None) -> tuple[str, dict]:
         """Add the rows of ``df`` to ``name``; earlier folders stay as they are.
 
         ``observe`` names aggregate columns computed while the rows are written
         (no second pass); their values are stored with the commit and returned.
         ``progress`` = (stream name, batch id) is recorded in the same commit,
-        so a stream can tell a replayed micro-batch from a new one.
-        ``track_nulls`` records the new folder's null count of those columns,
-        which lets :meth:`drop_nulls` leave folders without nulls unread.
+        so a stream can tell a replayed micro-batch from a new one.  However
+        many appends there are, a table has at most ``MOST_FOLDERS`` folders.
         """
         state = self.latest()
         entry = state["tables"].get(name)
         schema = StructType.fromJson(json.loads(entry["schema"])) if entry else df.schema
-        counted = {f"{_NULLS}{c}": F.count_if(F.col(c).isNull()) for c in track_nulls}
-        observed, df = _observed(df, {**(observe or {}), **counted})
+        observed, df = _observed(df, observe)
         folder = self._write(name, df, schema)
-        seen = _values(observed)
-        values = {**(metrics or {}), **{k: v for k, v in seen.items() if k not in counted}}
+        values = {**(metrics or {}), **_values(observed)}
+
         def add(tables: dict) -> dict:
             now = tables.get(name) or {}
             tables[name] = {**now, "paths": [*now.get("paths", []), folder], "schema": schema.json()}
-            if track_nulls:
-                nulls = {c: dict(m) for c, m in now.get("nulls", {}).items()}
-                for c in track_nulls:
-                    nulls.setdefault(c, {})[folder] = seen[f"{_NULLS}{c}"]
-                tables[name]["nulls"] = nulls
             if progress is not None:
                 tables[name]["streams"] = {**now.get("streams", {}), progress[0]: progress[1]}
             return tables
 
         self._change(add, job, values)
+        self._fold(name)
         return folder, values
 
+    def _fold(self, name: str) -> None:
+        """Write the newer half of a table's folders as one folder if there are too many."""
+        paths = self.folders(name)
+        if len(paths) <= MOST_FOLDERS:
+            return
+        older, newer = paths[:len(paths) // 2], paths[len(paths) // 2:]
+        schema = self.schema(name)
+        folder = self._write(name, self.spark.read.schema(schema).parquet(*newer), schema)
+        try:
+            self.publish({name: [*older, folder]}, "fold", tags={name: {"based_on": paths}})
+        except CommitConflict:
+            pass  # another writer came first, and the next append tries again
+
     def progress(self, name: str, stream: str) -> int:
         """Last micro-batch of ``stream`` committed to ``name`` (-1 if none)."""
         entry = self.latest()["tables"].get(name, {})
@@ -275,86 +289,58 @@ class SnapshotStore:
 
         return self._change(switch, job, metrics)
 
+    def write_months(self, name: str, df: DataFrame, column: str) -> list[str]:
+        """Write rows of ``name`` without publishing them, one folder for each month of ``column``; returns the folders."""
+        folder = self._write(name, df, self.schema(name), column)
+        return sorted(f"{folder}/{f.getPath().getName()}" for f in self._fs.listStatus(self._Path(folder)) if f.isDirectory())
+
     def write_range_version(self, name: str, fresh: DataFrame, column: str,
-                            start) -> tuple[list[str], dict, dict]:
+                            start) -> tuple[list[str], list[str], dict]:
         """Write a new version of ``name`` whose rows at or after ``start`` are ``fresh``.
 
         Rows before ``start`` or with a null ``column`` stay; every period at or
-        after ``start`` is replaced, including periods ``fresh`` lacks.  The
-        version is not published: returns (folders, tags, metrics) for
+        after ``start`` is replaced, including periods ``fresh`` lacks.  Returns the
+        version's folders, those among them that hold ``fresh``, and the tags for
         :meth:`publish`, so that several tables can switch together.
 
-        Each folder written here records the minimum and maximum of
-        ``column`` and whether it holds nulls (observed during the write).
-        A folder whose values all lie before ``start`` is kept as it is, and
-        one whose values all lie at or after it is dropped unread; only
-        folders across the boundary (or written elsewhere) are filtered and
-        rewritten.  A run thus costs the recent periods, not the history.
-        ``column`` must be a date, timestamp or text label whose text form
-        sorts like its values (such as 'yyyy-MM').
+        Rows are written by months of ``column``, a date, a timestamp or a text that starts like one.
+        Folders of months before the start's stay as they are, those of later ones go, and all
+        others are filtered.  A run thus costs the recent months, not the history.
         """
+        first = str(start)[:7]
+        return self._write_over(name, fresh, column, F.col(column) < F.lit(start), lambda month: month < first,
+                                lambda month: month > first)
+
+    def write_months_version(self, name: str, fresh: DataFrame, column: str,
+                             months: Sequence[str]) -> tuple[list[str], list[str], dict]:
+        """As :meth:`write_range_version`, but the rows of the given ``months`` ('yyyy-MM') are ``fresh``."""
+        stays = ~F.substring(F.col(column).cast("string"), 1, 7).isin(*months)
+        return self._write_over(name, fresh, column, stays, lambda month: month not in months, lambda month: month in months)
+
+    def _write_over(self, name: str, fresh: DataFrame, column: str, stays: Column, kept: Callable[[str], bool],
+                    gone: Callable[[str], bool]) -> tuple[list[str], list[str], dict]:
+        """A version of rows that ``stays`` and of ``fresh``: folders of months are ``kept``, ``gone`` or else filtered."""
         entry = self.latest()["tables"][name]
-        schema = StructType.fromJson(json.loads(entry["schema"]))
-        bound = str(start)
-        known = entry.get("ranges", {}).get(column, {})
-        keep, split, dropped = [], [], []
-        for path in entry["paths"]:
-            r = known.get(path)
-            if r is None:
-                split.append(path)
-            elif r["max"] is None and not r["nulls"]:
-                dropped.append(path)
-            elif r["max"] is None or r["max"] < bound:
-                keep.append(path)
-            elif r["min"] >= bound and not r["nulls"]:
-                dropped.append(path)
-            else:
-                split.append(path)
-        c = F.col(column)
-        span = {"min": F.min(c).cast("string"), "max": F.max(c).cast("string"),
-                "nulls": F.count_if(c.isNull()), "rows": F.count(F.lit(1))}
-        ranges = {p: known[p] for p in keep}
-        parts = [("fresh", fresh.select(*[f.name for f in schema.fields]))]
-        if split:
-            older = self.spark.read.schema(schema).parquet(*split)
-            parts.insert(0, ("older", older.where((c < F.lit(start)) | c.isNull())))
-        written, metrics = [], {"kept_folders": len(keep), "rewritten_folders": len(split),
-                                "dropped_folders": len(dropped)}
-        for label, df in parts:
-            folder, seen = self.write_version(name, df, observe=span)
-            ranges[folder] = {"min": seen["min"], "max": seen["max"],
-                              "nulls": bool(seen["nulls"])}
-            metrics[f"{label}_rows"] = seen["rows"]
-            written.append(folder)
-        paths = keep + written
-        others = {col: {p: v for p, v in m.items() if p in paths}
-                  for col, m in entry.get("ranges", {}).items() if col != column}
-        return paths, {"ranges": {**others, column: ranges}, "based_on": entry["paths"]}, metrics
-
-    def drop_nulls(self, name: str, column: str, job: str | None = None) -> int:
-        """Publish ``name`` without its rows whose ``column`` is null.
-
-        Folders whose null count of ``column`` was recorded as 0 (see
-        ``track_nulls`` of :meth:`append`) are kept unread; the others are
-        filtered into one new folder.  Returns the number of folders kept.
-        """
-        entry = self.latest()["tables"][name]
-        schema = StructType.fromJson(json.loads(entry["schema"]))
-        known = entry.get("nulls", {}).get(column, {})
-        clean = [p for p in entry["paths"] if known.get(p) == 0]
-        dirty = [p for p in entry["paths"] if known.get(p) != 0]
-        folders = list(clean)
-        if dirty:
-            rest = self.spark.read.schema(schema).parquet(*dirty)
-            folder, _ = self.write_version(name, rest.where(F.col(column).isNotNull()))
-            folders.append(folder)
-        nulls = {c: {p: n for p, n in m.items() if p in clean}
-                 for c, m in entry.get("nulls", {}).items()}
-        nulls.setdefault(column, {}).update({p: 0 for p in folders})
-        self.publish({name: folders}, job, {"kept_folders": len(clean),
-                                            "rewritten_folders": len(dirty)},
-                     tags={name: {"nulls": nulls, "based_on": entry["paths"]}})
-        return len(clean)
+        months = {path: path.rsplit(f"{MONTH}=", 1)[1] if f"{MONTH}=" in path else None for path in entry["paths"]}
+        undated = {path for path, month in months.items() if month and not month[:1].isdigit()}
+        keep = [p for p in entry["paths"] if p in undated or (months[p] and kept(months[p]))]
+        mixed = [p for p in entry["paths"] if p not in keep and not (months[p] and gone(months[p]))]
+        written = self.write_months(name, fresh, column)
+        rest = []
+        if mixed:
+            older = self.spark.read.schema(self.schema(name)).parquet(*mixed)
+            rest = self.write_months(name, older.where(stays | F.col(column).isNull()), column)
+        return keep + rest + written, written, {"based_on": entry["paths"]}
+
+    def keep_rows(self, name: str, wanted: Column, job: str | None = None) -> int:
+        """Publish ``name`` with only its ``wanted`` rows; returns how many went, which the commit records as ``removed``."""
+        before = self.folders(name)
+        removed = F.count_if(~F.coalesce(wanted, F.lit(False)))
+        seen, rows = _observed(self.read(name), {"removed": removed})
+        folder, _ = self.write_version(name, rows.where(wanted))
+        values = _values(seen)
+        self.publish({name: folder}, job, values, tags={name: {"based_on": before}})
+        return values["removed"]
 
     def compact(self, name: str, files: int | None = None, job: str = "compact") -> str:
         """Rewrite the folders of ``name`` as one folder, as a new version.

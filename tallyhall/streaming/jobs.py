@@ -19,7 +19,9 @@ from tallyhall.functions.dates import window_bounds
 from tallyhall.operators import address as addr
 from tallyhall.operators import benefits as ben
 from tallyhall.operators import ledger as led
+from tallyhall.operators.tables import done_among
 from tallyhall.sources.store import SnapshotStore
+from tallyhall.sources.tables import written
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +61,12 @@ def resolve_address_stream(store: SnapshotStore, book_stream: DataFrame, gazette
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "address_resolved", name, batch_id):
             return
+        arrived = written(batch.select("address_id", "active", "address"), "arrived")
+        done = done_among(store.read("address_resolved"), arrived, addr.BOOK_KEY)
         # An id that arrives twice in one batch is resolved once.
-        pending = addr.pending_book_rows(batch, store.read("address_resolved")).dropDuplicates(addr.BOOK_KEY)
+        pending = addr.pending_book_rows(arrived, done).dropDuplicates(addr.BOOK_KEY)
         store.append("address_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
-                     job=f"{name}:{batch_id}", progress=(name, batch_id),
-                     track_nulls=["road_address"])
+                     job=f"{name}:{batch_id}", progress=(name, batch_id))
 
     return _start(book_stream, handle, checkpoint, name, available_now)
 
@@ -81,10 +84,11 @@ def resolve_delivery_stream(store: SnapshotStore, delivery_stream: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _fresh(store, "delivery_resolved", name, batch_id):
             return
-        pending = addr.pending_delivery_fallback(batch, store.read("delivery_resolved"))
+        arrived = written(batch.select(*addr.DELIVERY_KEY, "address_type", "address", "street_address"), "arrived")
+        done = done_among(store.read("delivery_resolved"), arrived, addr.DELIVERY_KEY)
+        pending = addr.pending_delivery_fallback(arrived, done)
         store.append("delivery_resolved", _stamp(addr.resolve_rows(pending, None, first=first)),
-                     job=f"{name}:{batch_id}", progress=(name, batch_id),
-                     track_nulls=["road_address"])
+                     job=f"{name}:{batch_id}", progress=(name, batch_id))
 
     return _start(delivery_stream, handle, checkpoint, name, available_now)
 

@@ -9,6 +9,8 @@ from tallyhall.functions.address import address_key
 from tallyhall.operators import address as addr
 from tallyhall.plans import address, benefits, ledger, load, open_store
 from tallyhall.plans.address import resolve_book_job
+from tallyhall.sources import store as store_module
+from tallyhall.sources.schemas import schema_of
 from tallyhall.sources.store import CommitConflict, SnapshotStore
 from tests.conftest import data_dir
 
@@ -73,16 +75,14 @@ def test_sync_publishes_both_tables_together(spark):
     assert last["tables"]["group_usage"]["paths"] == out["group_usage"]
     assert last["metrics"]["usage_monthly.fresh_rows"] == store.read("usage_monthly").count()
     first = {tuple(r) for r in store.read("group_usage").collect()}
-    # A second run with the same date gives the same tables, and drops the
-    # first run's folders unread, since they hold only replaced months.
+    # A second run with the same date gives the same tables in new folders.
     again_out = benefits.sync_benefit_job(store, usage, dims)
     again = {tuple(r) for r in store.read("group_usage").collect()}
     assert again == first
-    assert store.latest()["metrics"]["usage_monthly.dropped_folders"] == 1
     assert not set(out["usage_monthly"]) & set(again_out["usage_monthly"])
 
 
-def test_range_version_keeps_older_folders_unread(spark, tmp_path):
+def test_range_version_keeps_folders_of_older_months(spark, tmp_path):
     from decimal import Decimal
 
     from tallyhall.sources.schemas import schema_of
@@ -98,33 +98,24 @@ def test_range_version_keeps_older_folders_unread(spark, tmp_path):
     store.adopt({"usage_monthly": (seed, schema)})
 
     def run(fresh, start):
-        paths, tags, metrics = store.write_range_version("usage_monthly", fresh, "use_month",
-                                                         start)
-        store.publish({"usage_monthly": paths}, "run", metrics,
-                      tags={"usage_monthly": tags})
-        return paths, metrics
+        paths, written, tags = store.write_range_version("usage_monthly", fresh, "use_month", start)
+        store.publish({"usage_monthly": paths}, "run", tags={"usage_monthly": tags})
+        return set(paths), set(written)
 
     def table():
         return sorted((r.employee_id, r.use_month or "", int(r.amount))
                       for r in store.read("usage_monthly").collect())
 
-    # The seed folder carries no range, so it is split once.
-    p1, m1 = run(rows(("e1", "2024-09", 20), ("e3", "2024-10", 5)), "2024-09")
-    assert m1["rewritten_folders"] == 1 and m1["older_rows"] == 2
-    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
-                       ("e3", "2024-10", 5)]
-    # Next month: the older folder (2024-07 and a null) is kept as it is;
-    # the last fresh folder straddles the new start and is split.
-    p2, m2 = run(rows(("e3", "2024-11", 7)), "2024-10")
-    assert m2["kept_folders"] == 1 and m2["rewritten_folders"] == 1
-    assert p2[0] == p1[0]
-    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
-                       ("e3", "2024-11", 7)]
-    # Same start again: the last fresh folder lies wholly in the range and is dropped.
-    p3, m3 = run(rows(("e4", "2024-10", 9)), "2024-10")
-    assert m3["dropped_folders"] == 1 and m3["rewritten_folders"] == 0
-    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3),
-                       ("e4", "2024-10", 9)]
+    # The seed folder holds several months, so its rows are dealt to folders of their own.
+    first, _ = run(rows(("e1", "2024-09", 20), ("e3", "2024-10", 5)), "2024-09")
+    assert len(first) == 4
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3), ("e3", "2024-10", 5)]
+    # Next month all folders but the last stay.
+    second, written = run(rows(("e3", "2024-11", 7)), "2024-10")
+    assert len(first & second) == 3 and second - first == written
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3), ("e3", "2024-11", 7)]
+    run(rows(("e4", "2024-10", 9)), "2024-10")
+    assert table() == [("e1", "2024-07", 1), ("e1", "2024-09", 20), ("e2", "", 3), ("e4", "2024-10", 9)]
     # An empty fresh set still removes every period from the start on.
     run(rows(), "2024-09")
     assert table() == [("e1", "2024-07", 1), ("e2", "", 3)]
@@ -168,25 +159,73 @@ def test_two_store_objects_see_each_others_commits(spark, tmp_path):
     assert [c["seq"] for c in SnapshotStore(spark, root).history()] == [1, 2, 3]
 
 
-def test_drop_nulls_keeps_folders_without_nulls_unread(spark, tmp_path):
-    schema = "id int, road_address string"
-    seed = str(tmp_path / "seed")
-    spark.createDataFrame([(1, None), (2, "r2")], schema).write.parquet(seed)
+def test_keep_rows_tells_how_many_went(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.append("t", spark.createDataFrame([(1, None), (2, "r2"), (3, "")], "id int, road_address string"))
+    assert store.keep_rows("t", F.col("road_address") != "", "purge") == 2
+    assert [r.id for r in store.read("t").collect()] == [2]
+    assert store.latest()["metrics"] == {"removed": 2}
+    assert store.keep_rows("t", F.col("road_address") != "") == 0
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 6)
     store = SnapshotStore(spark, str(tmp_path / "store"))
-    store.adopt({"t": (seed, StructType.fromDDL(schema))})
-    clean, _ = store.append("t", spark.createDataFrame([(3, "r3")], schema),
-                            track_nulls=["road_address"])
-    dirty, _ = store.append("t", spark.createDataFrame([(4, None), (5, "r5")], schema),
-                            track_nulls=["road_address"])
-    assert store.latest()["tables"]["t"]["nulls"]["road_address"] == {clean: 0, dirty: 1}
-    # The seed (no count) and the folder with a null are rewritten; the clean one is kept.
-    assert store.drop_nulls("t", "road_address") == 1
-    paths = store.folders("t")
-    assert paths[0] == clean and len(paths) == 2
-    assert sorted(r.id for r in store.read("t").collect()) == [2, 3, 5]
-    # A second purge has nothing left to read.
-    assert store.drop_nulls("t", "road_address") == 2
-    assert store.folders("t") == paths
+    for i in range(30):
+        store.append("t", spark.createDataFrame([(i,)], "id int").coalesce(1), progress=("stream", i))
+        assert len(store.folders("t")) <= 6
+    assert sorted(r.id for r in store.read("t").collect()) == list(range(30))
+    assert store.progress("t", "stream") == 29
+
+
+def test_empty_answers_are_stored_as_misses(spark, tmp_path):
+    answer = ('{"results": {"common": {"totalCount": "1"}, "juso": [{"siNm": "서울특별시", "rn": "%s", "buldMnnm": "1", "buldSlno": "0", '
+              '"bdMgtSn": "b", "roadAddr": "%s", "zipNo": ""}]}}')
+    day = dt.datetime(2024, 1, 1)
+    responses = spark.createDataFrame([("서울특별시 가로 1", answer % ("가로", ""), day), ("서울특별시 나로 1", answer % ("나로", "road"), day)],
+                                      "keyword string, body string, fetched_at timestamp_ntz")
+    book = spark.createDataFrame([(1, "Y", "서울 가로 1", day), (2, "Y", "서울 나로 1", day), (3, "Y", "서울 다로 1", day)],
+                                 "address_id long, active string, address string, created_at timestamp_ntz")
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.adopt({"address_resolved": (None, schema_of("address_resolved"))})
+
+    def run():
+        address.classify_book_job(store, book, responses)
+        return {r.address_id: (r.road_address, r.building_code, r.zip_code) for r in store.read("address_resolved").collect()}
+
+    assert run() == {1: (None, "b", None), 2: ("road", "b", None)}
+    assert address.purge_misses_job(store, "address_resolved", "purge") == 1
+    assert run() == {1: (None, "b", None), 2: ("road", "b", None)}
+
+
+def test_ledger_reload_resets_settlements_unless_told(spark):
+    tables = data_dir(SF)
+    store = open_store(spark, "reload", tables, empty=["purchase_ledger"])
+    sources = load(spark, tables, *ledger.LEDGER_SOURCES, "employee")
+
+    def settled():
+        return store.read("purchase_ledger").where("settle_fg = 'Y' and settle_date is not null").count()
+
+    ledger.sync_ledger_job(store, *sources)
+    ledger.settle_month_job(store, dt.date(2024, 10, 1), dt.datetime(2024, 10, 25))
+    marked = settled()
+    ledger.sync_ledger_job(store, *sources, keep_settled=True)
+    assert settled() == marked > 0
+    ledger.sync_ledger_job(store, *sources)
+    assert settled() == 0
+
+
+def test_a_second_catch_up_changes_nothing(spark):
+    tables = data_dir(SF)
+    store = open_store(spark, "catch_up", tables, empty=["usage_monthly", "group_usage"])
+    usage, *dims = load(spark, tables, "benefit_usage", *benefits.DIMENSIONS)
+    since = dt.datetime(2024, 12, 20)
+    benefits.backfill_benefit_job(store, usage.where(F.col("reg_at") < F.lit(since)), dims)
+    before = set(store.folders("usage_monthly"))
+    assert benefits.catch_up_job(store, usage, dims, since).count() > 0
+    months = store.latest()["metrics"]["months"]
+    assert {p[-7:] for p in before - set(store.folders("usage_monthly"))} <= set(months) != {p[-7:] for p in before}
+    assert benefits.catch_up_job(store, usage, dims, since).count() == 0
 
 
 def test_failed_write_leaves_version(spark, tmp_path):

@@ -33,11 +33,11 @@ def ids(store, table="t"):
 
 def range_replaced(store):
     fresh = store.spark.createDataFrame([(9, "2024-01")], SCHEMA)
-    paths, tags, metrics = store.write_range_version("t", fresh, "month", "2024-01")
-    store.publish({"t": paths}, "range", metrics, tags={"t": tags})
+    paths, _, tags = store.write_range_version("t", fresh, "month", "2024-01")
+    store.publish({"t": paths}, "range", tags={"t": tags})
 
 
-@pytest.mark.parametrize("rewrite", [lambda s: s.drop_nulls("t", "month"), lambda s: s.compact("t"), range_replaced])
+@pytest.mark.parametrize("rewrite", [lambda s: s.keep_rows("t", F.col("month").isNotNull()), lambda s: s.compact("t"), range_replaced])
 def test_rewrites_refuse_a_table_that_changed(spark, tmp_path, monkeypatch, rewrite):
     store = meddled(spark, tmp_path, monkeypatch)
     with pytest.raises(CommitConflict):

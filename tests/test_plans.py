@@ -84,3 +84,21 @@ def test_popular_address_is_split_over_tasks(spark):
     assert len({r.address_id for r in found}) == len(found) == n
     assert sum(r.matched for r in found) == sum(r.building_code == "HOT" for r in found) == n // 3
     assert "skew=true" in text
+
+
+def test_a_small_batch_does_not_shuffle_the_results_table(spark):
+    from tallyhall.operators.tables import done_among
+    from tallyhall.sources.tables import written
+
+    results = written(spark.range(300_000).withColumnRenamed("id", "address_id"), "results")
+    batch = written(spark.range(5).withColumnRenamed("id", "address_id"), "batch")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # the results are larger
+    try:
+        found = done_among(results, batch, ["address_id"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = plan.index("BroadcastHashJoin")
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan[:join]
