@@ -19,10 +19,12 @@ from dataclasses import dataclass
 from itertools import count as numbers
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyhall.llm.texts import blocks, documents, id_and_text, id_fold, staged
 
@@ -30,8 +32,9 @@ DEPTH = 2
 LEAST_COUNT = 4
 SMOOTHING = 5.0
 FREQUENT_SHARE = 1e-6  # of all training words; at most 1 / FREQUENT_SHARE sequences of a length are as frequent
-HELD_WORDS = 400_000  # distinct words, or as many sequences times five, that a task counts before it hands them on
-BLOCK_BYTES = 4 << 20
+HELD_WORDS = 100_000  # distinct words that a task counts before it hands them on
+HELD_SEQUENCES = 1_000_000
+BLOCK_BYTES = 2 << 20
 FILTER_BITS = 21  # a filter has 2 ** FILTER_BITS numbers of 64 bits
 FOLDS = 7
 HELD_OUT = 2
@@ -45,6 +48,16 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, 42)
 
 
+def sequence_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a sequence from that of its context (without the last word) and of its suffix (without the first)."""
+    return (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + suffix
+
+
+@F.pandas_udf(LongType())
+def key_of(context: pd.Series, suffix: pd.Series) -> pd.Series:
+    return pd.Series(sequence_key(*(c.to_numpy(np.int64).view(np.uint64) for c in (context, suffix))).view(np.int64))
+
+
 @dataclass
 class Tokens:
     """The distinct ``words`` of some texts and, in text order, the number of each token's word."""
@@ -74,7 +87,7 @@ class Tokens:
         start = np.zeros(len(key), bool)
         start[np.append(0, self.ends[:-1] + 1)] = True
         for _ in range(depth):
-            longer = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + key
+            longer = sequence_key(before, key)
             at = np.flatnonzero(there)
             yield at, longer[at], before[at], key[at]
             key, before = longer, np.append(np.uint64(0), longer[:-1])
@@ -125,23 +138,24 @@ def sequence_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFr
 
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.concatenate(held, axis=1)
-        _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-        return pa.record_batch([*rows[:, first].view(np.int64), n], ["key", "context", "suffix", "n"])
+        _, first, n = np.unique(sequence_key(*rows), return_index=True, return_counts=True)
+        return pa.record_batch([*rows[:, first].view(np.int64), n], ["context", "suffix", "n"])
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            *_, (_, key, context, suffix) = Tokens.of(t.as_py() for t in block["text"]).sequences(length)
+            *_, (_, _, context, suffix) = Tokens.of(t.as_py() for t in block["text"]).sequences(length)
             both = passes(shared.value, context) & passes(shared.value, suffix)
-            held.append(np.stack([key[both], context[both], suffix[both]]))
-            if sum(h.shape[1] for h in held) >= 5 * HELD_WORDS:
+            held.append(np.stack([context[both], suffix[both]]))
+            if sum(h.shape[1] for h in held) >= HELD_SEQUENCES:
                 yield summed(held)
                 held = []
         if held:
             yield summed(held)
 
-    return (texts.select("text").mapInArrow(of_batches, "key long, context long, suffix long, n long")
-            .groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
+    counts = (texts.select("text").mapInArrow(of_batches, "context long, suffix long, n long")
+              .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
+    return counts.select(key_of("context", "suffix").alias("key"), "context", "suffix", "n")
 
 
 def judged(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -270,10 +284,9 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     total, distinct = int(size[0]), int(size[1])
     tree = grow_tree(lessons, counts, total, distinct, depth)
     frequent = Frequent.of(counts, tree, max(frequent_share * total, LEAST_COUNT), total + distinct + 1)
-    scored = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(frequent), depth), (
+    rows = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(frequent), depth), (
         "doc_id long, n_tokens long, n_known long, base double, told double, rare array<binary>, "
-        "keys array<long>, times array<long>")), "scores")
-    rows = scored.withColumn("row", F.monotonically_increasing_id())
+        "keys array<long>, times array<long>")).withColumn("row", F.monotonically_increasing_id()), "scores")
     # Words and sequences that are not frequent meet their counts and weights in joins.
     share = F.log10(F.coalesce("n", F.lit(0)) + 1) - math.log10(total + distinct + 1)
     words = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
