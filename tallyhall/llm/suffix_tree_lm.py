@@ -31,7 +31,7 @@ from tallyhall.llm.texts import blocks, documents, id_and_text, id_fold, staged
 DEPTH = 2
 LEAST_COUNT = 4
 SMOOTHING = 5.0
-FREQUENT_SHARE = 1e-6  # of all training words; at most 1 / FREQUENT_SHARE sequences of a length are as frequent
+FREQUENT = 1_000_000  # sequences whose weights are broadcast, with a quarter as many words
 HELD_WORDS = 100_000  # distinct words that a task counts before it hands them on
 HELD_SEQUENCES = 1_000_000
 BLOCK_BYTES = 2 << 20
@@ -211,8 +211,8 @@ class Frequent:
     others: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, tree: DataFrame, least: float, all_words: int) -> Frequent:
-        words = counts.where(F.col("n") >= least).toArrow()
+    def of(cls, counts: DataFrame, tree: DataFrame, least_word: int, least: int, all_words: int) -> Frequent:
+        words = counts.where(F.col("n") >= least_word).toArrow()
         shares = np.log10((words["n"].to_numpy() + 1) / all_words).tolist()
         found = tree.where(F.col("n") >= least).select("key", "weight").toArrow()
         key = found["key"].to_numpy().astype(np.int64).view(np.uint64)
@@ -229,6 +229,12 @@ class Frequent:
         return np.where(found, self.weight[at], 0.0), ~found & passes(self.others, key)
 
 
+def least_count(table: DataFrame, rows: int) -> int:
+    """A count ``n`` that about ``rows`` rows of the table reach, and not many more."""
+    size = table.count()
+    return table.agg(F.percentile_approx("n", 1 - rows / size, 10_000)).first()[0] + 1 if size > rows else 0
+
+
 def _lists(row: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
     """A list for each of the ``rows``, from values in row order."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
@@ -269,22 +275,23 @@ def _scored(shared, depth: int):
 
 
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
-                frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+                frequent: int = FREQUENT) -> DataFrame:
     """log10 probabilities of every row of ``docs`` under a tree grown from ``training``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``,
     ``base_score`` (from single words' shares) and ``score`` (from the tree).  Tokens are the lower-cased words
     and one end.  A null text is empty: one token.  Words that training lacks share one
     more count.  With no training texts every token is unknown and has probability 1.
-    ``frequent_share`` decides what is broadcast, not what the scores are.
+    ``frequent`` decides how much is broadcast, not what the scores are.
     """
     texts, lessons = id_and_text(docs, binary=True), id_and_text(training, binary=True)
     counts = staged(word_counts(lessons), "words")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = int(size[0]), int(size[1])
     tree = grow_tree(lessons, counts, total, distinct, depth)
-    frequent = Frequent.of(counts, tree, max(frequent_share * total, LEAST_COUNT), total + distinct + 1)
-    rows = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(frequent), depth), (
+    least = least_count(tree, frequent)
+    known = Frequent.of(counts, tree, least_count(counts, frequent // 4), least, total + distinct + 1)
+    rows = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(known), depth), (
         "doc_id long, n_tokens long, n_known long, base double, told double, rare array<binary>, "
         "keys array<long>, times array<long>")).withColumn("row", F.monotonically_increasing_id()), "scores")
     # Words and sequences that are not frequent meet their counts and weights in joins.
@@ -293,7 +300,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
              .select("row", F.col("n").isNotNull().cast("long").alias("known"), share.alias("share"), F.lit(0.0).alias("more")))
     pairs = rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("pair"))
     sequences = (pairs.select("row", F.col("pair")["keys"].alias("key"), F.col("pair")["times"].alias("times"))
-                 .join(tree.where(F.col("n") < max(frequent_share * total, LEAST_COUNT)), "key")
+                 .join(tree.where(F.col("n") < least), "key")
                  .select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("share"),
                          (F.col("times") * F.col("weight")).alias("more")))
     met = words.unionByName(sequences).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "share", "more")))

@@ -191,8 +191,8 @@ def test_suffix_tree_keeps_contexts_of_a_large_corpus(spark):
     pairs = docs(spark, [(i, "left right") for i in range(5)]).select("doc_id", "text")
     filler = spark.range(30).select("id", F.expr("repeat('so ', 200000)").alias("text"))  # 6 million words
     asked = docs(spark, [(1, "left right"), (2, "right left")])
-    for training, share in ((pairs.union(filler), suffix_tree_lm.FREQUENT_SHARE), (pairs, 1.0), (pairs, 0.0)):
-        found = suffix_tree_lm.score_texts(asked, training, frequent_share=share).collect()
+    for training, frequent in ((pairs.union(filler), suffix_tree_lm.FREQUENT), (pairs, 0), (pairs, 10 ** 9)):
+        found = suffix_tree_lm.score_texts(asked, training, frequent=frequent).collect()
         gain = {r.doc_id: r.score - r.base_score for r in found}
         assert gain[1] > gain[2] + 0.5
 
