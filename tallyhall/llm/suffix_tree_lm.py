@@ -203,12 +203,12 @@ def grow_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: int, de
 
 @dataclass
 class Frequent:
-    """The log10 shares of frequent words, the weights of frequent sequences by key, and a filter of the other keys."""
+    """The log10 shares of frequent words, the weights of frequent sequences by key, and a filter of all the tree's keys."""
 
     words: dict[bytes, float]
     key: np.ndarray
     weight: np.ndarray
-    others: np.ndarray
+    tree: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame, tree: DataFrame, least_word: int, least: int, all_words: int) -> Frequent:
@@ -218,15 +218,18 @@ class Frequent:
         key = found["key"].to_numpy().astype(np.int64).view(np.uint64)
         order = np.argsort(key)
         return cls(dict(zip(words["word"].to_pylist(), shares)), key[order], found["weight"].to_numpy()[order],
-                   key_filter(tree.where(F.col("n") < least)))
+                   key_filter(tree))
 
     def weights(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each key, 0 if it is not frequent, and which keys the rest of the tree may have."""
-        if not len(self.key):
-            return np.zeros(len(key)), passes(self.others, key)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        found = self.key[at] == key
-        return np.where(found, self.weight[at], 0.0), ~found & passes(self.others, key)
+        weight, other = np.zeros(len(key)), passes(self.tree, key)
+        if len(self.key):
+            held = np.flatnonzero(other)
+            at = np.minimum(np.searchsorted(self.key, key[held]), len(self.key) - 1)
+            found = self.key[at] == key[held]
+            weight[held[found]] = self.weight[at[found]]
+            other[held[found]] = False
+        return weight, other
 
 
 def least_count(table: DataFrame, rows: int) -> int:
