@@ -14,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_first_day, month_label
 from tallyhall.sources.sql import parameterized_query
 
 STAGING_KEY = ["employee_id", "use_month", "channel"]
+GROUP_KEY = ["employee_id", "group_id", "use_date"]
 TO_BRAND = "N"      # crosswalk direction: sales channel -> brand
 TO_CHANNEL = "R"    # crosswalk direction: brand -> legacy channel
 
@@ -114,8 +115,8 @@ def channels_to_brands(usage: DataFrame, channel_map: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- entitlement
 def entitled_usage(staging: DataFrame, channel_map: DataFrame, brand_group: DataFrame,
-                   employee: DataFrame, discount_group: DataFrame) -> DataFrame:
-    """Every entitlement path of every staging row, one row per path.
+                   employee: DataFrame, discount_group: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every entitlement path of every staging row, one row per path, with the staging columns in ``also``.
 
     A path is channel -> brand -> brand group on one side and employee ->
     legal entity -> discount group on the other, and both must reach the same
@@ -131,7 +132,7 @@ def entitled_usage(staging: DataFrame, channel_map: DataFrame, brand_group: Data
             .join(employee.select("employee_id", "entity_id"), "employee_id")
             .join(group_side, ["entity_id", "brand_group_id"])
             .select("employee_id", "channel", "use_month", "amount", "brand_id",
-                    "brand_group_id", "entity_id", "group_id"))
+                    "brand_group_id", "entity_id", "group_id", *also))
 
 
 def usage_by_group(entitled: DataFrame) -> DataFrame:
@@ -317,3 +318,46 @@ def over_limit(group_usage: DataFrame, discount_group: DataFrame, discount_plan:
     return (group_usage.join(group_limits(discount_group, discount_plan), "group_id").where(F.col("amount") > F.col("monthly_limit"))
             .select("employee_id", "group_id", "use_date", "plan_id", "amount", "monthly_limit",
                     (F.col("amount") - F.col("monthly_limit")).cast("decimal(38,0)").alias("excess")))
+
+
+def group_postings(usage: DataFrame, channel_map: DataFrame, brand_group: DataFrame, employee: DataFrame,
+                   discount_group: DataFrame) -> DataFrame:
+    """What was posted to each (``employee_id``, ``group_id``, ``use_date``) at each moment ``reg_at``.
+
+    Rows are summed before they meet the paths to their groups.
+    """
+    posted = (usage.where(F.col("used_at").isNotNull() & usage_amount().isNotNull())
+              .groupBy("employee_id", "channel", month_label("used_at").alias("use_month"), "reg_at")
+              .agg(sum_amount(usage_amount()).alias("amount")))
+    paths = entitled_usage(posted, channel_map, brand_group, employee, discount_group, also=["reg_at"])
+    return (paths.groupBy("employee_id", "group_id", month_first_day("use_month").alias("use_date"), "reg_at")
+            .agg(sum_amount(F.col("amount")).alias("amount")))
+
+
+def limit_crossings(postings: DataFrame, before: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add new ``postings`` to the sums of earlier ones and find the moments at which sums first pass a limit.
+
+    ``before`` has rows that this function returned for earlier postings.  Returns one row per
+    employee, group and month among the new ones, with what they ``added``.  The other columns are null, or tell
+    when the sum went over the group's limit for the first time ever, and the sum at that moment.
+
+    Running sums are taken within each hour, on top of those of the hours before it, so that a pooled account's
+    postings spread over tasks.
+    """
+    # Postings from files are few next to all earlier rows, which are then only scanned.
+    earlier = (before.join(postings.select(*GROUP_KEY).distinct(), GROUP_KEY, "left_semi").groupBy(*GROUP_KEY)
+               .agg(sum_amount(F.col("added")).alias("already"), F.count("over_at").alias("alerts")))
+    timed = postings.withColumn("hour", F.date_trunc("hour", "reg_at"))
+    past = Window.partitionBy(*GROUP_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (timed.groupBy(*GROUP_KEY, "hour").agg(sum_amount(F.col("amount")).alias("hourly"))
+             .join(earlier, GROUP_KEY, "left")
+             .select(*GROUP_KEY, "hour", "alerts", (F.coalesce("already", F.lit(0)) + F.coalesce(
+                 F.sum("hourly").over(past), F.lit(0))).alias("start")))
+    in_hour = F.sum("amount").over(Window.partitionBy(*GROUP_KEY, "hour").orderBy("reg_at"))
+    rows = (timed.withColumn("in_hour", in_hour).join(hours, [*GROUP_KEY, "hour"]).join(limits, "group_id")
+            .withColumn("so_far", (F.col("start") + F.col("in_hour")).cast("decimal(38,0)")))
+    over = (F.col("so_far") > F.col("monthly_limit")) & (F.coalesce("alerts", F.lit(0)) == 0)
+    first = F.min(F.when(over, F.struct("reg_at", "so_far", "monthly_limit")))
+    return (rows.groupBy(*GROUP_KEY).agg(sum_amount(F.col("amount")).alias("added"), first.alias("first"))
+            .select(*GROUP_KEY, "added", F.col("first.reg_at").alias("over_at"), F.col("first.so_far").alias("amount"),
+                    F.col("first.monthly_limit").alias("monthly_limit")))

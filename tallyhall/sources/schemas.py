@@ -61,6 +61,9 @@ _DDL = {
         "employee_id string, use_month string, channel string, amount decimal(38,0)",
     "group_usage":
         "employee_id string, group_id int, use_date date, amount decimal(38,0)",
+    "limit_progress":
+        "employee_id string, group_id int, use_date date, added decimal(38,0), over_at timestamp_ntz, "
+        "amount decimal(38,0), monthly_limit decimal(18,0)",
     "purchase_ledger":
         "mst_ord_no string, employee_number string, use_dt timestamp_ntz, chnn_no string, "
         "goods_cnt int, goods_no bigint, goods_nm string, member_price decimal(22,4), "

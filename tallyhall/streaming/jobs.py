@@ -1,6 +1,6 @@
 """Streaming address resolution, usage sums and purchase ledger.
 
-All four streams use ``foreachBatch``: a micro-batch is an ordinary
+All streams use ``foreachBatch``: a micro-batch is an ordinary
 DataFrame, so the batch operators apply unchanged, and the write goes through
 the snapshot store.  ``trigger(availableNow=True)`` processes everything that
 has arrived and stops, which suits a scheduled run; without it the stream keeps
@@ -167,6 +167,34 @@ def monthly_usage_stream(store: SnapshotStore, usage_stream: DataFrame, as_of,
     return writer.start()
 
 
+def limit_alert_stream(store: SnapshotStore, usage_stream: DataFrame, channel_map: DataFrame, brand_group: DataFrame,
+                       employee: DataFrame, discount_group: DataFrame, discount_plan: DataFrame,
+                       checkpoint: str, name: str = "limit_stream", available_now: bool = True) -> StreamingQuery:
+    """Tell when an employee's monthly usage in a discount group first goes over the plan's limit.
+
+    Each batch appends what it added to every employee, group and month to ``limit_progress``, and in the
+    same rows the alerts (see :func:`limit_alerts`).  Sums and alerts are thus committed together, and a restart neither
+    loses nor repeats one.  Postings must arrive in ``reg_at`` order, those of one moment in one batch.
+    An alert stays when later postings bring the sum down again.
+    """
+    limits = (ben.group_limits(discount_group, discount_plan).where(F.col("monthly_limit").isNotNull())
+              .groupBy("group_id").agg(F.min("monthly_limit").alias("monthly_limit")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not _fresh(store, "limit_progress", name, batch_id):
+            return
+        postings = written(ben.group_postings(batch, channel_map, brand_group, employee, discount_group), "postings")
+        store.append("limit_progress", ben.limit_crossings(postings, store.read("limit_progress"), limits),
+                     job=f"{name}:{batch_id}", progress=(name, batch_id))
+
+    return _start(usage_stream, handle, checkpoint, name, available_now)
+
+
+def limit_alerts(store: SnapshotStore) -> DataFrame:
+    """All alerts so far: when the limit was passed, and the sum at that moment."""
+    return store.read("limit_progress").where(F.col("over_at").isNotNull()).drop("added")
+
+
 def purchase_ledger_stream(store: SnapshotStore, order_stream: DataFrame,
                            channel_map: DataFrame, discount_group: DataFrame,
                            brand_group: DataFrame, employee: DataFrame, checkpoint: str,

@@ -211,3 +211,28 @@ def test_settled_rows_survive_a_reload_with_later_claims(spark):
     reloaded = led.keep_settlements(ledger.union(ledger).withColumn("total_price", F.lit(60)), settled)
     got = sorted((r.mst_ord_no, r.total_price, r.settle_fg, r.settle_date) for r in reloaded.collect())
     assert got == [("O1", 60, "Y", day)] * 2 + [("O2", 60, "N", None)] * 2 + [("O3", 60, "N", None)] * 2
+
+
+def test_a_limit_is_passed_once(spark):
+    key = "employee_id string, group_id int, use_date date, "
+    limits = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(0))], "group_id int, monthly_limit decimal(18,0)")
+    before = table(spark, "limit_progress", [])
+    month = dt.date(2024, 5, 1)
+
+    def at(minute):
+        return dt.datetime(2024, 5, 3, 9) + dt.timedelta(minutes=minute)
+
+    batches = [
+        [("a", 1, month, at(0), 60), ("a", 1, month, at(90), 40), ("b", 1, month, at(1), 150), ("b", 1, month, at(2), -90),
+         ("c", 2, month, at(3), 0), ("d", 3, month, at(4), 999)],
+        # "a" stood at the limit itself and goes over it only now, "b" for the second time.
+        [("a", 1, month, at(200), -10), ("a", 1, month, at(201), 11), ("a", 1, month, at(300), 5), ("b", 1, month, at(202), 500)],
+    ]
+    for rows in batches:
+        postings = spark.createDataFrame([(*r[:4], Decimal(r[4])) for r in rows],
+                                         key + "reg_at timestamp_ntz, amount decimal(38,0)")
+        new = ben.limit_crossings(postings, before, limits)
+        before = before.unionByName(spark.createDataFrame(new.collect(), before.schema))
+    found = {(r.employee_id, r.group_id): (r.over_at, int(r.amount)) for r in before.where("over_at is not null").collect()}
+    assert found == {("a", 1): (at(201), 101), ("b", 1): (at(1), 150)}
+    assert before.where("employee_id = 'a'").agg({"added": "sum"}).first()[0] == 106
