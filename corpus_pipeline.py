@@ -43,7 +43,7 @@ def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that do not score as toxic under a model of all labels, and number them."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return docs.where(toxicity(docs["text"], model) < THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
+    return docs.where(toxicity(docs["text"], model)["score"] < THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -164,10 +164,38 @@ def test_toxicity_on_held_out_texts(spark):
               + (" blargh!! Snorf" if i % 5 == 0 else "")) for i in range(400)]  # made-up insults
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
     frame = docs(spark, texts + [(900, None)])
-    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(frame, toxicity.fit_toxicity(frame, labels)).collect()}
+    found = toxicity.score_toxicity(frame, toxicity.fit_toxicity(frame, labels)).collect()
+    scores, text = {r.doc_id: r.score for r in found}, dict(texts)
+    for r in found:
+        marked = " ".join(text[r.doc_id][p.start:p.end] for p in r.passages)
+        assert marked == ("blargh!! Snorf" if r.doc_id < 900 and r.doc_id % 5 == 0 else ""), r
     assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(200, 400)) and scores[900] < 0.7
-    assert toxicity.fit_toxicity(frame, labels.limit(0)).score(b"blargh", {}) < 0.7
-    assert toxicity.maximal_segments([0, 2, 4], np.array([4.0, -5, 3, -1, 2])) == [4.0, 4.0]
+    assert toxicity.fit_toxicity(frame, labels.limit(0)).judge(b"blargh", {})[0] < 0.7
+    assert toxicity.score_toxicity(docs(spark, []), toxicity.ToxicityModel({})).count() == 0
+
+
+def test_maximal_segments():
+    def best_first(weights, start=0):
+        """The best segment of all, then those of what lies on either side of it."""
+        ranges = [(sum(weights[i:j]), i, j) for i in range(len(weights)) for j in range(i + 1, len(weights) + 1)]
+        score, i, j = max(ranges, default=(0, 0, 0))
+        if score <= 0:
+            return []
+        return [*best_first(weights[:i], start), (start + i, start + j - 1, score), *best_first(weights[j:], start + j)]
+
+    rng = random.Random(8)
+    for _ in range(300):
+        weights = [rng.gauss(-0.3, 1) for _ in range(rng.randrange(25))]
+        found = toxicity.maximal_segments([i for i, w in enumerate(weights) if w > 0], np.array(weights))
+        want = best_first(weights)
+        assert [s[:2] for s in found] == [s[:2] for s in want]
+        assert [s.score for s in found] == pytest.approx([s[2] for s in want])
+
+
+def test_passages_lie_where_characters_do():
+    text = "Ünïcode 中文, héllo … wörld. end"
+    found = toxicity.passages(text.encode(), [toxicity.Segment(1, 2, 2.5), toxicity.Segment(5, 5, 1.0)])
+    assert [text[p["start"]:p["end"]] for p in found] == ["中文, héllo", "end"]
 
 
 def test_suffix_tree_scores(spark):
