@@ -75,13 +75,16 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     found = staged(rows.drop("locator").join(seen, "digest").select(
         "doc_id", F.col("last")["doc_id"].alias("keep_id"), "group_size", "text_sha256", "digest"), "groups")
 
-    # Texts of one digest are all the same if the smallest and the largest of them are.
+    # Texts of one digest are all the same if the smallest and the largest of them are.  Ids spread a large group's
+    # texts over tasks, and the digest tells rows apart that share an id or have none.
     hits = found.where("group_size > 1").select("doc_id", "digest").distinct()
-    clashes = staged(texts.join(hits, texts["doc_id"].eqNullSafe(hits["doc_id"])).groupBy("digest")
+    digested = texts.withColumn("digest", digest(F.col("text")))
+    same_row = digested["doc_id"].eqNullSafe(hits["doc_id"]) & (digested["digest"] == hits["digest"])
+    clashes = staged(digested.join(hits, same_row, "left_semi").groupBy("digest")
                      .agg(F.min("text").alias("low"), F.max("text").alias("high"))
                      .where("low <> high").select("digest"), "clashes")
     if not clashes.isEmpty():
-        again = (texts.withColumns({"digest": digest(F.col("text")), "text_sha256": sha256(F.col("text"))})
+        again = (digested.withColumn("text_sha256", sha256(F.col("text")))
                  .join(clashes, "digest", "left_semi"))
         same = Window.partitionBy("digest", "text")
         found = found.join(clashes, "digest", "left_anti").unionByName(again.select(

@@ -82,6 +82,8 @@ def test_exact_duplicates_even_when_digests_clash(spark):
         found = exact_duplicates.exact_duplicates(docs(spark), digest).collect()
         assert sorted((str(r.doc_id), str(r.keep_id), r.group_size) for r in found) == expected
     assert exact_duplicates.exact_duplicates(docs(spark, [])).count() == 0
+    nameless = exact_duplicates.exact_duplicates(docs(spark, [(None, f"text {i // 2}") for i in range(3000)]))
+    assert nameless.where("group_size = 2 and keep_id is null and kept").count() == 3000
 
 
 def test_near_duplicates_find_every_close_pair(spark):
