@@ -184,7 +184,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
                              "sequence_id": (int(group["group"][0]) << 32) + sequence,
                              "offset": begins - begins[first][sequence]})
 
-    placed = dealt.groupBy("group").applyInPandas(of_group, "row long, sequence_id long, offset long")
+    # Rows are a few bytes each, so Spark would put most groups in one task by their size.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = dealt.repartition(tasks, "group").groupBy("group").applyInPandas(of_group, "row long, sequence_id long, offset long")
     return numbered.join(placed, "row").drop("row")
 
 
