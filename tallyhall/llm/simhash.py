@@ -58,7 +58,8 @@ def close_pairs(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     flips = F.explode(F.array(*(F.lit(m).cast("long") for m in near))).alias("flip")
     lookups = (table.select(F.col("low").alias("high"), "half", "value", flips)
                .select("high", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
-    return (lookups.join(table, ["half", "value"])
+    # Spark's size estimates leave out how often rows are repeated here, so it would broadcast tables of any size.
+    return (lookups.join(table.hint("merge"), ["half", "value"])
             .where((F.col("low") < F.col("high"))
                    & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits))
             .select("low", "high").distinct())

@@ -98,6 +98,12 @@ def test_near_duplicates_find_every_close_pair(spark):
     assert simhash.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_close_pairs_are_not_looked_up_in_a_broadcast_table(spark):
+    """Its rows are many times those that Spark's estimate of its size goes by."""
+    plan = simhash.close_pairs(spark.range(50).select(F.col("id").alias("fingerprint")))._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
