@@ -95,7 +95,8 @@ def within_radius(asked: DataFrame, marks: DataFrame, radius: int = RADIUS, bloc
     queries, found = tables
     found = found.withColumnRenamed("fingerprint", "near")
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near"))) <= radius
-    return queries.join(found, ["table", "key"]).where(close).select("fingerprint", "near").distinct()
+    # Spark's size estimates leave out that each fingerprint stands in every table, so it would broadcast ones of any size.
+    return queries.join(found.hint("merge"), ["table", "key"]).where(close).select("fingerprint", "near").distinct()
 
 
 def count_near(asked: DataFrame, marks: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:

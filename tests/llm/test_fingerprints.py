@@ -47,3 +47,10 @@ def test_search_finds_all_within_the_radius(spark):
         assert found == {a: sum(b is not None and near(a, b) for b in marks) for a in wanted if a is not None}
     alike = frame.select(fingerprints.likeness("fingerprint", F.lit(0)).alias("x")).where("x < 0 or x > 1")
     assert alike.count() == 0
+
+
+def test_the_search_broadcasts_no_table(spark):
+    """Its rows are many times those that Spark's estimate of its size goes by."""
+    marks = spark.range(50).select(F.col("id").alias("fingerprint"))
+    plan = fingerprints.within_radius(marks.where("fingerprint % 20 = 0"), marks)._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
