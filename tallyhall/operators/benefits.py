@@ -22,6 +22,7 @@ from tallyhall.sources.sql import parameterized_query
 
 STAGING_KEY = ["employee_id", "use_month", "channel"]
 GROUP_KEY = ["employee_id", "group_id", "use_date"]
+MANY_POSTINGS = 1_000_000  # of one employee, group and month in one batch
 TO_BRAND = "N"      # crosswalk direction: sales channel -> brand
 TO_CHANNEL = "R"    # crosswalk direction: brand -> legacy channel
 
@@ -322,42 +323,58 @@ def over_limit(group_usage: DataFrame, discount_group: DataFrame, discount_plan:
 
 def group_postings(usage: DataFrame, channel_map: DataFrame, brand_group: DataFrame, employee: DataFrame,
                    discount_group: DataFrame) -> DataFrame:
-    """What was posted to each (``employee_id``, ``group_id``, ``use_date``) at each moment ``reg_at``.
-
-    Rows are summed before they meet the paths to their groups.
-    """
+    """What each usage row posts to (``employee_id``, ``group_id``, ``use_date``) at its ``reg_at``, one row per path."""
     posted = (usage.where(F.col("used_at").isNotNull() & usage_amount().isNotNull())
-              .groupBy("employee_id", "channel", month_label("used_at").alias("use_month"), "reg_at")
-              .agg(sum_amount(usage_amount()).alias("amount")))
+              .select("employee_id", "channel", month_label("used_at").alias("use_month"), "reg_at",
+                      usage_amount().cast("decimal(38,0)").alias("amount")))
     paths = entitled_usage(posted, channel_map, brand_group, employee, discount_group, also=["reg_at"])
-    return (paths.groupBy("employee_id", "group_id", month_first_day("use_month").alias("use_date"), "reg_at")
-            .agg(sum_amount(F.col("amount")).alias("amount")))
+    return paths.select("employee_id", "group_id", month_first_day("use_month").alias("use_date"), "reg_at", "amount")
+
+
+def _running_sums(postings: DataFrame) -> DataFrame:
+    """The postings with ``so_far``, the sum of their employee, group and month up to and with their moment."""
+    return postings.withColumn("so_far", F.sum("amount").over(Window.partitionBy(*GROUP_KEY).orderBy("reg_at")))
+
+
+def _running_sums_by_hour(postings: DataFrame) -> DataFrame:
+    """As :func:`_running_sums`, but taken within each hour, on top of those of the hours before it.
+
+    The postings of one employee, group and month thus spread over tasks.
+    """
+    timed = postings.withColumn("hour", F.date_trunc("hour", "reg_at"))
+    past = Window.partitionBy(*GROUP_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (timed.groupBy(*GROUP_KEY, "hour").agg(sum_amount(F.col("amount")).alias("hourly"))
+             .select(*GROUP_KEY, "hour", F.coalesce(F.sum("hourly").over(past), F.lit(0)).alias("start")))
+    in_hour = F.sum("amount").over(Window.partitionBy(*GROUP_KEY, "hour").orderBy("reg_at"))
+    return (timed.withColumn("in_hour", in_hour).join(hours, [*GROUP_KEY, "hour"])
+            .select(*postings.columns, (F.col("start") + F.col("in_hour")).alias("so_far")))
 
 
-def limit_crossings(postings: DataFrame, before: DataFrame, limits: DataFrame) -> DataFrame:
+def limit_crossings(postings: DataFrame, before: DataFrame, limits: DataFrame, many: int = MANY_POSTINGS) -> DataFrame:
     """Add new ``postings`` to the sums of earlier ones and find the moments at which sums first pass a limit.
 
     ``before`` has rows that this function returned for earlier postings.  Returns one row per
     employee, group and month among the new ones, with what they ``added``.  The other columns are null, or tell
     when the sum went over the group's limit for the first time ever, and the sum at that moment.
 
-    Running sums are taken within each hour, on top of those of the hours before it, so that a pooled account's
-    postings spread over tasks.
+    Postings are shuffled once, by employee, group and month.  Where one of these has over ``many``, as a pooled
+    account may, its postings spread over tasks by the hour.
     """
+    keys = postings.groupBy(*GROUP_KEY).agg(F.count("*").alias("n"))
     # Postings from files are few next to all earlier rows, which are then only scanned.
-    earlier = (before.join(postings.select(*GROUP_KEY).distinct(), GROUP_KEY, "left_semi").groupBy(*GROUP_KEY)
+    earlier = (before.join(keys.select(*GROUP_KEY), GROUP_KEY, "left_semi").groupBy(*GROUP_KEY)
                .agg(sum_amount(F.col("added")).alias("already"), F.count("over_at").alias("alerts")))
-    timed = postings.withColumn("hour", F.date_trunc("hour", "reg_at"))
-    past = Window.partitionBy(*GROUP_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (timed.groupBy(*GROUP_KEY, "hour").agg(sum_amount(F.col("amount")).alias("hourly"))
-             .join(earlier, GROUP_KEY, "left")
-             .select(*GROUP_KEY, "hour", "alerts", (F.coalesce("already", F.lit(0)) + F.coalesce(
-                 F.sum("hourly").over(past), F.lit(0))).alias("start")))
-    in_hour = F.sum("amount").over(Window.partitionBy(*GROUP_KEY, "hour").orderBy("reg_at"))
-    rows = (timed.withColumn("in_hour", in_hour).join(hours, [*GROUP_KEY, "hour"]).join(limits, "group_id")
-            .withColumn("so_far", (F.col("start") + F.col("in_hour")).cast("decimal(38,0)")))
-    over = (F.col("so_far") > F.col("monthly_limit")) & (F.coalesce("alerts", F.lit(0)) == 0)
-    first = F.min(F.when(over, F.struct("reg_at", "so_far", "monthly_limit")))
-    return (rows.groupBy(*GROUP_KEY).agg(sum_amount(F.col("amount")).alias("added"), first.alias("first"))
-            .select(*GROUP_KEY, "added", F.col("first.reg_at").alias("over_at"), F.col("first.so_far").alias("amount"),
-                    F.col("first.monthly_limit").alias("monthly_limit")))
+    # Few can have so many postings.
+    large = F.broadcast(keys.where(F.col("n") > many).select(*GROUP_KEY))
+
+    def crossings(rows: DataFrame) -> DataFrame:
+        rows = (rows.join(earlier, GROUP_KEY, "left").join(limits, "group_id").withColumn(
+            "so_far", (F.coalesce("already", F.lit(0)) + F.col("so_far")).cast("decimal(38,0)")))
+        over = (F.col("so_far") > F.col("monthly_limit")) & (F.coalesce("alerts", F.lit(0)) == 0)
+        first = F.min(F.when(over, F.struct("reg_at", "so_far", "monthly_limit")))
+        return rows.groupBy(*GROUP_KEY).agg(sum_amount(F.col("amount")).alias("added"), first.alias("first"))
+
+    found = crossings(_running_sums(postings.join(large, GROUP_KEY, "left_anti"))).unionByName(
+        crossings(_running_sums_by_hour(postings.join(large, GROUP_KEY, "left_semi"))))
+    return found.select(*GROUP_KEY, "added", F.col("first.reg_at").alias("over_at"), F.col("first.so_far").alias("amount"),
+                        F.col("first.monthly_limit").alias("monthly_limit"))

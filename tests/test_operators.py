@@ -213,7 +213,8 @@ def test_settled_rows_survive_a_reload_with_later_claims(spark):
     assert got == [("O1", 60, "Y", day)] * 2 + [("O2", 60, "N", None)] * 2 + [("O3", 60, "N", None)] * 2
 
 
-def test_a_limit_is_passed_once(spark):
+@pytest.mark.parametrize("many", [ben.MANY_POSTINGS, 1])
+def test_a_limit_is_passed_once(spark, many):
     key = "employee_id string, group_id int, use_date date, "
     limits = spark.createDataFrame([(1, Decimal(100)), (2, Decimal(0))], "group_id int, monthly_limit decimal(18,0)")
     before = table(spark, "limit_progress", [])
@@ -231,7 +232,7 @@ def test_a_limit_is_passed_once(spark):
     for rows in batches:
         postings = spark.createDataFrame([(*r[:4], Decimal(r[4])) for r in rows],
                                          key + "reg_at timestamp_ntz, amount decimal(38,0)")
-        new = ben.limit_crossings(postings, before, limits)
+        new = ben.limit_crossings(postings, before, limits, many)
         before = before.unionByName(spark.createDataFrame(new.collect(), before.schema))
     found = {(r.employee_id, r.group_id): (r.over_at, int(r.amount)) for r in before.where("over_at is not null").collect()}
     assert found == {("a", 1): (at(201), 101), ("b", 1): (at(1), 150)}

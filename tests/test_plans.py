@@ -102,3 +102,11 @@ def test_a_small_batch_does_not_shuffle_the_results_table(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     join = plan.index("BroadcastHashJoin")
     assert "LeftSemi" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan[:join]
+
+
+def test_postings_reach_their_groups_without_a_shuffle(spark):
+    from tallyhall.operators.benefits import group_postings
+    from tallyhall.plans import load
+
+    tables = load(spark, data_dir("sf0.001"), "benefit_usage", "channel_map", "brand_group", "employee", "discount_group")
+    assert "Exchange hashpartitioning" not in plan_text(group_postings(*tables))
