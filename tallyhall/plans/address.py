@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhall.functions.address import address_key, empty_to_null, expand_province, first_token, is_eligible
 from tallyhall.functions.lookup import parse_body
@@ -520,6 +522,34 @@ def resolve_delivery_from_responses(spark: SparkSession, tables_dir: str,
             .unionByName(second.select(*cols)))
 
 
+def page_ranges(total: int, size: int, errors: Sequence[int], after: Mapping[int, int]) -> list[tuple[int, int, int]]:
+    """(page, start, end) of every page that takes new rows, out of ``total`` rows numbered in the order of their ids.
+
+    ``errors`` are the numbers of the first ``size`` error rows, which take up slots of every page after their own.
+    ``after`` maps a page's end to the start of the next where the rows between repeat the page's last id.
+    """
+    ranges, start = [], 0
+    for page in range(1, total // size + 2):
+        end = min(total, start + size - bisect_left(errors, start))
+        if end <= start:
+            break
+        ranges.append((page, start, end))
+        start = after.get(end, end)
+    return ranges
+
+
+def _numbered_by_id(store: SnapshotStore, rows: DataFrame) -> DataFrame:
+    """The rows, written, with their ``number`` from 0 in the order of ``address_id``."""
+    # The upper bits of this id are the partition, the lower 33 count its rows.
+    placed = _checkpointed(store, "page_outcomes", rows.repartitionByRange("address_id").sortWithinPartitions("address_id")
+                           .withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33).alias("part")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    return (placed.withColumn("part", part).join(F.broadcast(parts), "part")
+            .withColumn("number", F.col("first") + F.col("place").bitwiseAND((1 << 33) - 1)).drop("part", "place", "first"))
+
+
 def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = PAGE_SIZE,
                              run_at=None) -> DataFrame:
     """Resolve the address book in pages of ``size`` against stored answers.
@@ -530,10 +560,11 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
     they come back in later pages and take up slots.
 
     The answers do not change during the run, so every initially pending row
-    is classified once and written sorted by id, errors apart.  The rows
-    still pending before a page are then exactly the errors at or below the
-    last id taken plus every row above it, so a page is a range filter
-    (pruned by Parquet statistics) and a top-k, not a scan of the backlog.
+    is classified once and numbered by id.  The rows still pending before a
+    page are then exactly the errors among the rows taken so far plus every row
+    after them.  Where each page starts and ends thus follows from the first ``size`` errors,
+    and all pages are written at once, a folder each.  They are appended one
+    after the other, so a run that stops leaves whole pages.
     Returns every appended row with the page that wrote it.
     """
     store = open_store(spark, "paged_address_resolution", tables_dir, ["address_resolved"])
@@ -544,42 +575,40 @@ def paged_address_resolution(spark: SparkSession, tables_dir: str, size: int = P
     # rows instead of running the classification a second time.
     classified = _checkpointed(store, "page_classified",
                                ops.resolve_with_responses(pending, resp))
-    ordered = _checkpointed(store, "page_outcomes",
-                            classified.repartitionByRange("address_id")
-                            .sortWithinPartitions("address_id"))
-    errors = _checkpointed(store, "page_errors", ordered.where(F.col("status") == "error"))
+    ordered = _numbered_by_id(store, classified)
+    known = ordered.where(F.col("address_id").isNotNull())
+    errors = sorted(r.number for r in take_batch(known.where(F.col("status") == "error"), ["number"], size).select("number").collect())
+    # An id is no longer pending once a page took it, so rows that repeat the last id of a page are passed over.
+    repeats = _checkpointed(store, "page_repeats", known.groupBy("address_id").agg(
+        F.min("number").alias("first"), F.max("number").alias("last")).where("last > first").select(
+        F.explode(F.sequence(F.col("first") + 1, F.col("last"))).alias("end"), (F.col("last") + 1).alias("next")))
+    after: dict[int, int] = {}
+    ranges = page_ranges(total, size, errors, after)
+    while not repeats.isEmpty():
+        ends = spark.createDataFrame([(end,) for _, _, end in ranges if end not in after], "end long")
+        found = {r.end: r.next for r in repeats.join(F.broadcast(ends), "end").collect()}
+        if not found:
+            break
+        after |= found
+        ranges = page_ranges(total, size, errors, after)
+    # A page has at most ``size`` new rows, so it meets two blocks of that many numbers at most.
+    block = lambda number: F.floor(number / size)
+    takes = spark.createDataFrame(ranges, "page int, start long, end long").withColumn(
+        "block", F.explode(F.sequence(block(F.col("start")), block(F.col("end") - 1))))
+    taken = (ordered.withColumn("block", block(F.col("number"))).join(F.broadcast(takes), "block")
+             .where((F.col("number") >= F.col("start")) & (F.col("number") < F.col("end"))))
+    folder, folders = store.write_parts("address_resolved", _storable(taken, run_at), "page")
+    schema = store.schema("address_resolved")
     pages = total // size + 1
-    last_id = None
-    written: list[tuple[int, str]] = []
     for page in range(1, pages + 1):
-        if last_id is None:
-            candidates = ordered
+        job, metrics = f"paged:page{page}", {"page": page, "pages": pages, "pending": total}
+        if str(page) in folders:
+            store.append_folder("address_resolved", folders[str(page)], schema, job, metrics)
         else:
-            candidates = (errors.where(F.col("address_id") <= F.lit(last_id))
-                          .unionByName(ordered.where(F.col("address_id") > F.lit(last_id))))
-        batch = take_batch(candidates, ["address_id"], size)
-        obs = Observation(f"page{page}")
-        batch = batch.observe(obs, F.max("address_id").alias("last_id"))
-        folder, _ = store.append(
-            "address_resolved", _storable(batch, run_at),
-            job=f"paged:page{page}", metrics={"page": page, "pages": pages, "pending": total})
-        written.append((page, folder))
-        taken = obs.get.get("last_id")
-        if taken is not None:
-            last_id = taken if last_id is None else max(last_id, taken)
-    # One read of every page's folder; the page comes from the folder a row's
-    # file lies in, through a table with one row per page.
-    folder_pages = spark.createDataFrame(
-        [(folder.rstrip("/").rsplit("/", 1)[-1], page) for page, folder in written],
-        "folder string, page int")
-    appended = (spark.read.schema(store.schema("address_resolved"))
-                .parquet(*[folder for _, folder in written])
-                .select("address_id",
-                        F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1)
-                        .alias("folder"))
-                .join(folder_pages, "folder"))
-    return (appended.join(ordered, "address_id")
-            .select(*BOOK_RESULT, "status", F.col("page").cast("int").alias("page")))
+            store.record(job, metrics)
+    appended = spark.read.schema(StructType([*schema, StructField("page", IntegerType())])).parquet(folder)
+    return (appended.select("address_id", "page").join(ordered, "address_id")
+            .select(*BOOK_RESULT, "status", "page"))
 
 
 def address_resolution_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

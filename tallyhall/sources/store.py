@@ -210,7 +210,12 @@ class SnapshotStore:
         observed, df = _observed(df, observe)
         folder = self._write(name, df, schema)
         values = {**(metrics or {}), **_values(observed)}
+        self.append_folder(name, folder, schema, job, values, progress)
+        return folder, values
 
+    def append_folder(self, name: str, folder: str, schema: StructType, job: str | None = None,
+                      metrics: Mapping | None = None, progress: tuple[str, int] | None = None) -> None:
+        """Add a written folder to ``name``, as :meth:`append` does."""
         def add(tables: dict) -> dict:
             now = tables.get(name) or {}
             tables[name] = {**now, "paths": [*now.get("paths", []), folder], "schema": schema.json()}
@@ -218,9 +223,8 @@ class SnapshotStore:
                 tables[name]["streams"] = {**now.get("streams", {}), progress[0]: progress[1]}
             return tables
 
-        self._change(add, job, values)
+        self._change(add, job, metrics)
         self._fold(name)
-        return folder, values
 
     def _fold(self, name: str) -> None:
         """Write the newer half of a table's folders as one folder if there are too many."""
@@ -294,6 +298,17 @@ class SnapshotStore:
         folder = self._write(name, df, self.schema(name), column)
         return sorted(f"{folder}/{f.getPath().getName()}" for f in self._fs.listStatus(self._Path(folder)) if f.isDirectory())
 
+    def write_parts(self, name: str, df: DataFrame, part: str) -> tuple[str, dict[str, str]]:
+        """Write rows of ``name`` without publishing them, one folder for each value of ``part``, which ``name`` has not.
+
+        Returns the folder of all rows, which can be read with ``part``, and that of each value.
+        """
+        folder = f"{self.root}/{name}/part-{uuid.uuid4().hex}"
+        rows = df.select(part, *[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema(name).fields])
+        rows.repartition(part).write.partitionBy(part).parquet(folder)
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._Path(folder)) if f.isDirectory()]
+        return folder, {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
+
     def write_range_version(self, name: str, fresh: DataFrame, column: str,
                             start) -> tuple[list[str], list[str], dict]:
         """Write a new version of ``name`` whose rows at or after ``start`` are ``fresh``.

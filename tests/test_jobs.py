@@ -52,6 +52,16 @@ def test_paged_resolution_matches_simulation(spark):
     assert got_rows == expect
 
 
+def test_pages_need_no_spark_jobs_of_their_own(spark):
+    sc, jobs = spark.sparkContext, []
+    for size in (100, 2):
+        sc.setJobGroup(f"pages-of-{size}", "pages")
+        address.paged_address_resolution(spark, data_dir(SF), size=size)
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"pages-of-{size}")))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] < jobs[0] + 10
+
+
 def test_delivery_passes(spark):
     tables = data_dir("sf0.01")
     out = address.resolve_delivery_from_responses(spark, tables)
