@@ -44,18 +44,23 @@ def _over_windows(least, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def window_marks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each start of a window of ``length`` bytes, the smallest hash of the ``GRAM``-byte strings in it.
-
-    Also returns where strings start that are the smallest of one window after another and stand there twice.
-    """
+def string_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
     hashes = data.astype(np.uint64) + np.uint64(1)
     span = 1
     while span < GRAM:
         hashes = hashes[:-span] * np.uint64(0x9E3779B97F4A7C15) + hashes[span:]
         hashes ^= hashes >> np.uint64(29)
         span *= 2
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def window_marks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each start of a window of ``length`` bytes, the smallest hash of the ``GRAM``-byte strings in it.
+
+    Also returns where strings start that are the smallest of one window after another and stand there twice.
+    """
+    hashes = string_hashes(data)
     width = length - GRAM + 1
     marks = _over_windows(np.minimum, hashes, width)
     # A string is the smallest of some window if no window that has it has only smaller marks.
@@ -213,13 +218,33 @@ def repeats_of_shard(length: int):
             if (where[0][i], where[1][i]) != (where[0][j], where[1][j]):
                 spans.append(([where[0][i]], [where[1][i]], [where[1][i] + len(text)]))
         if seen:
-            spans.append(_repeats([*seen], *(w[[*seen.values()]] for w in where), length))
+            texts, first = [*seen], np.array([*seen.values()])
+            sorted_ones = np.flatnonzero(may_repeat(texts, length))
+            if len(sorted_ones):
+                spans.append(_repeats([texts[i] for i in sorted_ones], *(w[first[sorted_ones]] for w in where), length))
         key, start, end = (np.concatenate(c).astype(np.int64) for c in zip(*spans))
         return pa.table({"key": key, "start": start, "end": end})
 
     return of_group
 
 
+def may_repeat(texts: list[bytes], length: int) -> np.ndarray:
+    """Which of some different stretches may share a window of ``length`` bytes, with another one or within themselves.
+
+    All windows of a stretch have one mark.  Its string then stands in both windows, and one of them in a longer stretch.
+    """
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    hashes = string_hashes(np.frombuffer(b"".join(texts), np.uint8))
+    # Strings that reach into the next stretch are in no window.
+    across = (begins[1:, None] - np.arange(1, GRAM)).ravel()
+    hashes[across] = np.uint64(2 ** 64 - 1)
+    least = np.minimum.reduceat(hashes, begins)
+    stands = np.add.reduceat(hashes == np.repeat(least, sizes)[:len(hashes)], begins, dtype=np.int64)
+    mark = np.unique(least, return_inverse=True)[1]
+    return (np.bincount(mark, stands)[mark] > 1) & (np.bincount(mark, sizes > length)[mark] > 0)
+
+
 def _repeats(texts: list[bytes], key: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Spans of the texts, which come in corpus order, whose windows occur earlier in them."""
     data = np.frombuffer(BETWEEN.join([*texts, b""]), np.uint8)

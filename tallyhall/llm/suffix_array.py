@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def smaller_than_next(data: np.ndarray) -> np.ndarray:
@@ -13,34 +14,50 @@ def smaller_than_next(data: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(differs, prepend=-1)) if n else rises
 
 
-def _word_keys(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _order(numbers: np.ndarray, bits: int) -> np.ndarray:
+    """Where the numbers of so many bits stand in sorted order, equal ones from left to right.
+
+    Sorting them together with their places is several times faster than an argsort, if both fit in 63 bits.
+    """
+    place_bits = len(numbers).bit_length()
+    if bits + place_bits > 63:
+        return np.argsort(numbers, kind="stable")
+    return np.sort(numbers << place_bits | np.arange(len(numbers))) & ((1 << place_bits) - 1)
+
+
+def _words(data: np.ndarray, kind: str) -> np.ndarray:
+    """The eight bytes from each place on as one number, zeros past the end of the data."""
+    padded = np.append(data, np.zeros(16, np.uint8))
+    return np.lib.stride_tricks.as_strided(padded[:8].view(kind), (len(data) + 8,), (1,))
+
+
+def _word_keys(words: np.ndarray, start: np.ndarray, size: np.ndarray, end: int) -> np.ndarray:
     """Eight bytes from each start as a number that sorts as they do.
 
-    Past ``size`` they are 255, but 0 where that is the end of the data.
+    Past ``size`` they are 255, but 0 where that is the ``end`` of the data.
     """
-    key = np.zeros(len(start), np.uint64)
-    past = np.where(start + size < len(data), 255, 0)
-    for i in range(8):
-        byte = np.where(i < size, data[np.minimum(start + i, len(data) - 1)], past)
-        key = (key << np.uint64(8)) | byte.astype(np.uint64)
+    key = words[start].astype(np.uint64)
+    short = np.flatnonzero((size < 8) & (start + size < end))
+    key[short] |= np.uint64(2 ** 64 - 1) >> (8 * size[short]).astype(np.uint64)
     return key
 
 
 def _names(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Number the substrings between neighbouring starts, both ends included, in sorted order."""
     size = np.append(np.diff(start) + 1, len(data) - start[-1])
-    names = np.unique(_word_keys(data, start, size), return_inverse=True)[1]
+    words = _words(data, ">u8")
+    names = pd.factorize(_word_keys(words, start, size, len(data)), sort=True)[0]
     at = 8
     while True:
         longer = size > at
         if not longer.any():
             break
         more = np.zeros(len(start), np.int64)
-        more[longer] = 1 + np.unique(_word_keys(data, start[longer] + at, size[longer] - at), return_inverse=True)[1]
+        more[longer] = 1 + pd.factorize(_word_keys(words, start[longer] + at, size[longer] - at, len(data)), sort=True)[0]
         # A substring that ends here is larger than those that go on, as these go on with a smaller byte.
         more[~longer] = len(start) + 1
         more[-1] *= longer[-1]
-        names = np.unique(names * (len(start) + 2) + more, return_inverse=True)[1]
+        names = pd.factorize(names * (len(start) + 2) + more, sort=True)[0]
         at += 8
     # The last one meets the end of the data, which is smaller than any byte.
     names = 2 * names + 1
@@ -55,25 +72,24 @@ def _sorted_by_names(names: np.ndarray) -> np.ndarray:
     that each round sorts strings of twice the length.
     """
     n = len(names)
-    order = np.argsort(names, kind="stable")
     rank = np.empty(n, np.int64)
-    ranked = names[order]
-    rank[order] = np.maximum.accumulate(np.where(np.diff(ranked, prepend=-1) != 0, np.arange(n), 0))
-    reach = 1
+    tied, key, group = _order(names, int(names.max()).bit_length()), names, np.zeros(n, np.int64)
+    key, reach = key[tied], 1
     while True:
-        count = np.bincount(rank, minlength=n)
-        tied = np.flatnonzero(count[rank] > 1)
+        # The rank of a string is the place of the first one that equals it so far.
+        place, new = np.arange(len(tied)), np.append(True, key[1:] != key[:-1])
+        first = np.maximum.accumulate(np.where(np.append(True, group[1:] != group[:-1]), place, 0))
+        rank[tied] = group + np.maximum.accumulate(np.where(new, place, 0)) - first
+        tied = tied[~(new & np.append(new[1:], True))]
         if not len(tied):
+            order = np.empty(n, np.int64)
             order[rank] = np.arange(n)
             return order
         after = tied + reach
         key = rank[tied] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
-        by_key = np.argsort(key, kind="stable")
+        by_key = _order(key, 2 * (n + 1).bit_length())
         tied, key = tied[by_key], key[by_key]
-        group, place = rank[tied], np.arange(len(tied))
-        first = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, place, 0))
-        same = np.maximum.accumulate(np.where(np.diff(key, prepend=-1) != 0, place, 0))
-        rank[tied] = group + same - first
+        group = rank[tied]
         reach *= 2
 
 
@@ -148,8 +164,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     previous[order[1:]] = order[:-1]
     previous[order[0]] = -1
     fresh = np.append(True, (previous[1:] <= 0) | (data[:-1] != data[previous[1:] - 1]))
-    words = np.lib.stride_tricks.as_strided(
-        np.append(data, np.zeros(16, np.uint8)).view(np.uint8)[:8].view("<u8"), (n + 8,), (1,)) if n else data
+    words = _words(data, "<u8")
     shared = np.zeros(n, np.int64)
     at = np.flatnonzero(fresh & (previous >= 0))
     while len(at):

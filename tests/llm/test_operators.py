@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,6 +74,27 @@ def test_a_common_string_does_not_fill_one_shard(spark):
     assert sum(sizes) > 300 * 184 and max(sizes) < 40_000
 
 
+def test_only_stretches_that_share_a_mark_are_sorted(monkeypatch):
+    rng = random.Random(7)
+    texts = [bytes(rng.choices(b"abcdefghij", k=3000)) for _ in range(20)]
+    texts += [texts[0], texts[1][500:900] + texts[2][:150], b"xyz" * 100]  # a copy, passages and a text that repeats itself
+    rows = [(0, row, first + offset, last + 100 - first, found.data[first:last + 100])
+            for found in repeated_passages.Stretches.of(texts, 100)
+            for row, offset, first, last in zip(*(c.tolist() for c in (found.row, found.offset, found.first, found.last)))]
+    seen, expected = set(), set()
+    for row, text in enumerate(texts):
+        for i in range(len(text) - 99):
+            if text[i:i + 100] in seen:
+                expected |= {(row, at) for at in range(i, i + 100)}
+            seen.add(text[i:i + 100])
+    sizes = []
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda data: sizes.append(len(data)) or suffix_array(data))
+    group = pa.table(dict(zip(("id", "key", "start", "size", "text"), zip(*rows))))
+    found = repeated_passages.repeats_of_shard(100)(group).to_pylist()
+    assert {(s["key"], at) for s in found for at in range(s["start"], s["end"])} == expected
+    assert 0 < sum(sizes) < sum(len(r[-1]) for r in rows) / 20
+
+
 def test_exact_duplicates_even_when_digests_clash(spark):
     groups = {}
     for doc, text in ODD:
