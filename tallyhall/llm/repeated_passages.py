@@ -28,6 +28,7 @@ from tallyhall.llm.texts import blocks, documents, id_and_text, staged
 LENGTH = 100
 GRAM = 16  # bytes hashed together; a power of two
 BLOCK_BYTES = 4 << 20
+PART_BYTES = 1 << 18  # hashed at once
 SHARD_BYTES = 6 << 20
 
 # No UTF-8 text has this byte, so no match reaches across it.
@@ -60,13 +61,22 @@ def window_marks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 
     Also returns where strings start that are the smallest of one window after another and stand there twice.
     """
-    hashes = string_hashes(data)
     width = length - GRAM + 1
-    marks = _over_windows(np.minimum, hashes, width)
-    # A string is the smallest of some window if no window that has it has only smaller marks.
     edge = np.zeros(width - 1, np.uint64)
-    least = np.flatnonzero(hashes == _over_windows(np.maximum, np.concatenate([edge, marks, edge]), width))
-    again = (hashes[least[1:]] == hashes[least[:-1]]) & (np.diff(least) <= width)
+    marks = np.empty(len(data) - length + 1, np.uint64)
+    places, found = [], []
+    # A part at a time: the arrays that a mark is taken from are many times as large as the text.
+    for at in range(0, len(marks), PART_BYTES):
+        hashes = string_hashes(data[at:at + PART_BYTES + length - 1])
+        part = marks[at:at + PART_BYTES] = _over_windows(np.minimum, hashes, width)
+        # A string is the smallest of some window if no window that has it has only smaller marks.
+        least = np.flatnonzero(hashes == _over_windows(np.maximum, np.concatenate([edge, part, edge]), width))
+        places.append(least + at)
+        found.append(hashes[least])
+    # Windows of two parts may share their smallest string.
+    least, first = np.unique(np.concatenate(places), return_index=True)
+    hashes = np.concatenate(found)[first]
+    again = (hashes[1:] == hashes[:-1]) & (np.diff(least) <= width)
     return marks.view(np.int64), least[:-1][again]
 
 
@@ -234,13 +244,17 @@ def may_repeat(texts: list[bytes], length: int) -> np.ndarray:
     All windows of a stretch have one mark.  Its string then stands in both windows, and one of them in a longer stretch.
     """
     sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes) - sizes
-    hashes = string_hashes(np.frombuffer(b"".join(texts), np.uint8))
-    # Strings that reach into the next stretch are in no window.
-    across = (begins[1:, None] - np.arange(1, GRAM)).ravel()
-    hashes[across] = np.uint64(2 ** 64 - 1)
-    least = np.minimum.reduceat(hashes, begins)
-    stands = np.add.reduceat(hashes == np.repeat(least, sizes)[:len(hashes)], begins, dtype=np.int64)
+    least, stands = np.empty(len(texts), np.uint64), np.empty(len(texts), np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES, prepend=-1, append=-1))
+    for at, end in zip(cuts, cuts[1:]):
+        size = sizes[at:end]
+        begins = np.cumsum(size) - size
+        hashes = string_hashes(np.frombuffer(b"".join(texts[at:end]), np.uint8))
+        # Strings that reach into the next stretch are in no window.
+        across = (begins[1:, None] - np.arange(1, GRAM)).ravel()
+        hashes[across] = np.uint64(2 ** 64 - 1)
+        least[at:end] = np.minimum.reduceat(hashes, begins)
+        stands[at:end] = np.add.reduceat(hashes == np.repeat(least[at:end], size)[:len(hashes)], begins, dtype=np.int64)
     mark = np.unique(least, return_inverse=True)[1]
     return (np.bincount(mark, stands)[mark] > 1) & (np.bincount(mark, sizes > length)[mark] > 0)
 
@@ -252,7 +266,7 @@ def _repeats(texts: list[bytes], key: np.ndarray, start: np.ndarray, length: int
     begins = np.cumsum(sizes) - sizes
     order = suffix_array(data)
     shared = common_prefixes(data, order)[order]
-    whole = np.repeat(begins + sizes - 1, sizes) - np.arange(len(data)) >= length
+    whole = np.repeat((begins + sizes - 1 - length).astype(order.dtype), sizes) >= np.arange(len(data), dtype=order.dtype)
     groups = np.flatnonzero(shared < length)
     places = np.where(whole[order], order, len(data))
     earliest = np.repeat(np.minimum.reduceat(places, groups), np.diff(groups, append=len(data)))
@@ -268,7 +282,7 @@ def _repeats(texts: list[bytes], key: np.ndarray, start: np.ndarray, length: int
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the spans of each text and take them out of it.  Columns after the first five stay."""
-    for batch in batches:
+    for batch in blocks(batches, block_bytes=BLOCK_BYTES):
         rows = []
         for doc, key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "key")), batch["text"],
                                          batch["spans"].to_pylist()):

@@ -160,12 +160,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     unless the bytes before the two suffixes differ.  Only these are compared.
     """
     n = len(data)
-    previous = np.empty(n, np.int64)
+    place = np.arange(n, dtype=order.dtype)
+    previous = np.empty_like(place)
     previous[order[1:]] = order[:-1]
     previous[order[0]] = -1
     fresh = np.append(True, (previous[1:] <= 0) | (data[:-1] != data[previous[1:] - 1]))
     words = _words(data, "<u8")
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros_like(place)
     at = np.flatnonzero(fresh & (previous >= 0))
     while len(at):
         one, two = at + shared[at], previous[at] + shared[at]
@@ -174,9 +175,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         # The lowest set bit lies in the first byte that differs.
         low = differs & (~differs + np.uint64(1))
         bits = np.frexp(low.astype(np.float64))[1] - 1
-        shared[at] += np.where(end, 0, np.where(differs == 0, 8, bits // 8))
+        shared[at] += np.where(end, 0, np.where(differs == 0, 8, bits // 8)).astype(shared.dtype)
         at = at[(differs == 0) & ~end]
-    limit = n - np.maximum(np.arange(n), previous)
-    shared = np.minimum(shared, limit)
-    last = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    return shared[last] - (np.arange(n) - last)
+    shared = np.minimum(shared, n - np.maximum(place, previous))
+    last = np.maximum.accumulate(np.where(fresh, place, 0))
+    return shared[last] - (place - last)

@@ -2,6 +2,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -74,6 +75,26 @@ def test_a_common_string_does_not_fill_one_shard(spark):
     assert sum(sizes) > 300 * 184 and max(sizes) < 40_000
 
 
+def test_marks_take_little_more_room_than_the_text():
+    data = np.frombuffer(random.Random(9).randbytes(4 << 20), np.uint8) % 100
+    stretches = [data[at:at + 150].tobytes() for at in range(0, len(data) - 150, 150)]
+    for work in (lambda: repeated_passages.window_marks(data, 100), lambda: repeated_passages.may_repeat(stretches, 100)):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 14 * len(data)
+
+
+def test_marks_do_not_depend_on_the_parts_hashed_at_once(monkeypatch):
+    data = np.frombuffer((PASSAGE * 9 + "ab" * 300 + PASSAGE).encode(), np.uint8)
+    whole = repeated_passages.window_marks(data, 100)
+    assert len(whole[1])
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 70)
+    for one, other in zip(whole, repeated_passages.window_marks(data, 100)):
+        assert one.tolist() == other.tolist()
+
+
 def test_only_stretches_that_share_a_mark_are_sorted(monkeypatch):
     rng = random.Random(7)
     texts = [bytes(rng.choices(b"abcdefghij", k=3000)) for _ in range(20)]
