@@ -7,94 +7,115 @@ the words' own shares in the corpus.
 
 Every word sequence that occurs ``LEAST_COUNT`` times in training can enter the tree, so the tree grows with the
 corpus.  It is a distributed table of weights: a text's score is the sum of the weights of all sequences in it.
-Only the weights of the most frequent sequences are broadcast.  Texts meet the others in a join.
+Only the weights of the most frequent words and sequences are broadcast.  Texts meet the others part by part.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count as numbers
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from tallyhall.llm.texts import blocks, documents, id_and_text, id_fold, staged
+from tallyhall.llm import texts as shared_texts
+from tallyhall.llm.texts import blocks, documents, id_and_text, id_fold
 
 DEPTH = 2
 LEAST_COUNT = 4
 SMOOTHING = 5.0
-FREQUENT = 1_000_000  # sequences whose weights are broadcast, with a quarter as many words
-HELD_WORDS = 100_000  # distinct words that a task counts before it hands them on
+FREQUENT = 1_000_000  # words and sequences whose weights are broadcast
 HELD_SEQUENCES = 1_000_000
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 1 << 16  # a text's place in its block takes two bytes
+PART_BYTES = 8 << 20  # of text, for each part that keys are dealt to
 FILTER_BITS = 21  # a filter has 2 ** FILTER_BITS numbers of 64 bits
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOLDS = 7
 HELD_OUT = 2
 
-# The token that ends every text.  No word is empty.
-END = b""
+# The key of the token that ends every text.  No word is empty.
+END = np.uint64(0x5851F42D4C957F2D)
 
 
-def word_key(word: bytes) -> int:
-    """The word's hash, as Spark's xxhash64 gives it, unsigned."""
-    return xxhash.xxh64_intdigest(word, 42)
+def word_keys(text: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words that start at ``first`` in the text and have ``size`` bytes, eight bytes at a time."""
+    eights = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(8, np.uint8)), 8)
+    key = size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    word = np.arange(len(key))
+    while len(word):
+        unused = np.uint64(8) * (8 - np.minimum(size, 8)).astype(np.uint64)
+        mixed = (key[word] ^ (eights[first].view("<u8")[:, 0] << unused)) * np.uint64(0x9FB21C651E98DF25)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        key[word] = mixed ^ (mixed >> np.uint64(29))
+        more = size > 8
+        word, first, size = word[more], first[more] + 8, size[more] - 8
+    return key
 
 
 def sequence_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """The key of a sequence from that of its context (without the last word) and of its suffix (without the first)."""
-    return (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + suffix
-
+    """The key of a sequence from that of its context (without the last word) and of its suffix (without the first).
 
-@F.pandas_udf(LongType())
-def key_of(context: pd.Series, suffix: pd.Series) -> pd.Series:
-    return pd.Series(sequence_key(*(c.to_numpy(np.int64).view(np.uint64) for c in (context, suffix))).view(np.int64))
+    A single word has the context 0 and itself as suffix.
+    """
+    return (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + suffix
 
 
 @dataclass
 class Tokens:
-    """The distinct ``words`` of some texts and, in text order, the number of each token's word."""
+    """In text order, the ``key`` of each token's word and the number of its text, and each text's ``size`` in tokens."""
 
-    words: list[bytes]
-    at: np.ndarray
-    ends: np.ndarray
+    key: np.ndarray
+    row: np.ndarray
+    size: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[bytes]) -> Tokens:
-        said: list[bytes] = []
-        for text in texts:
-            said += text.lower().split()
-            said.append(END)
-        number: defaultdict[bytes, int] = defaultdict(numbers().__next__)
-        at = np.fromiter(map(number.__getitem__, said), np.int64, len(said))
-        return cls([*number], at, np.flatnonzero(at == number[END]))
-
-    def sequences(self, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from two words to ``depth`` + 1: the places of the sequences' last tokens, and the
-        64-bit keys of the sequences, of their contexts (without the last word) and suffixes (without the first).
+    def of(cls, texts: list[bytes]) -> Tokens:
+        text = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+        space = np.flatnonzero((text == 32) | ((text >= 9) & (text <= 13)))
+        first = np.append(0, space + 1)[:-1]
+        words = space > first
+        first, length = first[words], (space - first)[words]
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        size = np.diff(np.searchsorted(first, ends), prepend=0) + 1
+        key = np.full(size.sum(), END)
+        said = np.ones(len(key), bool)
+        said[np.cumsum(size) - 1] = False
+        key[said] = word_keys(text, first, length)
+        return cls(key, np.repeat(np.arange(len(size)), size), size)
+
+    def sequences(self, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from one word to ``depth`` + 1: the numbers of the sequences' texts, and the 64-bit keys of
+        their contexts (without the last word) and suffixes (without the first).
 
         Before a text's first word stands an end token, and nothing before that.
         """
-        key = self.keys()
-        before, there = np.append(np.uint64(word_key(END)), key[:-1]), np.ones(len(key), bool)
-        start = np.zeros(len(key), bool)
-        start[np.append(0, self.ends[:-1] + 1)] = True
+        key = self.key
+        yield self.row, np.zeros_like(key), key
+        before, there = np.append(END, key[:-1]), np.ones(len(key), bool)
+        start = np.append(True, np.diff(self.row) != 0)[:len(key)]
         for _ in range(depth):
-            longer = sequence_key(before, key)
-            at = np.flatnonzero(there)
-            yield at, longer[at], before[at], key[at]
-            key, before = longer, np.append(np.uint64(0), longer[:-1])
+            yield self.row[there], before[there], key[there]
+            key = sequence_key(before, key)
+            before = np.append(np.uint64(0), key[:-1])
             there = np.append(False, there[:-1]) & ~start
 
-    def keys(self) -> np.ndarray:
-        return np.array([word_key(w) for w in self.words], np.uint64)[self.at]
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, without the shuffle files it took: nothing reads them again."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return shared_texts.staged(df, job)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -111,51 +132,80 @@ def passes(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (found & np.uint64(1)).astype(bool)
 
 
-def _counted(count: Counter[bytes]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(count.keys(), pa.binary()), pa.array(count.values(), pa.int64())], ["word", "n"])
+def part_count(texts: DataFrame) -> int:
+    """How many parts to deal the keys of these texts to, so that a task can hold one."""
+    return 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // PART_BYTES
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in all texts, with one end token for each."""
-    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                count.update(text.as_py().lower().split())
-                count[END] += 1
-                if len(count) >= HELD_WORDS:
-                    yield _counted(count)
-                    count = Counter()
-        yield _counted(count)
+def part_of(key: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key.  Greater keys are in greater parts."""
+    return ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring cuts."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
 
-    return texts.select("text").mapInArrow(of_batches, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def sequence_counts(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """``key``, ``context``, ``suffix`` and count ``n`` of the sequences of ``length`` words and one that occur often
-    enough.  They do so only if context and suffix do, which are in ``shorter``."""
-    shared = texts.sparkSession.sparkContext.broadcast(key_filter(shorter))
+def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each sequence once, by key: ``key``, ``context``, ``suffix`` and the sum of its numbers ``n``."""
+    key = sequence_key(context, suffix)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    return key[first], context[order[first]], suffix[order[first]], np.add.reduceat(n[order], first, dtype=n.dtype) if len(n) else n
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        rows = np.concatenate(held, axis=1)
-        _, first, n = np.unique(sequence_key(*rows), return_index=True, return_counts=True)
-        return pa.record_batch([*rows[:, first].view(np.int64), n], ["context", "suffix", "n"])
+
+def sequence_counts(texts: DataFrame, parts: int, length: int = 0, shorter: DataFrame | None = None) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and count ``n`` of the sequences of ``length`` words and one.
+
+    With ``shorter``, only of those that occur often enough.  They do so only if context and suffix do, which are in it.
+    Tasks hand on packed keys, not a row for each sequence: most sequences occur once.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(key_filter(shorter)) if shorter else None
+    least = LEAST_COUNT if shorter else 1
+
+    def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
+        context, suffix = np.concatenate(held, axis=1)
+        if length:
+            key, context, suffix, n = summed(context, suffix, np.ones(len(context), np.uint32))
+        else:
+            key, n = np.unique(suffix, return_counts=True)
+            context, suffix, n = np.zeros_like(key), key, n.astype(np.uint32)
+        part = part_of(key, parts)
+        # Equal contexts side by side compress well.
+        order = np.lexsort((context, part)) if length else np.arange(len(key))
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        return pa.record_batch([pa.array(np.arange(parts), pa.int32()), *(packed(c[order], cuts) for c in (context, suffix, n))],
+                               ["part", "context", "suffix", "n"]).filter(pa.array(np.diff(cuts) > 0))
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            *_, (_, _, context, suffix) = Tokens.of(t.as_py() for t in block["text"]).sequences(length)
-            both = passes(shared.value, context) & passes(shared.value, suffix)
-            held.append(np.stack([context[both], suffix[both]]))
+            *_, (_, context, suffix) = Tokens.of(block["text"].to_pylist()).sequences(length)
+            if shared:
+                both = passes(shared.value, context) & passes(shared.value, suffix)
+                context, suffix = context[both], suffix[both]
+            held.append(np.stack([context, suffix]))
             if sum(h.shape[1] for h in held) >= HELD_SEQUENCES:
-                yield summed(held)
+                yield dealt(held)
                 held = []
         if held:
-            yield summed(held)
+            yield dealt(held)
 
-    counts = (texts.select("text").mapInArrow(of_batches, "context long, suffix long, n long")
-              .groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
-    return counts.select(key_of("context", "suffix").alias("key"), "context", "suffix", "n")
+    def counted(part: pa.Table) -> pa.Table:
+        *keys, n = summed(unpacked(part["context"], np.uint64), unpacked(part["suffix"], np.uint64),
+                          unpacked(part["n"], np.uint32).astype(np.int64))
+        often = n >= least
+        return pa.table([*(k[often].view(np.int64) for k in keys), n[often]], ["key", "context", "suffix", "n"])
+
+    return (texts.select("text").mapInArrow(of_batches, "part int, context binary, suffix binary, n binary")
+            .groupBy("part").applyInArrow(counted, "key long, context long, suffix long, n long"))
 
 
 def judged(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -182,54 +232,48 @@ def judged(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
         "key", "context", "n", "all", "log_lower", "log_rest", F.coalesce(F.log10(smooth), "log_lower").alias("log_p"))
 
 
-def grow_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: int, depth: int = DEPTH) -> DataFrame:
-    """The tree of the training texts with these word ``counts``: ``key``, count ``n`` and ``weight`` of sequences.
+def grow_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: int, parts: int, depth: int = DEPTH) -> DataFrame:
+    """The tree of the training texts with these word ``counts``: ``key``, count ``n`` and ``weight`` of all words and
+    of sequences, and whether it is a ``word``.
 
     A context weighs what it leaves to its suffix.  A sequence weighs what its last word's log10 probability has over
     the one that the suffix gives with that.  So the weights in a text add up to what contexts tell about its words.
     """
     shorter = counts.where(F.col("n") >= LEAST_COUNT).select(
-        F.xxhash64("word").alias("key"), "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("log_p"))
-    weights = None
+        "key", "n", F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("log_p"))
+    weights = counts.select("key", "n", F.lit(0.0).alias("weight"), F.lit(True).alias("word"))
     for length in range(1, depth + 1):
-        sequences = staged(sequence_counts(texts, shorter, length), "sequences")
+        sequences = staged(sequence_counts(texts, parts, length, shorter), "sequences")
         shorter = staged(judged(sequences, shorter), "tree")
         kept = shorter.where("log_rest is not null")
         found = kept.select("key", "n", (F.col("log_p") - F.col("log_lower") - F.col("log_rest")).alias("weight")).unionByName(
             kept.groupBy(F.col("context").alias("key")).agg(F.first("all").alias("n"), F.first("log_rest").alias("weight")))
-        weights = weights.unionByName(found) if weights else found
-    return staged(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")), "weights")
+        weights = weights.unionByName(found.withColumn("word", F.lit(False)))
+    return staged(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"),
+                                             F.max("word").alias("word")), "weights")
 
 
 @dataclass
-class Frequent:
-    """The log10 shares of frequent words, the weights of frequent sequences by key, and a filter of all the tree's keys."""
+class Weights:
+    """By ascending ``key``, what a word or sequence adds to a text: known tokens, the log10 of its count and one, weight."""
 
-    words: dict[bytes, float]
     key: np.ndarray
-    weight: np.ndarray
-    tree: np.ndarray
+    adds: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, tree: DataFrame, least_word: int, least: int, all_words: int) -> Frequent:
-        words = counts.where(F.col("n") >= least_word).toArrow()
-        shares = np.log10((words["n"].to_numpy() + 1) / all_words).tolist()
-        found = tree.where(F.col("n") >= least).select("key", "weight").toArrow()
-        key = found["key"].to_numpy().astype(np.int64).view(np.uint64)
+    def of(cls, tree: pa.Table) -> Weights:
+        key = tree["key"].to_numpy().astype(np.int64).view(np.uint64)
         order = np.argsort(key)
-        return cls(dict(zip(words["word"].to_pylist(), shares)), key[order], found["weight"].to_numpy()[order],
-                   key_filter(tree))
+        word = tree["word"].to_numpy().astype(float)
+        return cls(key[order], np.stack([word, word * np.log10(tree["n"].to_numpy() + 1.0), tree["weight"].to_numpy()])[:, order])
 
-    def weights(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each key, 0 if it is not frequent, and which keys the rest of the tree may have."""
-        weight, other = np.zeros(len(key)), passes(self.tree, key)
-        if len(self.key):
-            held = np.flatnonzero(other)
-            at = np.minimum(np.searchsorted(self.key, key[held]), len(self.key) - 1)
-            found = self.key[at] == key[held]
-            weight[held[found]] = self.weight[at[found]]
-            other[held[found]] = False
-        return weight, other
+    def find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these keys are here, and what those add."""
+        if not len(self.key):
+            return np.zeros(len(key), bool), self.adds
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        here = self.key[at] == key
+        return here, self.adds[:, at[here]]
 
 
 def least_count(table: DataFrame, rows: int) -> int:
@@ -238,45 +282,69 @@ def least_count(table: DataFrame, rows: int) -> int:
     return table.agg(F.percentile_approx("n", 1 - rows / size, 10_000)).first()[0] + 1 if size > rows else 0
 
 
-def _lists(row: np.ndarray, rows: int, values: pa.Array) -> pa.Array:
-    """A list for each of the ``rows``, from values in row order."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
+SUMS = ("known", "share", "more")
+FOUND = "block long, row binary, known binary, share binary, more binary, doc_id array<long>, n_tokens array<long>"
 
 
-def _scored(shared, depth: int):
-    """For each text the sums over frequent words and sequences, its other words, and other keys with their counts."""
+def _asked(shared, depth: int, parts: int):
+    """For each block of texts a row with the sums over frequent keys, and for each part one with the block's other keys."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
-        for block in blocks(batches, block_bytes=BLOCK_BYTES):
-            tokens = Tokens.of(t.as_py() for t in block["text"])
-            size = np.diff(tokens.ends, prepend=-1)
-            row = np.repeat(np.arange(len(size)), size)
-            share = np.array([frequent.words.get(w, np.nan) for w in tokens.words])[tokens.at]
-            rare = np.flatnonzero(np.isnan(share))
-            told, keys, rows = np.zeros(len(size)), [], []
-            every = np.arange(len(row)), tokens.keys()
-            for at, key, *_ in (every, *tokens.sequences(depth)):
-                weight, other = frequent.weights(key)
-                told += np.bincount(row[at], weight, len(size))
-                keys.append(key[other])
-                rows.append(row[at][other])
-            key, owner = np.concatenate(keys), np.concatenate(rows)
-            order = np.lexsort((key, owner))
-            key, owner = key[order], owner[order]
-            new = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(owner) != 0))[:len(key)])
-            times = np.diff(new, append=len(key))
-            base = np.bincount(row, np.nan_to_num(share), len(size))
-            known = size - np.bincount(row[rare], minlength=len(size))
-            yield pa.record_batch([
-                block["doc_id"], pa.array(size), pa.array(known), pa.array(base), pa.array(told),
-                _lists(row[rare], len(size), pa.array(tokens.words, pa.binary()).take(pa.array(tokens.at[rare]))),
-                _lists(owner[new], len(size), pa.array(key[new].view(np.int64))),
-                _lists(owner[new], len(size), pa.array(times))],
-                ["doc_id", "n_tokens", "n_known", "base", "told", "rare", "keys", "times"])
+        frequent, tree = shared.value
+        schema = pa.schema([("part", pa.int32()), ("key", pa.binary()), ("block", pa.int64()), ("row", pa.binary()),
+                            *((c, pa.binary()) for c in SUMS), ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))])
+        texts = (block.slice(at, BLOCK_ROWS) for block in blocks(batches, block_bytes=BLOCK_BYTES)
+                 for at in range(0, len(block), BLOCK_ROWS))
+        for number, block in enumerate(texts):
+            tokens = Tokens.of(block["text"].to_pylist())
+            rows, key = zip(*((row, sequence_key(*key)) for row, *key in tokens.sequences(depth)))
+            row, key = np.concatenate(rows), np.concatenate(key)
+            may = np.flatnonzero(passes(tree, key))
+            may = may[np.argsort(key[may])]
+            row, key = row[may], key[may]
+            here, adds = frequent.find(key)
+            sums = [np.bincount(row[here], a, len(block)) for a in adds]
+            row, key = row[~here].astype(np.uint16), key[~here]
+            # The name tells other texts apart, should a task that runs again read them in another order.
+            name = xxhash.xxh64_intdigest(tokens.key.tobytes(), TaskContext.get().partitionId() << 32 | number) >> 1
+            cuts = np.searchsorted(part_of(key, parts), np.arange(parts + 1))
+            whole = np.array([0, len(block)])
+            yield pa.RecordBatch.from_pydict({
+                "part": [name % parts], "key": [None], "block": [name], "row": packed(np.arange(len(block), dtype=np.uint16), whole),
+                **{c: packed(s, whole) for c, s in zip(SUMS, sums)},
+                "doc_id": pa.ListArray.from_arrays(whole.astype(np.int32), block["doc_id"]), "n_tokens": [tokens.size]}, schema)
+            nothing = pa.nulls(parts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(parts), pa.int32()), packed(key, cuts), pa.array(np.full(parts, name)), packed(row, cuts),
+                *(nothing.cast(f.type) for f in [*schema][4:])], schema=schema).filter(pa.array(np.diff(cuts) > 0))
 
     return of_batches
 
 
+def _answered(asked: pa.Table, tree: pa.Table) -> pa.Table:
+    """Look up the keys of one part and add up what they say, for each text of each block."""
+    done = asked.filter(pc.is_null(asked["key"])).drop_columns(["part", "key"])
+    asked = asked.filter(pc.is_valid(asked["key"]))
+    here, adds = Weights.of(tree).find(unpacked(asked["key"], np.uint64))
+    row = unpacked(asked["row"], np.uint16)
+    place = np.repeat(np.arange(len(asked)) * BLOCK_ROWS, pc.binary_length(asked["row"]).to_numpy() // row.itemsize) + row
+    texts, at = np.unique(place[here], return_inverse=True)
+    cuts = np.searchsorted(texts, np.arange(len(asked) + 1) * BLOCK_ROWS)
+    nothing = pa.nulls(len(asked), pa.list_(pa.int64()))
+    return pa.concat_tables([done, pa.table([
+        asked["block"], packed((texts % BLOCK_ROWS).astype(np.uint16), cuts),
+        *(packed(np.bincount(at, a, len(texts)), cuts) for a in adds), nothing, nothing], done.schema.names).cast(done.schema)])
+
+
+def _added(found: pa.Table) -> pa.Table:
+    """The texts of one block with all their sums."""
+    texts = found.filter(pc.is_valid(found["doc_id"]))
+    if len(texts) != 1:
+        raise RuntimeError("the texts came in another order when a task ran again; write them to files first")
+    row, doc_id = unpacked(found["row"], np.uint16), texts["doc_id"].combine_chunks().flatten()
+    return pa.table([doc_id, texts["n_tokens"].combine_chunks().flatten(),
+                     *(np.bincount(row, unpacked(found[c], float), len(doc_id)) for c in SUMS)], ["doc_id", "n_tokens", *SUMS])
+
+
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
                 frequent: int = FREQUENT) -> DataFrame:
     """log10 probabilities of every row of ``docs`` under a tree grown from ``training``.
@@ -288,30 +356,24 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     ``frequent`` decides how much is broadcast, not what the scores are.
     """
     texts, lessons = id_and_text(docs, binary=True), id_and_text(training, binary=True)
-    counts = staged(word_counts(lessons), "words")
+    parts = part_count(lessons)
+    counts = staged(sequence_counts(lessons, parts).select("key", "n"), "words")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = int(size[0]), int(size[1])
-    tree = grow_tree(lessons, counts, total, distinct, depth)
+    tree = grow_tree(lessons, counts, total, distinct, parts, depth)
     least = least_count(tree, frequent)
-    known = Frequent.of(counts, tree, least_count(counts, frequent // 4), least, total + distinct + 1)
-    rows = staged(texts.mapInArrow(_scored(texts.sparkSession.sparkContext.broadcast(known), depth), (
-        "doc_id long, n_tokens long, n_known long, base double, told double, rare array<binary>, "
-        "keys array<long>, times array<long>")).withColumn("row", F.monotonically_increasing_id()), "scores")
-    # Words and sequences that are not frequent meet their counts and weights in joins.
-    share = F.log10(F.coalesce("n", F.lit(0)) + 1) - math.log10(total + distinct + 1)
-    words = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-             .select("row", F.col("n").isNotNull().cast("long").alias("known"), share.alias("share"), F.lit(0.0).alias("more")))
-    pairs = rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("pair"))
-    sequences = (pairs.select("row", F.col("pair")["keys"].alias("key"), F.col("pair")["times"].alias("times"))
-                 .join(tree.where(F.col("n") < least), "key")
-                 .select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("share"),
-                         (F.col("times") * F.col("weight")).alias("more")))
-    met = words.unionByName(sequences).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "share", "more")))
-    found = rows.drop("rare", "keys", "times").join(met, "row", "left").fillna(0, ["known", "share", "more"])
-    base = F.col("base") + F.col("share")
-    return found.select("doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
+    shared = texts.sparkSession.sparkContext.broadcast((Weights.of(tree.where(F.col("n") >= least).toArrow()), key_filter(tree)))
+    # Keys that are not frequent meet their weights part by part.  The sums then go back to the texts.
+    parts = part_count(texts)
+    asked = texts.mapInArrow(_asked(shared, depth, parts), f"part int, key binary, {FOUND}")
+    part = F.expr(f"cast(shiftrightunsigned(shiftrightunsigned(key, 32) * {parts}L, 32) as int)")
+    found = (asked.groupBy("part").cogroup(tree.where(F.col("n") < least).groupBy(part.alias("part")))
+             .applyInArrow(_answered, FOUND).groupBy("block").applyInArrow(
+                 _added, "doc_id long, n_tokens long, known double, share double, more double"))
+    base = F.col("share") - F.col("n_tokens") * math.log10(total + distinct + 1)
+    return found.select("doc_id", "n_tokens", F.col("known").cast("long").alias("n_known"),
                         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-                        (base + F.col("told") + F.col("more")).alias("score"))
+                        (base + F.col("more")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

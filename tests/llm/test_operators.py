@@ -276,6 +276,21 @@ def test_suffix_tree_keeps_contexts_of_a_large_corpus(spark):
         assert gain[1] > gain[2] + 0.5
 
 
+def test_suffix_tree_looks_keys_up_without_a_row_for_each(spark):
+    lines = docs(spark, [(i, "left right w%d" % i) for i in range(9)])
+    found = suffix_tree_lm.score_texts(lines, lines, frequent=0)
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert {r.doc_id: (r.n_tokens, r.n_known) for r in found.collect()} == {i: (4, 4) for i in range(9)}
+
+
+def test_word_keys_tell_words_apart():
+    texts = [b"", b" a  B\x0bc\x1cd ", b"x" * 3000, b"x" * 3001, b"\n", b"12345678 123456789 \x0f2345678", "É é b".encode()]
+    said = [w for t in texts for w in [*t.lower().split(), b""]]
+    found = suffix_tree_lm.Tokens.of(texts)
+    assert found.size.tolist() == [len(t.split()) + 1 for t in texts]
+    assert len(set(zip(said, found.key.tolist()))) == len(set(said)) == len(set(found.key.tolist()))
+
+
 def test_conversations_read_back(spark):
     tricky = "\\### assistant: </turn>\n \\h \\\\e ###"  # made up to break the template
     rows = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (1, 2, "user", "more"), (2, 0, None, None),
